@@ -25,7 +25,7 @@ def session_date(text: Column, allow_iso_local: bool = True) -> Column:
     shapes = [DATE_ONLY, WITH_OFFSET] + ([ISO_LOCAL] if allow_iso_local else [])
     pattern = "^(" + "|".join(shapes) + ")$"
     ok = text.rlike(pattern)
-    return F.when(ok, F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def is_trading_day(day: Column) -> Column:
