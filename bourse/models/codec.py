@@ -1,0 +1,18 @@
+"""Model payloads as bytes, so models live in ordinary table columns."""
+
+from __future__ import annotations
+
+import io
+
+import numpy as np
+
+
+def to_bytes(arrays: dict[str, np.ndarray]) -> bytes:
+    buf = io.BytesIO()
+    np.savez_compressed(buf, **arrays)
+    return buf.getvalue()
+
+
+def from_bytes(payload: bytes) -> dict[str, np.ndarray]:
+    with np.load(io.BytesIO(payload)) as data:
+        return {k: data[k] for k in data.files}

@@ -1,0 +1,151 @@
+"""Fit, store and score per-asset models as grouped Spark jobs."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from bourse.functions.scaling import minmax_inverse, minmax_scale
+from bourse.functions.signals import trade_signal
+from bourse.models import sequence, trees
+from bourse.models.codec import from_bytes, to_bytes
+from bourse.operators.indicators import FEATURES
+
+MODEL_TABLE_SCHEMA = T.StructType([
+    T.StructField("asset", T.StringType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("feature_cols", T.ArrayType(T.StringType())),
+    T.StructField("n_train", T.LongType()),
+    T.StructField("n_test", T.LongType()),
+    T.StructField("metric", T.DoubleType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("payload", T.BinaryType()),
+])
+
+
+def _matrix(cells) -> np.ndarray:
+    if len(cells) == 0:
+        return np.zeros((0, len(FEATURES)))
+    return np.stack([np.asarray(c, dtype=float) for c in cells])
+
+
+def fit_tree_models(split: DataFrame, params: trees.TreeParams = trees.TreeParams()) -> DataFrame:
+    """One tree model per asset from labelled rows with ``features``, ``target``, ``split``.
+
+    Trains on 'train' rows only and reports the RMSE on 'test' rows.  Assets
+    with fewer than 2 train rows are 'skipped'.
+    """
+    def fit_asset(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        train = pdf[pdf["split"] == "train"]
+        test = pdf[pdf["split"] == "test"]
+        row = {"asset": pdf["asset"].iloc[0], "model": "xgboost", "feature_cols": list(FEATURES),
+               "n_train": len(train), "n_test": len(test), "metric": None,
+               "status": "skipped", "payload": None}
+        if len(train) >= 2:
+            model = trees.fit(_matrix(train["features"].values), train["target"].to_numpy(float), params)
+            if len(test):
+                pred = trees.predict(model, _matrix(test["features"].values))
+                row["metric"] = float(np.sqrt(np.mean((test["target"].to_numpy(float) - pred) ** 2)))
+            row["status"] = "ok"
+            row["payload"] = to_bytes(model)
+        return pd.DataFrame([row])
+
+    cols = split.select("asset", "date", "features", "target", "split")
+    return cols.groupBy("asset").applyInPandas(fit_asset, MODEL_TABLE_SCHEMA)
+
+
+SCORE_SCHEMA = T.StructType([
+    T.StructField("asset", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+])
+
+
+def predict_tree_models(models: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Forecast each snapshot row with its asset's stored tree model.
+
+    Models and snapshots are co-grouped by asset, so each model payload
+    travels to exactly one task.
+    """
+    def score(model_pdf: pd.DataFrame, snap_pdf: pd.DataFrame) -> pd.DataFrame:
+        if model_pdf.empty or snap_pdf.empty or model_pdf["payload"].iloc[0] is None:
+            return pd.DataFrame({"asset": pd.Series(dtype=str), "price": pd.Series(dtype=float)})
+        model = from_bytes(bytes(model_pdf["payload"].iloc[0]))
+        x = _matrix(snap_pdf["features"].values)
+        return pd.DataFrame({"asset": snap_pdf["asset"].values, "price": trees.predict(model, x)})
+
+    return (models.select("asset", "payload").groupBy("asset")
+            .cogroup(snapshots.select("asset", "features").groupBy("asset"))
+            .applyInPandas(score, SCORE_SCHEMA))
+
+
+def fit_sequence_models(samples: DataFrame, learner: str = "seq_linear",
+                        params: sequence.SequenceParams = sequence.SequenceParams()) -> DataFrame:
+    """One sequence model per asset from ``build_sequences`` samples."""
+    fit_fn, _ = sequence.LEARNERS[learner]
+
+    def fit_asset(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        train = pdf[pdf["split"] == "train"]
+        val = pdf[pdf["split"] == "validation"]
+        row = {"asset": pdf["asset"].iloc[0], "model": learner, "feature_cols": list(FEATURES),
+               "n_train": len(train), "n_test": len(val), "metric": None,
+               "status": "skipped", "payload": None}
+        if len(train) >= 2:
+            def tensor(frame):
+                return np.stack([_matrix(x) for x in frame["x"].values]) if len(frame) else \
+                    np.zeros((0, 10, len(FEATURES)))
+            weights, val_mse = fit_fn(tensor(train), train["y"].to_numpy(float), tensor(val),
+                                      val["y"].to_numpy(float), params)
+            row["metric"] = val_mse
+            row["status"] = "ok"
+            row["payload"] = to_bytes(weights)
+        return pd.DataFrame([row])
+
+    return (samples.select("asset", "date", "x", "y", "split")
+            .groupBy("asset").applyInPandas(fit_asset, MODEL_TABLE_SCHEMA))
+
+
+def predict_sequence_models(models: DataFrame, inputs: DataFrame, learner: str = "seq_linear") -> DataFrame:
+    """Forecast the scaled next close from each asset's scaled ten-row window ``xs``."""
+    _, predict_fn = sequence.LEARNERS[learner]
+
+    def score(model_pdf: pd.DataFrame, in_pdf: pd.DataFrame) -> pd.DataFrame:
+        if model_pdf.empty or in_pdf.empty or model_pdf["payload"].iloc[0] is None:
+            return pd.DataFrame({"asset": pd.Series(dtype=str), "price": pd.Series(dtype=float)})
+        weights = from_bytes(bytes(model_pdf["payload"].iloc[0]))
+        x = np.stack([_matrix(v) for v in in_pdf["xs"].values])
+        return pd.DataFrame({"asset": in_pdf["asset"].values, "price": predict_fn(weights, x)})
+
+    return (models.select("asset", "payload").groupBy("asset")
+            .cogroup(inputs.select("asset", "xs").groupBy("asset"))
+            .applyInPandas(score, SCORE_SCHEMA))
+
+
+def scaler_arrays(chosen: DataFrame) -> DataFrame:
+    """Per asset: arrays of feature ``lo`` / ``hi`` (null where missing) and the close pair."""
+    def pick(col: str, bound: str):
+        return F.max(F.when(F.col("column_name") == col, F.col(bound)))
+
+    return chosen.groupBy("asset").agg(
+        F.array(*[pick(c, "lo") for c in FEATURES]).alias("f_lo"),
+        F.array(*[pick(c, "hi") for c in FEATURES]).alias("f_hi"),
+        pick("close", "lo").alias("close_lo"), pick("close", "hi").alias("close_hi"))
+
+
+def scale_window(x, lo, hi):
+    """Scale each row of a window with per-feature bounds; identity where unknown."""
+    return F.transform(x, lambda row: F.transform(
+        row, lambda v, i: F.when(F.isnull(lo) | F.isnull(F.element_at(lo, i + 1)), v)
+        .otherwise(minmax_scale(v, F.element_at(lo, i + 1), F.element_at(hi, i + 1)))))
+
+
+def unscale_price(y, lo, hi):
+    return minmax_inverse(y, lo, hi)
+
+
+def signal(price, last_close):
+    return trade_signal(price, last_close)

@@ -1,0 +1,132 @@
+"""Gradient-boosted regression trees for one asset's rows (squared error).
+
+Histogram splits over per-feature quantile bins, grown level by level to a
+fixed depth, with per-tree row and column sampling and L2-regularised leaf
+weights.  Trees are stored as heap-indexed arrays (node ``i`` has children
+``2i+1`` and ``2i+2``), which makes prediction a fixed number of vectorised
+steps.
+"""
+
+from __future__ import annotations
+
+from dataclasses import asdict, dataclass
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class TreeParams:
+    n_trees: int = 500
+    learning_rate: float = 0.05
+    max_depth: int = 6
+    subsample: float = 0.8
+    colsample: float = 0.8
+    reg_lambda: float = 1.0
+    min_child_weight: float = 1.0
+    n_bins: int = 64
+    seed: int = 42
+
+
+def _bin_edges(X: np.ndarray, n_bins: int) -> list[np.ndarray]:
+    edges = []
+    for j in range(X.shape[1]):
+        values = np.unique(X[:, j])
+        if len(values) > n_bins:
+            values = np.unique(np.quantile(X[:, j], np.linspace(0, 1, n_bins + 1)[1:-1]))
+        else:
+            values = values[1:]
+        edges.append(values)
+    return edges
+
+
+def fit(X: np.ndarray, y: np.ndarray, params: TreeParams = TreeParams()) -> dict[str, np.ndarray]:
+    """Fit ``params.n_trees`` trees; returns arrays describing the ensemble."""
+    rng = np.random.default_rng(params.seed)
+    n, d = X.shape
+    edges = _bin_edges(X, params.n_bins)
+    n_b = max(1, max(len(e) for e in edges) + 1)
+    Xb = np.stack([np.searchsorted(edges[j], X[:, j], side="right") for j in range(d)], axis=1)
+    base = float(np.mean(y))
+    pred = np.full(n, base)
+    size = 2 ** (params.max_depth + 1) - 1
+    feat = np.full((params.n_trees, size), -1, dtype=np.int16)
+    thr = np.zeros((params.n_trees, size))
+    val = np.zeros((params.n_trees, size))
+    n_rows = max(1, int(round(params.subsample * n)))
+    n_cols = max(1, int(params.colsample * d))
+    lam, mcw = params.reg_lambda, params.min_child_weight
+    for t in range(params.n_trees):
+        rows = rng.choice(n, n_rows, replace=False) if n_rows < n else np.arange(n)
+        cols = np.sort(rng.choice(d, n_cols, replace=False))
+        g = pred[rows] - y[rows]
+        xb = Xb[rows]
+        node = np.zeros(len(rows), dtype=np.int64)
+        for depth in range(params.max_depth):
+            first = 2 ** depth - 1
+            width = 2 ** depth
+            local = node - first
+            live = local >= 0
+            G = np.bincount(local[live], weights=g[live], minlength=width)
+            H = np.bincount(local[live], minlength=width).astype(float)
+            best_gain = np.zeros(width)
+            best_f = np.full(width, -1)
+            best_b = np.zeros(width, dtype=np.int64)
+            parent = G ** 2 / (H + lam)
+            for j in cols:
+                idx = local[live] * n_b + xb[live, j]
+                hg = np.bincount(idx, weights=g[live], minlength=width * n_b).reshape(width, n_b)
+                hh = np.bincount(idx, minlength=width * n_b).reshape(width, n_b).astype(float)
+                gl = np.cumsum(hg, axis=1)[:, :-1]
+                hl = np.cumsum(hh, axis=1)[:, :-1]
+                gr = G[:, None] - gl
+                hr = H[:, None] - hl
+                gain = gl ** 2 / (hl + lam) + gr ** 2 / (hr + lam) - parent[:, None]
+                gain[(hl < mcw) | (hr < mcw)] = 0.0
+                b = np.argmax(gain, axis=1)
+                gb = gain[np.arange(width), b]
+                better = gb > best_gain + 1e-12
+                best_gain[better] = gb[better]
+                best_f[better] = j
+                best_b[better] = b[better]
+            split = best_f >= 0
+            if not split.any():
+                break
+            for k in np.nonzero(split)[0]:
+                i = first + k
+                feat[t, i] = best_f[k]
+                thr[t, i] = edges[best_f[k]][best_b[k]]
+            at = live & split[np.clip(local, 0, width - 1)]
+            go_left = xb[at, best_f[local[at]]] <= best_b[local[at]]
+            node[at] = np.where(go_left, 2 * node[at] + 1, 2 * node[at] + 2)
+        G = np.bincount(node, weights=g, minlength=size)
+        H = np.bincount(node, minlength=size).astype(float)
+        leaf = -G / (H + lam) * params.learning_rate
+        val[t] = leaf
+        pred += _tree_predict(feat[t], thr[t], val[t], X, params.max_depth)
+    return {"feature": feat, "threshold": thr, "value": val,
+            "base": np.array([base]), "max_depth": np.array([params.max_depth])}
+
+
+def _tree_predict(feat, thr, val, X, max_depth) -> np.ndarray:
+    idx = np.zeros(len(X), dtype=np.int64)
+    for _ in range(max_depth):
+        f = feat[idx]
+        inner = f >= 0
+        if not inner.any():
+            break
+        x = X[np.arange(len(X)), np.where(inner, f, 0)]
+        nxt = np.where(x < thr[idx], 2 * idx + 1, 2 * idx + 2)
+        idx = np.where(inner, nxt, idx)
+    return val[idx]
+
+
+def predict(model: dict[str, np.ndarray], X: np.ndarray) -> np.ndarray:
+    depth = int(model["max_depth"][0])
+    out = np.full(len(X), float(model["base"][0]))
+    for t in range(model["feature"].shape[0]):
+        out += _tree_predict(model["feature"][t], model["threshold"][t], model["value"][t], X, depth)
+    return out
+
+
+def describe(params: TreeParams) -> dict:
+    return asdict(params)
