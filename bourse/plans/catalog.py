@@ -136,3 +136,41 @@ def chosen_scalers(resolved: DataFrame, scalers: DataFrame) -> DataFrame:
                .join(scalers.filter(F.col("model").isNull()).drop("model"), "asset"))
     cols = ["asset", "model", "column_name", "lo", "hi"]
     return specific.select(*cols).unionByName(generic.select(*cols))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# queries above return; the tests compare each query with it.
+LIST_ASSETS_SQL = "SELECT id, name, image_url AS image FROM instruments"
+
+LOOKUP_ASSETS_SQL = f"""
+WITH ids AS (SELECT DISTINCT asset_id FROM predict_requests WHERE asset_id IS NOT NULL)
+SELECT ids.asset_id, i.id IS NOT NULL AS found, i.name, i.symbol,
+       CASE WHEN i.image_url IS NULL THEN NULL
+            ELSE '{DEFAULT_IMAGE_BASE}/' || regexp_extract(i.image_url, '[^/]*$') END AS image_url
+FROM ids LEFT JOIN instruments i ON i.id = ids.asset_id
+"""
+
+CATALOG_REGISTRATION_SQL = """
+WITH f AS (
+  SELECT a.*,
+    EXISTS (SELECT 1 FROM instruments i WHERE i.id = a.id) AS id_hit,
+    EXISTS (SELECT 1 FROM instruments i WHERE i.name = a.name) AS name_hit,
+    EXISTS (SELECT 1 FROM instruments i WHERE i.symbol = a.symbol) AS symbol_hit,
+    (count(*) OVER (PARTITION BY a.id) > 1 OR count(*) OVER (PARTITION BY a.name) > 1
+     OR count(*) OVER (PARTITION BY a.symbol) > 1) AS dup
+  FROM catalog_adds a),
+r AS (SELECT *, CASE WHEN id_hit THEN 'id_exists' WHEN name_hit THEN 'name_exists'
+                     WHEN symbol_hit THEN 'symbol_exists' WHEN dup THEN 'duplicate_in_batch'
+                END AS reason FROM f)
+SELECT add_id, id, name, symbol,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
+FROM r
+"""
+
+TICKER_NAMES_SQL = """
+WITH t AS (SELECT DISTINCT ticker FROM bar_feed),
+n AS (SELECT ticker, CASE WHEN strpos(ticker, '.') > 0
+                          THEN substr(ticker, 1, strpos(ticker, '.') - 1) ELSE ticker END AS name
+      FROM t)
+SELECT ticker, name, name || '.csv' AS file_name, name || '.CA' AS symbol FROM n
+"""

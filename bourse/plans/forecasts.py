@@ -168,3 +168,103 @@ def policy_signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def model_weights(scores: DataFrame) -> DataFrame:
     """The weight each stored model name carries in the ensemble."""
     return scores.select("model").distinct().withColumn("weight", model_weight(F.col("model")))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# queries above return; the tests compare each query with it.
+VOTED_SCORES_CTE = """
+voted AS (
+  SELECT *,
+    CASE model WHEN 'xgboost' THEN 3 WHEN 'gru' THEN 3 WHEN 'lstm' THEN 2 WHEN 'rl' THEN 1
+               ELSE 1 END AS weight,
+    CASE WHEN price IS NOT NULL THEN
+           CASE WHEN isnan(price) THEN 'Hold' WHEN price > last_close * 1.01 THEN 'Buy'
+                WHEN price < last_close * 0.99 THEN 'Sell' ELSE 'Hold' END
+         WHEN action_code IS NOT NULL THEN
+           CASE action_code WHEN 1 THEN 'Buy' WHEN 2 THEN 'Sell' ELSE 'Hold' END
+    END AS vote,
+    coalesce(price IS NOT NULL AND NOT isnan(price) AND NOT isinf(price) AND price > 0, false)
+      AS valid
+  FROM model_scores)
+"""
+
+_ENSEMBLE_CTE = f"""
+{VOTED_SCORES_CTE},
+agg AS (
+  SELECT asset, date, max(last_close) AS last_close,
+    sum(CASE WHEN valid THEN weight * price END) AS num,
+    sum(CASE WHEN valid THEN weight END) AS den,
+    coalesce(sum(CASE WHEN vote = 'Buy' THEN weight END), 0)::INT AS buy_weight,
+    coalesce(sum(CASE WHEN vote = 'Sell' THEN weight END), 0)::INT AS sell_weight,
+    coalesce(sum(CASE WHEN vote = 'Hold' THEN weight END), 0)::INT AS hold_weight,
+    count(*)::INT AS n_models, count(vote)::INT AS n_votes
+  FROM voted GROUP BY asset, date),
+ens AS (
+  SELECT *, CASE WHEN den IS NULL THEN NULL ELSE num / den END AS predicted_price,
+    coalesce(den, 0)::INT AS price_weight FROM agg),
+decided AS (
+  SELECT *, CASE
+      WHEN buy_weight > sell_weight AND buy_weight > hold_weight THEN 'Buy'
+      WHEN sell_weight > buy_weight AND sell_weight > hold_weight THEN 'Sell'
+      WHEN hold_weight > buy_weight AND hold_weight > sell_weight THEN 'Hold'
+      WHEN predicted_price IS NULL THEN 'Hold'
+      WHEN predicted_price > last_close * 1.01 THEN 'Buy'
+      WHEN predicted_price < last_close * 0.99 THEN 'Sell'
+      ELSE 'Hold' END AS action
+  FROM ens)
+"""
+
+STORED_TRADE_SIGNALS_SQL = f"""
+WITH {VOTED_SCORES_CTE}
+SELECT score_id, asset, date, model, price, last_close, vote AS action
+FROM voted WHERE price IS NOT NULL
+"""
+
+STORED_POLICY_ACTIONS_SQL = """
+SELECT score_id, asset, date, model, action_code,
+       CASE action_code WHEN 1 THEN 'Buy' WHEN 2 THEN 'Sell' ELSE 'Hold' END AS action
+FROM model_scores WHERE action_code IS NOT NULL
+"""
+
+ENSEMBLE_PRICES_SQL = f"WITH {_ENSEMBLE_CTE} SELECT asset, date, predicted_price, price_weight FROM decided"
+
+ENSEMBLE_VOTES_SQL = f"""
+WITH {_ENSEMBLE_CTE}
+SELECT asset, date, buy_weight, sell_weight, hold_weight, action FROM decided
+"""
+
+ENSEMBLE_FORECASTS_SQL = f"""
+WITH {_ENSEMBLE_CTE}
+SELECT asset, date, last_close, predicted_price, action, n_models, n_votes FROM decided
+"""
+
+SINGLE_MODEL_FORECASTS_SQL = f"""
+WITH {VOTED_SCORES_CTE},
+keys AS (SELECT DISTINCT asset, date FROM model_scores),
+x AS (SELECT asset, date, price, vote FROM voted WHERE model = 'xgboost')
+SELECT k.asset, k.date, 'xgboost' AS model,
+       CASE WHEN x.price = 0 THEN NULL ELSE x.price END AS price,
+       coalesce(x.vote, 'Hold') AS action
+FROM keys k LEFT JOIN x ON k.asset = x.asset AND k.date = x.date
+"""
+
+FORECAST_DEVIATION_GRADES_SQL = """
+WITH d AS (
+  SELECT score_id, asset, date, model,
+    CASE WHEN price IS NULL OR last_close = 0 THEN NULL
+         ELSE abs(price - last_close) / last_close * 100 END AS deviation_pct
+  FROM model_scores)
+SELECT *, CASE WHEN deviation_pct IS NULL THEN 'unknown' WHEN isnan(deviation_pct) THEN 'bad'
+               WHEN deviation_pct < 10 THEN 'ok' WHEN deviation_pct < 30 THEN 'warn'
+               ELSE 'bad' END AS grade
+FROM d
+"""
+
+DAILY_FORECAST_RUN_SQL = f"""
+WITH {_ENSEMBLE_CTE},
+latest AS (SELECT asset, max(date) AS d FROM model_scores GROUP BY asset)
+SELECT i.name AS asset, e.date, e.last_close, e.predicted_price, coalesce(e.action, 'Hold') AS action
+FROM instruments i
+LEFT JOIN latest l ON l.asset = i.name
+LEFT JOIN decided e ON e.asset = l.asset AND e.date = l.d
+"""

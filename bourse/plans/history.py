@@ -107,3 +107,95 @@ def feature_build(spark: SparkSession, folder: str) -> DataFrame:
 def usable(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows with a positive close, the rows every model uses."""
     return features(spark, folder).filter(F.col("close") > 0)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# queries above return; the tests compare each query with it.
+CLEAN_BARS_CTE = """
+clean AS (
+  SELECT asset, date, open, high, low, close, volume, copies FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset, date ORDER BY file_row) AS rn,
+           count(*) OVER (PARTITION BY asset, date) AS copies
+    FROM bar_history WHERE date IS NOT NULL) WHERE rn = 1)
+"""
+
+DEDUPLICATED_BARS_SQL = f"WITH {CLEAN_BARS_CTE} SELECT * FROM clean"
+
+BAR_PREVIEW_SQL = f"""
+WITH {CLEAN_BARS_CTE}
+SELECT asset, date, rn, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset ORDER BY date) AS rn FROM clean)
+WHERE rn <= 5
+"""
+
+STORED_LAST_DATES_SQL = """
+SELECT asset, max(date) AS last_date, count(date) AS rows, bool_or(listed) AS in_catalog FROM (
+  SELECT asset, date, false AS listed FROM bar_history
+  UNION ALL SELECT name, NULL, true FROM instruments) GROUP BY asset
+"""
+
+STORED_TRADING_DAYS_SQL = """
+SELECT date, dayofweek(date) NOT IN (5, 6) AS is_trading_day, dayname(date) AS day_name,
+       count(*) AS bars
+FROM bar_history WHERE date IS NOT NULL GROUP BY date
+"""
+
+DAILY_RETURNS_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+c AS (SELECT asset, date, close,
+        last_value(CASE WHEN NOT isnan(close) THEN close END IGNORE NULLS) OVER (
+          PARTITION BY asset ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cc
+      FROM clean),
+p AS (SELECT *, lag(cc) OVER (PARTITION BY asset ORDER BY date) AS pc FROM c)
+SELECT asset, date, close,
+       CASE WHEN cc IS NULL OR pc IS NULL OR pc = 0 THEN NULL ELSE cc / pc - 1 END AS daily_return
+FROM p
+"""
+
+_WINDOWS = """
+WINDOW w5 AS (PARTITION BY asset ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+       w10 AS (PARTITION BY asset ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+       w20 AS (PARTITION BY asset ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+MOVING_AVERAGES_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+x AS (SELECT asset, date, CASE WHEN NOT isnan(close) THEN close END AS x FROM clean)
+SELECT asset, date,
+  CASE WHEN count(x) OVER w5 = 5 THEN avg(x) OVER w5 END AS ma_5,
+  CASE WHEN count(x) OVER w10 = 10 THEN avg(x) OVER w10 END AS ma_10,
+  CASE WHEN count(x) OVER w20 = 20 THEN avg(x) OVER w20 END AS ma_20
+FROM x {_WINDOWS}
+"""
+
+ROLLING_VOLATILITIES_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+x AS (SELECT asset, date, CASE WHEN NOT isnan(close) THEN close END AS x FROM clean)
+SELECT asset, date,
+  CASE WHEN count(x) OVER w5 = 5 THEN stddev_samp(x) OVER w5 END AS volatility_5,
+  CASE WHEN count(x) OVER w10 = 10 THEN stddev_samp(x) OVER w10 END AS volatility_10,
+  CASE WHEN count(x) OVER w20 = 20 THEN stddev_samp(x) OVER w20 END AS volatility_20
+FROM x {_WINDOWS}
+"""
+
+_GAIN_LOSS_CTE = f"""
+{CLEAN_BARS_CTE},
+x AS (SELECT asset, date, CASE WHEN NOT isnan(close) THEN close END AS x FROM clean),
+ch AS (SELECT asset, date, x - lag(x) OVER (PARTITION BY asset ORDER BY date) AS change FROM x),
+gl AS (SELECT asset, date, change,
+         CASE WHEN change > 0 THEN change ELSE 0.0 END AS gain,
+         CASE WHEN change < 0 THEN -change ELSE 0.0 END AS loss FROM ch)
+"""
+
+GAINS_AND_LOSSES_SQL = f"WITH {_GAIN_LOSS_CTE} SELECT * FROM gl"
+
+RELATIVE_STRENGTH_SQL = f"""
+WITH {_GAIN_LOSS_CTE},
+m AS (SELECT asset, date, row_number() OVER (PARTITION BY asset ORDER BY date) AS rn,
+        avg(gain) OVER w AS g, avg(loss) OVER w AS l FROM gl
+      WINDOW w AS (PARTITION BY asset ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT asset, date,
+  CASE WHEN rn < 14 THEN NULL WHEN l > 0 THEN 100 - 100 / (1 + g / l)
+       WHEN g > 0 THEN 100.0 END AS rsi
+FROM m
+"""

@@ -117,3 +117,101 @@ def incremental_ingest(spark: SparkSession, folder: str, today: str = TODAY) ->
                               file_filter="bar_feed.parquet")
     query.awaitTermination()
     return stored_table(spark, root)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# queries above return; the tests compare each query with it.
+_SESSION_DATE = r"""CASE WHEN regexp_full_match(bar_time,
+  '\d{4}-\d{2}-\d{2}|\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}|\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+  THEN try_strptime(substr(bar_time, 1, 10), '%Y-%m-%d')::DATE END"""
+
+_NO_NAN = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+                    for c in BAR_COLUMNS)
+
+NORMALIZED_FEED_SQL = f"""
+WITH p AS (SELECT *, {_SESSION_DATE} AS d FROM bar_feed)
+SELECT feed_row_id, split_part(ticker, '.', 1) AS asset, d AS date, {_NO_NAN},
+       CASE WHEN d IS NULL THEN 'bad_date' ELSE 'ok' END AS status
+FROM p
+"""
+
+_PLAN_CTE = f"""
+last AS (SELECT asset, max(date) AS last_date FROM bar_history WHERE date IS NOT NULL GROUP BY asset),
+plan AS (
+  SELECT i.name AS asset, l.last_date,
+    CASE WHEN l.last_date IS NULL THEN 'full' WHEN l.last_date >= DATE '{TODAY}' THEN 'up_to_date'
+         ELSE 'incremental' END AS mode
+  FROM instruments i LEFT JOIN last l ON l.asset = i.name),
+planned AS (
+  SELECT *, CASE WHEN mode = 'incremental' THEN last_date + 1 END AS start_date,
+            CASE WHEN mode = 'incremental' THEN DATE '{TODAY}' + 1 END AS end_date FROM plan),
+matched AS (
+  SELECT f.*, i.name AS asset, {_SESSION_DATE} AS date
+  FROM bar_feed f JOIN instruments i ON i.symbol = f.ticker)
+"""
+
+FETCH_PLAN_SQL = f"WITH {_PLAN_CTE} SELECT asset, last_date, mode, start_date, end_date FROM planned"
+
+PLANNED_FEED_ROWS_SQL = f"""
+WITH {_PLAN_CTE}
+SELECT m.feed_row_id, m.asset, m.date, m.received_at, m.open, m.high, m.low, m.close, m.volume
+FROM matched m JOIN planned p ON p.asset = m.asset
+WHERE m.date IS NOT NULL AND (
+  (p.mode = 'full' AND m.date <= DATE '{TODAY}')
+  OR (p.mode = 'incremental' AND m.date >= p.start_date AND m.date < p.end_date))
+"""
+
+_CLEAN_CTE = """
+clean AS (
+  SELECT asset, date, open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset, date ORDER BY file_row) AS rn
+    FROM bar_history WHERE date IS NOT NULL) WHERE rn = 1)
+"""
+
+REFRESHED_BARS_SQL = f"""
+WITH {_PLAN_CTE}, {_CLEAN_CTE},
+eligible AS (
+  SELECT m.* FROM matched m LEFT JOIN last l ON l.asset = m.asset
+  WHERE m.date IS NOT NULL AND m.date <= DATE '{TODAY}' AND (l.last_date IS NULL OR m.date > l.last_date)),
+firsts AS (
+  SELECT asset, date, {_NO_NAN} FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset, date ORDER BY received_at, feed_row_id) AS rn
+    FROM eligible) WHERE rn = 1)
+SELECT * FROM clean
+UNION ALL
+SELECT f.* FROM firsts f WHERE NOT EXISTS (
+  SELECT 1 FROM clean c WHERE c.asset = f.asset AND c.date = f.date)
+"""
+
+MERGED_BARS_SQL = f"""
+WITH {_PLAN_CTE}, {_CLEAN_CTE},
+fresh AS (
+  SELECT asset, date, {_NO_NAN} FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset, date ORDER BY received_at, feed_row_id) AS rn
+    FROM matched WHERE date IS NOT NULL AND date <= DATE '{TODAY}') WHERE rn = 1)
+SELECT *, 'stored' AS origin FROM clean
+UNION ALL
+SELECT f.*, 'feed' AS origin FROM fresh f WHERE NOT EXISTS (
+  SELECT 1 FROM clean c WHERE c.asset = f.asset AND c.date = f.date)
+"""
+
+REFRESH_REPORT_SQL = f"""
+WITH {_PLAN_CTE},
+kept AS (
+  SELECT m.asset, m.date FROM matched m JOIN planned p ON p.asset = m.asset
+  WHERE m.date IS NOT NULL AND (
+    (p.mode = 'full' AND m.date <= DATE '{TODAY}')
+    OR (p.mode = 'incremental' AND m.date >= p.start_date AND m.date < p.end_date))),
+fetched AS (SELECT asset, count(*) AS fetched, count(DISTINCT date) AS inserted, max(date) AS new_last
+            FROM kept GROUP BY asset),
+stored AS (SELECT asset, count(DISTINCT date) AS n FROM bar_history WHERE date IS NOT NULL GROUP BY asset)
+SELECT p.asset, p.mode, coalesce(f.fetched, 0) AS fetched, coalesce(f.inserted, 0) AS inserted,
+       coalesce(s.n, 0) + coalesce(f.inserted, 0) AS total,
+       CASE WHEN p.last_date IS NULL THEN f.new_last WHEN f.new_last IS NULL THEN p.last_date
+            ELSE greatest(p.last_date, f.new_last) END AS latest_date,
+       CASE WHEN p.mode = 'up_to_date' THEN 'up_to_date'
+            WHEN coalesce(f.fetched, 0) = 0 THEN
+              CASE WHEN dayofweek(DATE '{TODAY}') IN (5, 6) THEN 'market_closed' ELSE 'no_data' END
+            ELSE 'updated' END AS note
+FROM planned p LEFT JOIN fetched f ON f.asset = p.asset LEFT JOIN stored s ON s.asset = p.asset
+"""
