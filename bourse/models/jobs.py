@@ -26,6 +26,18 @@ MODEL_TABLE_SCHEMA = T.StructType([
 ])
 
 
+def spread_by_asset(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by asset into as many partitions as there are cores (x2).
+
+    Per-asset fits cost CPU, not bytes: adaptive execution would merge the
+    small shuffle into a few partitions and fit assets one after another.
+    An explicit partition count is kept as given, so assets fit in parallel;
+    the grouped step reuses this partitioning without another shuffle.
+    """
+    n = max(2, df.sparkSession.sparkContext.defaultParallelism * 2)
+    return df.repartition(n, "asset")
+
+
 def _matrix(cells) -> np.ndarray:
     if len(cells) == 0:
         return np.zeros((0, len(FEATURES)))
@@ -54,7 +66,7 @@ def fit_tree_models(split: DataFrame, params: trees.TreeParams = trees.TreeParam
             row["payload"] = to_bytes(model)
         return pd.DataFrame([row])
 
-    cols = split.select("asset", "date", "features", "target", "split")
+    cols = spread_by_asset(split.select("asset", "date", "features", "target", "split"))
     return cols.groupBy("asset").applyInPandas(fit_asset, MODEL_TABLE_SCHEMA)
 
 
@@ -105,7 +117,7 @@ def fit_sequence_models(samples: DataFrame, learner: str = "seq_linear",
             row["payload"] = to_bytes(weights)
         return pd.DataFrame([row])
 
-    return (samples.select("asset", "date", "x", "y", "split")
+    return (spread_by_asset(samples.select("asset", "date", "x", "y", "split"))
             .groupBy("asset").applyInPandas(fit_asset, MODEL_TABLE_SCHEMA))
 
 

@@ -23,7 +23,7 @@ class TreeParams:
     colsample: float = 0.8
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
-    n_bins: int = 64
+    n_bins: int = 32
     seed: int = 42
 
 
@@ -68,26 +68,27 @@ def fit(X: np.ndarray, y: np.ndarray, params: TreeParams = TreeParams()) -> dict
             live = local >= 0
             G = np.bincount(local[live], weights=g[live], minlength=width)
             H = np.bincount(local[live], minlength=width).astype(float)
-            best_gain = np.zeros(width)
-            best_f = np.full(width, -1)
-            best_b = np.zeros(width, dtype=np.int64)
             parent = G ** 2 / (H + lam)
-            for j in cols:
-                idx = local[live] * n_b + xb[live, j]
-                hg = np.bincount(idx, weights=g[live], minlength=width * n_b).reshape(width, n_b)
-                hh = np.bincount(idx, minlength=width * n_b).reshape(width, n_b).astype(float)
-                gl = np.cumsum(hg, axis=1)[:, :-1]
-                hl = np.cumsum(hh, axis=1)[:, :-1]
-                gr = G[:, None] - gl
-                hr = H[:, None] - hl
-                gain = gl ** 2 / (hl + lam) + gr ** 2 / (hr + lam) - parent[:, None]
-                gain[(hl < mcw) | (hr < mcw)] = 0.0
-                b = np.argmax(gain, axis=1)
-                gb = gain[np.arange(width), b]
-                better = gb > best_gain + 1e-12
-                best_gain[better] = gb[better]
-                best_f[better] = j
-                best_b[better] = b[better]
+            # One histogram over (node, feature, bin) for all sampled features.
+            sel = xb[live][:, cols]
+            base_idx = (local[live] * len(cols))[:, None] + np.arange(len(cols))[None, :]
+            idx = (base_idx * n_b + sel).ravel()
+            span = width * len(cols) * n_b
+            hg = np.bincount(idx, weights=np.repeat(g[live], len(cols)), minlength=span)
+            hh = np.bincount(idx, minlength=span).astype(float)
+            hg = hg.reshape(width, len(cols), n_b)
+            hh = hh.reshape(width, len(cols), n_b)
+            gl = np.cumsum(hg, axis=2)[:, :, :-1]
+            hl = np.cumsum(hh, axis=2)[:, :, :-1]
+            gr = G[:, None, None] - gl
+            hr = H[:, None, None] - hl
+            gain = gl ** 2 / (hl + lam) + gr ** 2 / (hr + lam) - parent[:, None, None]
+            gain[(hl < mcw) | (hr < mcw)] = 0.0
+            flat = gain.reshape(width, -1)
+            best = np.argmax(flat, axis=1)
+            best_gain = flat[np.arange(width), best]
+            best_f = np.where(best_gain > 1e-12, cols[best // (n_b - 1)], -1)
+            best_b = best % (n_b - 1)
             split = best_f >= 0
             if not split.any():
                 break

@@ -79,27 +79,47 @@ def read_feed(feed: DataFrame, catalog: DataFrame, history: DataFrame, today) ->
             .select("feed_row_id", "asset", "date", "received_at", *BAR_COLUMNS))
 
 
-def _arrival_winners(rows: DataFrame, priority: Column, order: Column) -> DataFrame:
-    """One row per (asset, date): the smallest ``(priority, order)`` wins."""
-    rank = F.struct(priority.alias("p"), order.alias("o"))
-    staged = rows.withColumn("_rank", rank)
-    return (staged.groupBy("asset", "date")
-            .agg(*[F.min_by(F.col(c), F.col("_rank")).alias(c) for c in (*BAR_COLUMNS, "origin")]))
+# Arrival keys pack (priority, position, row id) into one exact DECIMAL(38,0)
+# so that "first wins" is a min_by over a fixed-width, mutable buffer: the
+# reduction stays a hash aggregate with a map-side partial step.
+_ID_OFFSET = 2 ** 63          # row ids become non-negative, below 2 * 10**19
+_TIME_OFFSET = 10 ** 16       # microseconds since 1970, shifted non-negative
+_POSITION_SCALE = 10 ** 20    # room for the shifted row id
+_PRIORITY_SCALE = 10 ** 37    # room for a position below 10**17
+
+
+def arrival_key(priority: int, position: Column, row_id: Column) -> Column:
+    """Exact ordering key of (priority, position, row id); smaller arrives first."""
+    dec = "decimal(38,0)"
+
+    def big(v: int) -> Column:
+        return F.lit(str(v)).cast(dec)
+
+    return (big(priority * _PRIORITY_SCALE) + position.cast(dec) * big(_POSITION_SCALE)
+            + (row_id.cast(dec) + big(_ID_OFFSET))).cast(dec)
+
+
+def _arrival_winners(rows: DataFrame) -> DataFrame:
+    """One row per (asset, date): the smallest ``_key`` wins."""
+    winners = (rows.groupBy("asset", "date")
+               .agg(*[F.min_by(F.col(c), F.col("_key")).alias(c) for c in (*BAR_COLUMNS, "_from_feed")]))
+    origin = F.when(F.col("_from_feed"), F.lit("feed")).otherwise(F.lit("stored"))
+    return winners.withColumn("origin", origin).drop("_from_feed")
 
 
 def _stored_side(history: DataFrame) -> DataFrame:
-    return (dedup_bars(history).drop("copies")
-            .withColumn("origin", F.lit("stored"))
-            .withColumn("_p", F.lit(0))
-            .withColumn("_o", F.struct(F.lit(None).cast("timestamp_ntz").alias("t"),
-                                       F.lit(None).cast("bigint").alias("id"))))
+    """Raw stored rows; within a session the smallest file_row wins."""
+    return (history.filter(F.col("date").isNotNull())
+            .select("asset", "date", *BAR_COLUMNS, F.lit(False).alias("_from_feed"),
+                    arrival_key(0, F.col("file_row"), F.lit(0)).alias("_key")))
 
 
 def _feed_side(rows: DataFrame) -> DataFrame:
-    return (rows.select("asset", "date", *[_no_nan(c) for c in BAR_COLUMNS],
-                        F.lit("feed").alias("origin"), F.lit(1).alias("_p"),
-                        F.struct(F.col("received_at").cast("timestamp_ntz").alias("t"),
-                                 F.col("feed_row_id").alias("id")).alias("_o")))
+    """Feed rows; the earliest (received_at, feed_row_id) wins, NaN read as null."""
+    micros = F.unix_micros(F.col("received_at").cast("timestamp")) + F.lit(_TIME_OFFSET)
+    return rows.select("asset", "date", *[_no_nan(c) for c in BAR_COLUMNS],
+                       F.lit(True).alias("_from_feed"),
+                       arrival_key(1, micros, F.col("feed_row_id")).alias("_key"))
 
 
 def merge_bars(history: DataFrame, feed: DataFrame, catalog: DataFrame, today) -> DataFrame:
@@ -111,8 +131,7 @@ def merge_bars(history: DataFrame, feed: DataFrame, catalog: DataFrame, today) -
     t = _day(today)
     fresh = match_catalog(feed, catalog).filter(F.col("date").isNotNull() & (F.col("date") <= t))
     both = _stored_side(history).unionByName(_feed_side(fresh))
-    return (_arrival_winners(both, F.col("_p"), F.col("_o"))
-            .select("asset", "date", *BAR_COLUMNS, "origin"))
+    return _arrival_winners(both).select("asset", "date", *BAR_COLUMNS, "origin")
 
 
 def eligible_feed(feed: DataFrame, catalog: DataFrame, last_dates: DataFrame, today) -> DataFrame:
@@ -125,16 +144,14 @@ def eligible_feed(feed: DataFrame, catalog: DataFrame, last_dates: DataFrame, to
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Per (asset, date), the earliest-received feed row's values (NaN as null)."""
-    return (_arrival_winners(_feed_side(rows), F.col("_p"), F.col("_o"))
-            .select("asset", "date", *BAR_COLUMNS))
+    return _arrival_winners(_feed_side(rows)).select("asset", "date", *BAR_COLUMNS)
 
 
 def refresh_bars(history: DataFrame, feed: DataFrame, catalog: DataFrame, today) -> DataFrame:
     """Stored history brought up to date; stored rows win and each date appears once."""
     eligible = eligible_feed(feed, catalog, stored_last_dates(history), today)
     both = _stored_side(history).unionByName(_feed_side(eligible))
-    return (_arrival_winners(both, F.col("_p"), F.col("_o"))
-            .select("asset", "date", *BAR_COLUMNS))
+    return _arrival_winners(both).select("asset", "date", *BAR_COLUMNS)
 
 
 def rejected_feed_rows(feed: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -25,10 +25,20 @@ DEFAULT_CONF = {
 }
 
 
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "bourse", conf: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on and the UI off."""
+    """A session with adaptive execution on and the UI off.
+
+    Python workers get this package's folder on their path, so grouped
+    pandas steps can import it wherever the driver was started.  On a cluster
+    the package is shipped with ``--py-files`` or installed on the executors.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
+    worker_path = os.pathsep.join(p for p in (PACKAGE_ROOT, os.environ.get("PYTHONPATH")) if p)
+    builder = builder.config("spark.executorEnv.PYTHONPATH", worker_path)
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
