@@ -174,3 +174,23 @@ n AS (SELECT ticker, CASE WHEN strpos(ticker, '.') > 0
       FROM t)
 SELECT ticker, name, name || '.csv' AS file_name, name || '.CA' AS symbol FROM n
 """
+
+_NINE = "['" + "', '".join(FEATURES) + "']"
+
+RESOLVE_MODELS_SQL = f"""
+WITH pairs AS (SELECT name AS asset, unnest(['xgboost', 'gru', 'lstm', 'rl']) AS model FROM instruments),
+spec AS (SELECT asset, model, count(*) AS n FROM scaler_params WHERE model IS NOT NULL GROUP BY asset, model),
+gen AS (SELECT asset, count(*) AS n FROM scaler_params WHERE model IS NULL GROUP BY asset)
+SELECT p.asset, p.model, f.path, coalesce(f.feature_cols, {_NINE}) AS feature_cols,
+  CASE WHEN s.n IS NOT NULL THEN 'specific' WHEN g.n IS NOT NULL THEN 'generic' ELSE 'none' END
+    AS scaler_kind,
+  coalesce(s.n, g.n, 0)::INT AS scaler_columns,
+  CASE WHEN f.asset IS NULL THEN 'missing' WHEN f.status = 'failed' THEN 'failed'
+       WHEN len(list_filter(coalesce(f.feature_cols, []), lambda c: NOT list_contains({_NINE}, c))) > 0
+         THEN 'stale_features'
+       ELSE 'ready' END AS status
+FROM pairs p
+LEFT JOIN model_files f ON f.asset = p.asset AND f.model = p.model
+LEFT JOIN spec s ON s.asset = p.asset AND s.model = p.model
+LEFT JOIN gen g ON g.asset = p.asset
+"""

@@ -268,3 +268,70 @@ FROM instruments i
 LEFT JOIN latest l ON l.asset = i.name
 LEFT JOIN decided e ON e.asset = l.asset AND e.date = l.d
 """
+
+_LATEST_CTE = "latest AS (SELECT asset, max(date) AS d FROM model_scores GROUP BY asset)"
+
+PREDICT_REQUEST_SERVING_SQL = f"""
+WITH {_ENSEMBLE_CTE}, {_LATEST_CTE},
+req AS (
+  SELECT r.*, CASE WHEN coalesce(lower(trim(model_type)), '') = ''
+                   THEN CASE WHEN portfolio_id IS NULL THEN 'ensemble' ELSE 'xgboost' END
+                   ELSE lower(trim(model_type)) END AS mt
+  FROM predict_requests r),
+kinds AS (SELECT asset, d, unnest(['xgboost', 'gru', 'lstm', 'rl']) AS mt FROM latest),
+ans AS (
+  SELECT e.asset, 'ensemble' AS mt, e.predicted_price AS price, e.action
+  FROM decided e JOIN latest l ON l.asset = e.asset AND l.d = e.date
+  UNION ALL
+  SELECT k.asset, k.mt, CASE WHEN v.price = 0 THEN NULL ELSE v.price END, coalesce(v.vote, 'Hold')
+  FROM kinds k LEFT JOIN voted v ON v.asset = k.asset AND v.date = k.d AND v.model = k.mt),
+resolved AS (
+  SELECT r.request_id, r.asset_id, i.name AS asset_name, r.mt AS model_type,
+    CASE WHEN r.mt NOT IN ('ensemble', 'xgboost', 'gru', 'lstm', 'rl') THEN 'unknown_model'
+         WHEN i.name IS NULL THEN 'unknown_asset' ELSE 'ok' END AS status
+  FROM req r LEFT JOIN instruments i ON i.id = r.asset_id)
+SELECT r.request_id, r.asset_id, r.asset_name, r.model_type,
+  CASE WHEN r.status = 'ok' THEN a.price END AS predicted_price,
+  CASE WHEN r.status = 'ok' THEN coalesce(a.action, 'Hold') END AS action, r.status
+FROM resolved r LEFT JOIN ans a ON a.asset = r.asset_name AND a.mt = r.model_type
+"""
+
+ENSEMBLE_DIAGNOSIS_SQL = f"""
+WITH {_ENSEMBLE_CTE}, {_LATEST_CTE},
+rows_ AS (
+  SELECT v.asset, v.date, v.last_close, v.model, v.price, v.vote AS action, v.weight::INT AS weight
+  FROM voted v JOIN latest l ON l.asset = v.asset AND l.d = v.date
+  UNION ALL
+  SELECT e.asset, e.date, e.last_close, 'ensemble', e.predicted_price, e.action, NULL
+  FROM decided e JOIN latest l ON l.asset = e.asset AND l.d = e.date),
+dev AS (
+  SELECT *, CASE WHEN price IS NULL OR last_close = 0 THEN NULL
+                 ELSE abs(price - last_close) / last_close * 100 END AS deviation_pct FROM rows_)
+SELECT *, CASE WHEN deviation_pct IS NULL THEN 'unknown' WHEN isnan(deviation_pct) THEN 'bad'
+               WHEN deviation_pct < 10 THEN 'ok' WHEN deviation_pct < 30 THEN 'warn'
+               ELSE 'bad' END AS grade
+FROM dev
+"""
+
+POLICY_BACKTEST_SQL = """
+WITH rl AS (
+  SELECT asset, date, last_close AS close,
+    CASE action_code WHEN 1 THEN 'Buy' WHEN 2 THEN 'Sell' ELSE 'Hold' END AS action
+  FROM model_scores WHERE model = 'rl' AND last_close > 0),
+num AS (
+  SELECT *, row_number() OVER (PARTITION BY asset ORDER BY date) AS k,
+         count(*) OVER (PARTITION BY asset) AS n,
+         lead(close) OVER (PARTITION BY asset ORDER BY date) AS next_close FROM rl),
+acting AS (SELECT * FROM num WHERE k >= 11 AND k <= n - 1),
+pos AS (
+  SELECT *, coalesce(last_value(CASE action WHEN 'Buy' THEN 1 WHEN 'Sell' THEN 0 END IGNORE NULLS)
+           OVER (PARTITION BY asset ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)
+           AS position FROM acting),
+eq AS (
+  SELECT *, 10000 * product(CASE WHEN position = 1 THEN next_close / close ELSE 1.0 END)
+           OVER (PARTITION BY asset ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS equity FROM pos)
+SELECT asset, date, close, action, position, equity,
+       equity - coalesce(lag(equity) OVER (PARTITION BY asset ORDER BY date), 10000) AS reward
+FROM eq
+"""

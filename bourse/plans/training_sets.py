@@ -83,3 +83,138 @@ def ma_ensemble_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def standin_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     rows = D.chronological_split(D.next_close_label(usable(spark, folder)))
     return S.standin_accuracy(rows).select("asset", "model", "n", "rmse", "rank")
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# queries above return; the tests compare each query with it.  The stand-in
+# family needs the zero-filled close, moving averages and RSI only, so no EMA.
+_USABLE_CTE = """
+clean AS (
+  SELECT asset, date, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset, date ORDER BY file_row) AS rn
+    FROM bar_history WHERE date IS NOT NULL) WHERE rn = 1),
+x AS (SELECT asset, date, CASE WHEN NOT isnan(close) THEN close END AS x FROM clean),
+gl AS (
+  SELECT *, CASE WHEN ch > 0 THEN ch ELSE 0.0 END AS gain, CASE WHEN ch < 0 THEN -ch ELSE 0.0 END AS loss
+  FROM (SELECT *, x - lag(x) OVER (PARTITION BY asset ORDER BY date) AS ch FROM x)),
+feat AS (
+  SELECT asset, date, coalesce(x, 0.0) AS close,
+    coalesce(CASE WHEN count(x) OVER w5 = 5 THEN avg(x) OVER w5 END, 0.0) AS ma_5,
+    coalesce(CASE WHEN count(x) OVER w10 = 10 THEN avg(x) OVER w10 END, 0.0) AS ma_10,
+    coalesce(CASE WHEN count(x) OVER w20 = 20 THEN avg(x) OVER w20 END, 0.0) AS ma_20,
+    coalesce(CASE WHEN row_number() OVER w < 14 THEN NULL
+                  WHEN avg(loss) OVER w14 > 0 THEN 100 - 100 / (1 + avg(gain) OVER w14 / avg(loss) OVER w14)
+                  WHEN avg(gain) OVER w14 > 0 THEN 100.0 END, 0.0) AS rsi
+  FROM gl
+  WINDOW w AS (PARTITION BY asset ORDER BY date),
+         w5 AS (PARTITION BY asset ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+         w10 AS (PARTITION BY asset ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY asset ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+         w20 AS (PARTITION BY asset ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+usable AS (
+  SELECT *, row_number() OVER (PARTITION BY asset ORDER BY date) AS k,
+         count(*) OVER (PARTITION BY asset) AS n,
+         lead(close) OVER (PARTITION BY asset ORDER BY date) AS next_close
+  FROM feat WHERE close > 0)
+"""
+
+
+def _signal(price: str, close: str) -> str:
+    return (f"CASE WHEN {price} IS NULL THEN NULL WHEN isnan({price}) THEN 'Hold' "
+            f"WHEN {price} > {close} * 1.01 THEN 'Buy' WHEN {price} < {close} * 0.99 THEN 'Sell' "
+            f"ELSE 'Hold' END")
+
+
+_STANDIN_CTE = f"""
+votes AS (
+  SELECT *, CASE WHEN ma_20 <> 0 THEN ma_20 END AS lstm_price,
+    {_signal('ma_5', 'close')} AS v_x, {_signal('ma_10', 'close')} AS v_g,
+    {_signal('CASE WHEN ma_20 <> 0 THEN ma_20 END', 'close')} AS v_l,
+    CASE WHEN rsi < 45 THEN 'Buy' WHEN rsi > 55 THEN 'Sell' ELSE 'Hold' END AS v_r
+  FROM usable),
+sums AS (
+  SELECT *,
+    (CASE WHEN ma_5 > 0 THEN 3 ELSE 0 END + CASE WHEN ma_10 > 0 THEN 3 ELSE 0 END
+     + CASE WHEN lstm_price > 0 THEN 2 ELSE 0 END) AS den,
+    (CASE WHEN ma_5 > 0 THEN 3 * ma_5 ELSE 0 END + CASE WHEN ma_10 > 0 THEN 3 * ma_10 ELSE 0 END
+     + CASE WHEN lstm_price > 0 THEN 2 * lstm_price ELSE 0 END) AS num,
+    (CASE WHEN v_x = 'Buy' THEN 3 ELSE 0 END + CASE WHEN v_g = 'Buy' THEN 3 ELSE 0 END
+     + CASE WHEN v_l = 'Buy' THEN 2 ELSE 0 END + CASE WHEN v_r = 'Buy' THEN 1 ELSE 0 END) AS buy_weight,
+    (CASE WHEN v_x = 'Sell' THEN 3 ELSE 0 END + CASE WHEN v_g = 'Sell' THEN 3 ELSE 0 END
+     + CASE WHEN v_l = 'Sell' THEN 2 ELSE 0 END + CASE WHEN v_r = 'Sell' THEN 1 ELSE 0 END) AS sell_weight,
+    (CASE WHEN v_x = 'Hold' THEN 3 ELSE 0 END + CASE WHEN v_g = 'Hold' THEN 3 ELSE 0 END
+     + CASE WHEN v_l = 'Hold' THEN 2 ELSE 0 END + CASE WHEN v_r = 'Hold' THEN 1 ELSE 0 END) AS hold_weight
+  FROM votes),
+ens AS (
+  SELECT *, CASE WHEN den > 0 THEN num / den END AS predicted_price FROM sums),
+decided AS (
+  SELECT *, CASE
+      WHEN buy_weight > sell_weight AND buy_weight > hold_weight THEN 'Buy'
+      WHEN sell_weight > buy_weight AND sell_weight > hold_weight THEN 'Sell'
+      WHEN hold_weight > buy_weight AND hold_weight > sell_weight THEN 'Hold'
+      ELSE coalesce({_signal('predicted_price', 'close')}, 'Hold') END AS ens_action
+  FROM ens)
+"""
+
+
+def _backtest_sql(action: str, source: str) -> str:
+    return f"""
+acting AS (
+  SELECT *, {action} AS action FROM {source} WHERE k >= 11 AND k <= n - 1),
+pos AS (
+  SELECT *, coalesce(last_value(CASE action WHEN 'Buy' THEN 1 WHEN 'Sell' THEN 0 END IGNORE NULLS)
+           OVER (PARTITION BY asset ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)
+           AS position FROM acting),
+eq AS (
+  SELECT *, 10000 * product(CASE WHEN position = 1 THEN next_close / close ELSE 1.0 END)
+           OVER (PARTITION BY asset ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS equity FROM pos)
+SELECT asset, date, close, action, position,
+       equity, equity - coalesce(lag(equity) OVER (PARTITION BY asset ORDER BY date), 10000) AS reward
+FROM eq
+"""
+
+
+MA_POSITIONS_SQL = f"WITH {_USABLE_CTE}, " + _backtest_sql(_signal("ma_5", "close"), "usable")
+
+MA_BACKTEST_SQL = MA_POSITIONS_SQL
+
+MA_ENSEMBLE_SQL = f"""
+WITH {_USABLE_CTE}, {_STANDIN_CTE}
+SELECT asset, date, close AS last_close, predicted_price, buy_weight, sell_weight, hold_weight,
+       ens_action AS action
+FROM decided WHERE k >= 20
+"""
+
+MA_ENSEMBLE_BACKTEST_SQL = (f"WITH {_USABLE_CTE}, {_STANDIN_CTE}, "
+                            + _backtest_sql("CASE WHEN k >= 20 THEN ens_action ELSE 'Hold' END",
+                                            "decided"))
+
+_SPLIT_CTE = """
+labelled AS (
+  SELECT *, k AS rn, count(*) OVER (PARTITION BY asset) AS nl FROM usable WHERE next_close IS NOT NULL),
+split AS (
+  SELECT *, CASE WHEN rn > nl - (nl + 4) // 5 THEN 'test' ELSE 'train' END AS split FROM labelled)
+"""
+
+SPLIT_ROWS_SQL = f"WITH {_USABLE_CTE}, {_SPLIT_CTE} SELECT asset, date, rn, split FROM split"
+
+MA_FORECAST_ERROR_SQL = f"""
+WITH {_USABLE_CTE}, {_SPLIT_CTE}
+SELECT asset, count(*) AS n_test, avg((next_close - ma_5) ^ 2) AS mse,
+       sqrt(avg((next_close - ma_5) ^ 2)) AS rmse
+FROM split WHERE split = 'test' GROUP BY asset
+"""
+
+STANDIN_MODEL_ACCURACY_SQL = f"""
+WITH {_USABLE_CTE}, {_STANDIN_CTE}, {_SPLIT_CTE.replace('FROM usable', 'FROM decided')},
+f AS (
+  SELECT asset, 'xgboost' AS model, next_close AS target, CASE WHEN ma_5 <> 0 THEN ma_5 END AS fc FROM split WHERE split = 'test'
+  UNION ALL SELECT asset, 'gru', next_close, CASE WHEN ma_10 <> 0 THEN ma_10 END FROM split WHERE split = 'test'
+  UNION ALL SELECT asset, 'lstm', next_close, CASE WHEN ma_20 <> 0 THEN ma_20 END FROM split WHERE split = 'test'
+  UNION ALL SELECT asset, 'ensemble', next_close, CASE WHEN rn >= 20 THEN predicted_price END
+            FROM split WHERE split = 'test'),
+m AS (SELECT asset, model, count(*) AS n, sqrt(avg((target - fc) ^ 2)) AS rmse
+      FROM f WHERE fc IS NOT NULL GROUP BY asset, model)
+SELECT asset, model, n, rmse, rank() OVER (PARTITION BY asset ORDER BY rmse) AS rank FROM m
+"""
