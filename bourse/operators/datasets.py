@@ -30,12 +30,12 @@ def usable_rows(features_df: DataFrame) -> DataFrame:
     return features_df.filter(F.col("close") > 0)
 
 
-def next_close_label(usable: DataFrame, key: str = "asset", order: str = "date") -> DataFrame:
+def next_close_label(usable: DataFrame, key: str = "asset", order: str = "date",
+                     with_vector: bool = True) -> DataFrame:
     """Each usable row with the next usable row's close as ``target``."""
     target = F.lead("close").over(series_window(key, order))
-    return (usable.withColumn("target", target)
-            .filter(F.col("target").isNotNull())
-            .withColumn("features", feature_vector()))
+    labelled = usable.withColumn("target", target).filter(F.col("target").isNotNull())
+    return labelled.withColumn("features", feature_vector()) if with_vector else labelled
 
 
 def chronological_split(labelled: DataFrame, key: str = "asset", order: str = "date") -> DataFrame:

@@ -140,20 +140,24 @@ def with_macd(df: DataFrame, spans=EMA_SPANS, key: str = "asset", order: str = "
 
 def add_features(bars: DataFrame, key: str = "asset", order: str = "date",
                  ma_windows=MA_WINDOWS, rsi_period: int = RSI_PERIOD,
-                 ema_spans=EMA_SPANS, fill: bool = True) -> DataFrame:
+                 ema_spans=EMA_SPANS, fill: bool = True, include_macd: bool = True) -> DataFrame:
     """The nine indicators after the bar columns; every row is kept.
 
     With ``fill`` every null or NaN in the bar and indicator columns becomes
-    0, warm-up rows included, which is what the models consume.
+    0, warm-up rows included, which is what the models consume.  Consumers
+    that never read the MACD line pass ``include_macd=False``: the recursive EMA
+    is the only step that leaves the JVM, and Catalyst cannot prune it.
     """
     base = bars.select(key, order, *BAR_COLUMNS)
     staged = with_daily_return(base, key, order)
     staged = with_moving_averages(staged, ma_windows, key, order)
     staged = with_volatility(staged, ma_windows, key, order)
     staged = with_rsi(staged, rsi_period, key, order)
-    staged = with_macd(staged, ema_spans, key, order)
     names = ["daily_return", *[f"ma_{n}" for n in ma_windows],
-             *[f"volatility_{n}" for n in ma_windows], "rsi", "macd"]
+             *[f"volatility_{n}" for n in ma_windows], "rsi"]
+    if include_macd:
+        staged = with_macd(staged, ema_spans, key, order)
+        names.append("macd")
     out = staged.select(key, order, *BAR_COLUMNS, *names)
     if fill:
         out = out.na.fill(0.0, subset=[*BAR_COLUMNS, *names])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.names import (
@@ -42,19 +42,22 @@ def lookup_assets(spark: SparkSession, folder: str,
 def check_registrations(adds: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accept a registration only if its id, name and symbol are all new and unique.
 
-    Catalog clashes are three semi-style left joins against one-column
-    projections of the catalog; in-batch clashes are counts over the batch.
+    Catalog clashes are left joins against one-column projections of the
+    catalog.  In-batch clashes come from grouped counts (with a map-side
+    partial step, so one value repeated across much of the batch collapses
+    before the shuffle) keeping only the repeated values, which are then
+    joined back.
     """
     flags = {}
     staged = adds
     for col in ("id", "name", "symbol"):
         hit = catalog.select(F.col(col).alias(col)).distinct().withColumn(f"_{col}_hit", F.lit(True))
-        staged = staged.join(hit, col, "left")
+        repeated = (adds.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+                    .filter(F.col("_n") > 1).select(col, F.lit(True).alias(f"_{col}_dup")))
+        staged = staged.join(hit, col, "left").join(repeated, col, "left")
         flags[col] = F.coalesce(F.col(f"_{col}_hit"), F.lit(False))
-    dup = None
-    for col in ("id", "name", "symbol"):
-        many = F.count(F.lit(1)).over(Window.partitionBy(col)) > 1
-        dup = many if dup is None else (dup | many)
+    dup = (F.col("_id_dup").isNotNull() | F.col("_name_dup").isNotNull()
+           | F.col("_symbol_dup").isNotNull())
     reason = (F.when(flags["id"], F.lit("id_exists"))
               .when(flags["name"], F.lit("name_exists"))
               .when(flags["symbol"], F.lit("symbol_exists"))

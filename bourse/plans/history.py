@@ -104,9 +104,12 @@ def feature_build(spark: SparkSession, folder: str) -> DataFrame:
     return features(spark, folder)
 
 
-def usable(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature rows with a positive close, the rows every model uses."""
-    return features(spark, folder).filter(F.col("close") > 0)
+def usable(spark: SparkSession, folder: str, include_macd: bool = True) -> DataFrame:
+    """Feature rows with a positive close, the rows every model uses.
+
+    Without the MACD line the rows are the same, computed JVM-side only.
+    """
+    return I.add_features(clean_bars(spark, folder), include_macd=include_macd).filter(F.col("close") > 0)
 
 
 # Reference SQL (DuckDB dialect, tables as views by name) stating what the

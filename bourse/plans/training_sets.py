@@ -19,7 +19,8 @@ def labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled rows split chronologically: the latest fifth is 'test'."""
-    return (D.chronological_split(D.next_close_label(usable(spark, folder)))
+    labelled = D.next_close_label(usable(spark, folder, include_macd=False), with_vector=False)
+    return (D.chronological_split(labelled)
             .select("asset", "date", F.col("rn").cast("int").alias("rn"), "split"))
 
 
@@ -51,37 +52,39 @@ def policy_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def ma_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Positions of the moving-average rule over full history."""
-    signals = S.ma_signal(usable(spark, folder))
+    signals = S.ma_signal(usable(spark, folder, include_macd=False))
     return BT.backtest_signals(signals).select("asset", "date", "action", "position")
 
 
 def ma_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Equity and reward of trading the moving-average rule from 10,000 cash."""
-    signals = S.ma_signal(usable(spark, folder))
+    signals = S.ma_signal(usable(spark, folder, include_macd=False))
     return BT.backtest_signals(signals).select("asset", "date", "close", "position",
                                                "equity", "reward")
 
 
 def ma_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out MSE and RMSE per asset when ma_5 forecasts the next close."""
-    rows = D.chronological_split(D.next_close_label(usable(spark, folder)))
+    rows = D.chronological_split(D.next_close_label(usable(spark, folder, include_macd=False),
+                                                    with_vector=False))
     test = rows.filter(F.col("split") == "test")
     return S.rmse_by_asset(test, "target", F.col("ma_5")).select("asset", "n_test", "mse", "rmse")
 
 
 def ma_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     """The stand-in ensemble over every warmed-up bar."""
-    return S.ma_ensemble_signals(usable(spark, folder))
+    return S.ma_ensemble_signals(usable(spark, folder, include_macd=False))
 
 
 def ma_ensemble_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    signals = S.ensemble_signal(usable(spark, folder))
+    signals = S.ensemble_signal(usable(spark, folder, include_macd=False))
     return BT.backtest_signals(signals).select("asset", "date", "action", "position",
                                                "equity", "reward")
 
 
 def standin_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    rows = D.chronological_split(D.next_close_label(usable(spark, folder)))
+    rows = D.chronological_split(D.next_close_label(usable(spark, folder, include_macd=False),
+                                                    with_vector=False))
     return S.standin_accuracy(rows).select("asset", "model", "n", "rmse", "rank")
 
 
