@@ -13,6 +13,7 @@ from bourse.functions.signals import trade_signal
 from bourse.models import sequence, trees
 from bourse.models.codec import from_bytes, to_bytes
 from bourse.operators.indicators import FEATURES
+from bourse.session import ship_package
 
 MODEL_TABLE_SCHEMA = T.StructType([
     T.StructField("asset", T.StringType()),
@@ -34,6 +35,7 @@ def spread_by_asset(df: DataFrame) -> DataFrame:
     An explicit partition count is kept as given, so assets fit in parallel;
     the grouped step reuses this partitioning without another shuffle.
     """
+    ship_package(df.sparkSession)
     n = max(2, df.sparkSession.sparkContext.defaultParallelism * 2)
     return df.repartition(n, "asset")
 
@@ -89,6 +91,7 @@ def predict_tree_models(models: DataFrame, snapshots: DataFrame) -> DataFrame:
         x = _matrix(snap_pdf["features"].values)
         return pd.DataFrame({"asset": snap_pdf["asset"].values, "price": trees.predict(model, x)})
 
+    ship_package(models.sparkSession)
     return (models.select("asset", "payload").groupBy("asset")
             .cogroup(snapshots.select("asset", "features").groupBy("asset"))
             .applyInPandas(score, SCORE_SCHEMA))
@@ -132,6 +135,7 @@ def predict_sequence_models(models: DataFrame, inputs: DataFrame, learner: str =
         x = np.stack([_matrix(v) for v in in_pdf["xs"].values])
         return pd.DataFrame({"asset": in_pdf["asset"].values, "price": predict_fn(weights, x)})
 
+    ship_package(models.sparkSession)
     return (models.select("asset", "payload").groupBy("asset")
             .cogroup(inputs.select("asset", "xs").groupBy("asset"))
             .applyInPandas(score, SCORE_SCHEMA))

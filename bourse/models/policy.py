@@ -2,19 +2,21 @@
 
 States are coarse buckets of three indicators (RSI band, return sign and
 moving-average trend), so an asset has at most 45 states.  The transition
-table is first reduced to per (asset, state, action, next state) counts and
-reward sums; each round then joins the current state values onto that small
-table and re-aggregates.  Lineage is cut every round with a reliable
-checkpoint to the session's shared checkpoint folder.
+table is first reduced in Spark to per (asset, state, action, next state)
+counts and reward sums; each asset's small model is then iterated in one
+grouped task.  Unseen states act as Hold (value 0).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.signals import decode_action
 from bourse.operators.indicators import FEATURES
+from bourse.session import ship_package
 
 DISCOUNT = 0.99
 ROUNDS = 20
@@ -42,26 +44,50 @@ def transition_model(transitions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("reward").alias("r")))
 
 
-def _values(q: DataFrame) -> DataFrame:
-    return q.groupBy("asset", F.col("s").alias("s2")).agg(F.max("q").alias("v"))
+Q_SCHEMA = "asset string, state int, action int, q double, n bigint"
+
+
+def _value_iteration(model: pd.DataFrame, rounds: int, discount: float) -> pd.DataFrame:
+    """Fitted Q iteration on one asset's aggregated transition model."""
+    states = np.union1d(model["s"].to_numpy(), model["s2"].to_numpy())
+    index = {s: i for i, s in enumerate(states)}
+    s_idx = model["s"].map(index).to_numpy()
+    s2_idx = model["s2"].map(index).to_numpy()
+    a = model["a"].to_numpy().astype(int)
+    n = model["n"].to_numpy().astype(float)
+    r = model["r"].to_numpy().astype(float)
+    live = ~model["terminal"].to_numpy().astype(bool)
+    cell = s_idx * 3 + a
+    size = len(states) * 3
+    visits = np.bincount(cell, weights=n, minlength=size)
+    seen = visits > 0
+    reward = np.bincount(cell, weights=r, minlength=size)
+    q = np.where(seen, reward / np.where(seen, visits, 1.0), -np.inf)
+    for _ in range(rounds):
+        v = q.reshape(-1, 3).max(axis=1)
+        v = np.where(np.isfinite(v), v, 0.0)
+        future = np.bincount(cell, weights=n * np.where(live, v[s2_idx], 0.0), minlength=size)
+        q = np.where(seen, (reward + discount * future) / np.where(seen, visits, 1.0), -np.inf)
+    keep = np.nonzero(seen)[0]
+    return pd.DataFrame({"asset": model["asset"].iloc[0], "state": states[keep // 3].astype("int32"),
+                         "action": (keep % 3).astype("int32"), "q": np.round(q[keep], Q_DECIMALS),
+                         "n": visits[keep].astype("int64")})
 
 
 def fit_q(transitions: DataFrame, rounds: int = ROUNDS, discount: float = DISCOUNT) -> DataFrame:
-    """Q(asset, state, action) after ``rounds`` updates; columns asset, state, action, q, n."""
-    model = transition_model(transitions).checkpoint(eager=True)
-    visits = model.groupBy("asset", "s", "a").agg(F.sum("n").alias("visits"))
-    q = (model.groupBy("asset", "s", "a").agg((F.sum("r") / F.sum("n")).alias("q"))
-         .checkpoint(eager=True))
-    for _ in range(rounds):
-        v = _values(q)
-        future = F.when(F.col("terminal"), F.lit(0.0)).otherwise(F.coalesce(F.col("v"), F.lit(0.0)))
-        q = (model.join(v, ["asset", "s2"], "left")
-             .groupBy("asset", "s", "a")
-             .agg(((F.sum("r") + F.lit(discount) * F.sum(F.col("n") * future)) / F.sum("n")).alias("q"))
-             .checkpoint(eager=True))
-    return (q.join(visits, ["asset", "s", "a"])
-            .select("asset", F.col("s").alias("state"), F.col("a").cast("int").alias("action"),
-                    F.round("q", Q_DECIMALS).alias("q"), F.col("visits").alias("n")))
+    """Q(asset, state, action) after ``rounds`` updates; columns asset, state, action, q, n.
+
+    The transition table is reduced in Spark (partial aggregation) to a model
+    of at most 45 states x 3 actions x 45 next states per asset; each asset's
+    model is then solved in one grouped task, so the rounds cost no shuffles.
+    """
+    model = transition_model(transitions)
+    ship_package(transitions.sparkSession)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _value_iteration(pdf, rounds, discount)
+
+    return model.groupBy("asset").applyInPandas(solve, Q_SCHEMA)
 
 
 def greedy_actions(snapshots: DataFrame, q: DataFrame) -> DataFrame:

@@ -40,11 +40,16 @@ def _bin_edges(X: np.ndarray, n_bins: int) -> list[np.ndarray]:
 
 
 def fit(X: np.ndarray, y: np.ndarray, params: TreeParams = TreeParams()) -> dict[str, np.ndarray]:
-    """Fit ``params.n_trees`` trees; returns arrays describing the ensemble."""
+    """Fit ``params.n_trees`` trees; returns arrays describing the ensemble.
+
+    Every row is routed through each tree in bin space while it grows, so
+    the training predictions update from leaf values directly; histograms
+    are built from the tree's row sample only.
+    """
     rng = np.random.default_rng(params.seed)
     n, d = X.shape
     edges = _bin_edges(X, params.n_bins)
-    n_b = max(1, max(len(e) for e in edges) + 1)
+    n_b = max(2, max(len(e) for e in edges) + 1)
     Xb = np.stack([np.searchsorted(edges[j], X[:, j], side="right") for j in range(d)], axis=1)
     base = float(np.mean(y))
     pred = np.full(n, base)
@@ -55,55 +60,61 @@ def fit(X: np.ndarray, y: np.ndarray, params: TreeParams = TreeParams()) -> dict
     n_rows = max(1, int(round(params.subsample * n)))
     n_cols = max(1, int(params.colsample * d))
     lam, mcw = params.reg_lambda, params.min_child_weight
+    all_rows = np.arange(n)
+    # Thresholds by (feature, bin), padded where a feature has fewer cuts.
+    cut = np.full((d, n_b - 1), np.inf)
+    for j, e in enumerate(edges):
+        cut[j, :len(e)] = e
     for t in range(params.n_trees):
-        rows = rng.choice(n, n_rows, replace=False) if n_rows < n else np.arange(n)
+        rows = np.sort(rng.permutation(n)[:n_rows]) if n_rows < n else all_rows
         cols = np.sort(rng.choice(d, n_cols, replace=False))
         g = pred[rows] - y[rows]
-        xb = Xb[rows]
-        node = np.zeros(len(rows), dtype=np.int64)
+        g_rep = np.repeat(g, n_cols)
+        # per-row (feature, bin) cell offsets of the sampled features
+        xb = (Xb[rows][:, cols] + np.arange(n_cols) * n_b).astype(np.int64)
+        node = np.zeros(n, dtype=np.int64)
         for depth in range(params.max_depth):
             first = 2 ** depth - 1
             width = 2 ** depth
-            local = node - first
-            live = local >= 0
-            G = np.bincount(local[live], weights=g[live], minlength=width)
-            H = np.bincount(local[live], minlength=width).astype(float)
+            local = node[rows] - first
+            # rows in leaves that stopped earlier fall in an extra, ignored node
+            lv = np.where(local >= 0, local, width)
+            G = np.bincount(lv, weights=g, minlength=width + 1)[:width]
+            H = np.bincount(lv, minlength=width + 1)[:width].astype(float)
             parent = G ** 2 / (H + lam)
             # One histogram over (node, feature, bin) for all sampled features.
-            sel = xb[live][:, cols]
-            base_idx = (local[live] * len(cols))[:, None] + np.arange(len(cols))[None, :]
-            idx = (base_idx * n_b + sel).ravel()
-            span = width * len(cols) * n_b
-            hg = np.bincount(idx, weights=np.repeat(g[live], len(cols)), minlength=span)
-            hh = np.bincount(idx, minlength=span).astype(float)
-            hg = hg.reshape(width, len(cols), n_b)
-            hh = hh.reshape(width, len(cols), n_b)
-            gl = np.cumsum(hg, axis=2)[:, :, :-1]
-            hl = np.cumsum(hh, axis=2)[:, :, :-1]
-            gr = G[:, None, None] - gl
+            idx = ((lv * (n_cols * n_b))[:, None] + xb).ravel()
+            span = (width + 1) * n_cols * n_b
+            hg = np.bincount(idx, weights=g_rep, minlength=span)[:width * n_cols * n_b]
+            hh = np.bincount(idx, minlength=span)[:width * n_cols * n_b].astype(float)
+            gl = np.cumsum(hg.reshape(width, n_cols, n_b), axis=2)[:, :, :-1]
+            hl = np.cumsum(hh.reshape(width, n_cols, n_b), axis=2)[:, :, :-1]
             hr = H[:, None, None] - hl
-            gain = gl ** 2 / (hl + lam) + gr ** 2 / (hr + lam) - parent[:, None, None]
+            gain = gl ** 2 / (hl + lam) + (G[:, None, None] - gl) ** 2 / (hr + lam) - parent[:, None, None]
             gain[(hl < mcw) | (hr < mcw)] = 0.0
             flat = gain.reshape(width, -1)
             best = np.argmax(flat, axis=1)
             best_gain = flat[np.arange(width), best]
-            best_f = np.where(best_gain > 1e-12, cols[best // (n_b - 1)], -1)
-            best_b = best % (n_b - 1)
-            split = best_f >= 0
+            split = best_gain > 1e-12
             if not split.any():
                 break
-            for k in np.nonzero(split)[0]:
-                i = first + k
-                feat[t, i] = best_f[k]
-                thr[t, i] = edges[best_f[k]][best_b[k]]
-            at = live & split[np.clip(local, 0, width - 1)]
-            go_left = xb[at, best_f[local[at]]] <= best_b[local[at]]
-            node[at] = np.where(go_left, 2 * node[at] + 1, 2 * node[at] + 2)
-        G = np.bincount(node, weights=g, minlength=size)
-        H = np.bincount(node, minlength=size).astype(float)
-        leaf = -G / (H + lam) * params.learning_rate
-        val[t] = leaf
-        pred += _tree_predict(feat[t], thr[t], val[t], X, params.max_depth)
+            best_f = cols[best // (n_b - 1)]
+            best_b = best % (n_b - 1)
+            ids = first + np.nonzero(split)[0]
+            feat[t, ids] = best_f[split]
+            thr[t, ids] = cut[best_f[split], best_b[split]]
+            # route every row whose node split at this level
+            at_level = (node >= first) & (node < first + width)
+            k = node[at_level] - first
+            moving = split[k]
+            sel = np.nonzero(at_level)[0][moving]
+            k = k[moving]
+            go_left = Xb[sel, best_f[k]] <= best_b[k]
+            node[sel] = np.where(go_left, 2 * node[sel] + 1, 2 * node[sel] + 2)
+        G = np.bincount(node[rows], weights=g, minlength=size)
+        H = np.bincount(node[rows], minlength=size).astype(float)
+        val[t] = -G / (H + lam) * params.learning_rate
+        pred += val[t][node]
     return {"feature": feat, "threshold": thr, "value": val,
             "base": np.array([base]), "max_depth": np.array([params.max_depth])}
 

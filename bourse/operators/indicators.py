@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bourse.operators.bars import BAR_COLUMNS, series_window
+from bourse.session import ship_package
 
 # Indicator settings: moving-average and volatility windows, RSI period and
 # the two EMA spans whose difference is the MACD line.
@@ -119,6 +120,7 @@ def with_ema(df: DataFrame, spans=EMA_SPANS, key: str = "asset", order: str = "d
     Runs one Arrow-batched pandas pass per asset; the group is one asset's
     clean series, so its size is bounded by the number of sessions.
     """
+    ship_package(df.sparkSession)
     schema = T.StructType(list(df.schema.fields) +
                           [T.StructField(f"ema_{s}", T.DoubleType()) for s in spans])
     names = [f.name for f in schema.fields]

@@ -10,6 +10,7 @@ from bourse.functions.names import (
 )
 from bourse.functions.signals import MODEL_KINDS
 from bourse.operators.indicators import FEATURES
+from bourse.session import ensure_checkpoint_dir
 from bourse.sources import tables
 
 # Where catalog images are served from; stored paths keep only their file name.
@@ -80,6 +81,7 @@ def register_assets(spark: SparkSession, catalog_path: str, adds: DataFrame) ->
     the rows it is adding.
     """
     catalog = spark.read.parquet(catalog_path)
+    ensure_checkpoint_dir(spark)
     report = check_registrations(adds, catalog).checkpoint(eager=True)
     accepted = (adds.join(report.filter(F.col("status") == "accepted").select("add_id"), "add_id")
                 .select(*catalog.columns))

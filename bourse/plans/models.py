@@ -14,7 +14,7 @@ from bourse.operators import datasets as D
 from bourse.operators import indicators as I
 from bourse.plans import catalog
 from bourse.plans.history import features
-from bourse.session import scratch_root
+from bourse.session import ensure_checkpoint_dir, scratch_root
 from bourse.sources import tables
 
 SEQUENCE_KINDS = ("gru", "lstm")
@@ -42,12 +42,22 @@ def _ready(spark: SparkSession, folder: str, kind: str) -> DataFrame:
             .select("asset", F.lit(True).alias("_ready")))
 
 
+def checkpointed_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table computed once and saved to the checkpoint folder.
+
+    Scoring jobs read it twice (training rows and latest rows); saving it
+    keeps the pandas EMA pass from running once per branch.
+    """
+    ensure_checkpoint_dir(spark)
+    return features(spark, folder).checkpoint(eager=True)
+
+
 def boosted_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Latest bar of each asset scored by its tree model where one is ready."""
-    feats = features(spark, folder)
+    feats = checkpointed_features(spark, folder)
     snaps = I.latest_snapshot(feats)
     ready = _ready(spark, folder, "xgboost")
-    models = tree_models(feats).join(ready, "asset", "left_semi")
+    models = tree_models(feats.join(ready, "asset", "left_semi"))
     prices = jobs.predict_tree_models(models, snaps.join(ready, "asset", "left_semi"))
     return (snaps.join(prices, "asset", "left")
             .select("asset", "date", F.col("close").alias("last_close"), "price",
@@ -73,7 +83,7 @@ def sequence_scores(spark: SparkSession, folder: str, kind: str = "gru",
     """Each asset's next close from its last ten rows, scaled with the stored scaler."""
     if kind not in SEQUENCE_KINDS:
         raise ValueError(f"sequence model kind must be one of {SEQUENCE_KINDS}")
-    feats = features(spark, folder)
+    feats = checkpointed_features(spark, folder)
     usable = D.usable_rows(feats)
     last = I.latest_snapshot(usable).select("asset", F.col("date").alias("end_date"),
                                             F.col("close").alias("last_close"))
@@ -84,7 +94,7 @@ def sequence_scores(spark: SparkSession, folder: str, kind: str = "gru",
     inputs = (D.latest_sequence(usable).join(ready.select("asset"), "asset", "left_semi")
               .join(bounds, "asset", "left")
               .withColumn("xs", jobs.scale_window(F.col("x"), F.col("f_lo"), F.col("f_hi"))))
-    models = sequence_models(feats, learner).join(ready.select("asset"), "asset", "left_semi")
+    models = sequence_models(feats.join(ready.select("asset"), "asset", "left_semi"), learner)
     scaled = jobs.predict_sequence_models(models, inputs, learner)
     priced = (scaled.join(bounds, "asset", "left")
               .select("asset", jobs.unscale_price(F.col("price"), F.col("close_lo"),
@@ -101,7 +111,7 @@ def policy_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def policy_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Greedy action for each asset's latest state; 0 (Hold) when unseen."""
-    feats = features(spark, folder)
+    feats = checkpointed_features(spark, folder)
     q = policy.fit_q(D.build_transitions(D.usable_rows(feats)))
     return policy.greedy_actions(I.latest_snapshot(feats), q)
 
