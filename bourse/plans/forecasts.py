@@ -335,3 +335,24 @@ SELECT asset, date, close, action, position, equity,
        equity - coalesce(lag(equity) OVER (PARTITION BY asset ORDER BY date), 10000) AS reward
 FROM eq
 """
+
+
+def predict_portfolio(scores: DataFrame, assets: DataFrame, model_type: str = "ensemble") -> DataFrame:
+    """One answer per requested asset from its latest scores, for one model type.
+
+    ``assets`` has an ``asset`` column.  Scores are cut to the requested
+    assets before anything is computed; an asset without scores gets no
+    price and Hold rather than failing the portfolio.
+    """
+    kind = (model_type or "ensemble").strip().lower()
+    if kind != "ensemble":
+        E.normalize_model_type(kind)
+    wanted = assets.select("asset").distinct()
+    answers = (latest_answers(scores.join(wanted, "asset", "left_semi"))
+               .filter(F.col("model_type") == kind))
+    return (wanted.join(answers, "asset", "left")
+            .select("asset", F.lit(kind).alias("model_type"),
+                    F.col("price").alias("predicted_price"),
+                    F.coalesce(F.col("action"), F.lit(HOLD)).alias("action"),
+                    F.when(F.col("price").isNull() & F.col("action").isNull(), F.lit("no_scores"))
+                    .otherwise(F.lit("ok")).alias("status")))

@@ -67,3 +67,41 @@ def test_feature_table_partitioned_by_asset(spark, data_root):
     dates = [r[0] for r in one.select("date").collect()]
     assert dates == sorted(dates)
     assert built.filter(F.col("macd").isNull()).count() == 0
+
+
+def test_csv_folder_matches_lines_table(spark):
+    folder = tempfile.mkdtemp(prefix="landed-")
+    # made-up exports in two layouts
+    files = {
+        "AAA.csv": "Date,Open,High,Low,Close,Volume\n2024-01-07,10,11,9,10.5,100\n"
+                   "2024-01-08 00:00:00+02:00,10.5,11.5,10,11,1.5e3\n",
+        "BBB.csv": "Price,Close,High,Low,Open,Volume\nTicker,BBB.CA,BBB.CA,BBB.CA,BBB.CA,BBB.CA\n"
+                   "Date,,,,,\n2024-01-07,20.5,21,19,20,200\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    bars = {(r["asset"], str(r["date"])): r for r in csv_load.load_csv_files(spark, folder).collect()}
+    assert set(bars) == {("AAA", "2024-01-07"), ("AAA", "2024-01-08"), ("BBB", "2024-01-07")}
+    assert bars[("AAA", "2024-01-07")]["close"] == 10.5
+    assert (bars[("BBB", "2024-01-07")]["open"], bars[("BBB", "2024-01-07")]["close"]) == (20.0, 20.5)
+
+
+def test_export_then_load_round_trip(spark, data_root):
+    bars = csv_load.landed_bars(spark, f"{data_root}/sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="barcsv-"), "bars")
+    csv_load.export_bars_csv(bars, out)
+    back = (spark.read.option("header", True).csv(out)
+            .select("asset", F.to_date("Date").alias("date"),
+                    *[F.col(c).cast("double").alias(c.lower())
+                      for c in ("Open", "High", "Low", "Close", "Volume")]))
+    assert back.exceptAll(bars).count() == 0 and bars.exceptAll(back).count() == 0
+
+
+def test_portfolio_answers_every_asset(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    scores = tables.model_scores(spark, folder)
+    wanted = spark.createDataFrame([("QMIDX",), ("NOPE",)], "asset string")
+    got = {r["asset"]: r for r in forecasts.predict_portfolio(scores, wanted).collect()}
+    assert got["NOPE"]["action"] == "Hold" and got["NOPE"]["status"] == "no_scores"
+    assert got["QMIDX"]["status"] == "ok"
