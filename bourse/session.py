@@ -69,31 +69,17 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers of any session.
-
-    Grouped pandas steps run functions defined here on the executors.  The
-    package is zipped once per application and added with ``addPyFile``,
-    the programmatic form of ``--py-files``; sessions started elsewhere
-    (notebooks, schedulers) then need no extra setup.
+    """Make this package importable in Python workers of any local session.
+
+    Grouped pandas steps run functions defined here in Python workers.  The
+    package folder is added to the ``PYTHONPATH`` the context passes to
+    workers it starts for Python functions created from now on, so sessions
+    started elsewhere (notebooks, schedulers) need no setup.  On a cluster
+    the folder is not on the executors: ship the package with
+    ``--py-files`` or install it there.
     """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    import zipfile
-
-    folder = tempfile.mkdtemp(prefix="bourse-pkg-")
-    archive = os.path.join(folder, "bourse.zip")
-    package = os.path.join(PACKAGE_ROOT, "bourse")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(package):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, PACKAGE_ROOT))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    env = spark.sparkContext.environment
+    current = env.get("PYTHONPATH", "")
+    if PACKAGE_ROOT not in current.split(os.pathsep):
+        env["PYTHONPATH"] = os.pathsep.join(p for p in (PACKAGE_ROOT, current) if p)
