@@ -71,3 +71,28 @@ def backtest_signals(signals: DataFrame, key: str = "asset", order: str = "date"
     """
     numbered = number_rows(signals, key, order, close)
     return with_equity(acting_positions(numbered, key, order, action), key, order, close)
+
+
+def summarize_backtest(curve: DataFrame, key: str = "asset", order: str = "date") -> DataFrame:
+    """Per asset: steps, final equity, total return, trades and maximum drawdown.
+
+    ``curve`` is the output of :func:`backtest_signals`.  A trade is any
+    change of position (an entry or an exit); drawdown is the largest fall
+    of equity below its running peak, as a fraction of that peak (the peak
+    includes the starting cash).
+    """
+    w = series_window(key, order)
+    peak = F.greatest(F.max("equity").over(w.rowsBetween(Window.unboundedPreceding,
+                                                         Window.currentRow)),
+                      F.lit(INITIAL_CASH))
+    staged = curve.withColumns({
+        "_drawdown": F.lit(1.0) - F.col("equity") / peak,
+        "_trade": (F.col("position") != F.lag("position", 1, 0).over(w)).cast("int"),
+    })
+    return (staged.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("steps"),
+                 F.max_by("equity", order).alias("final_equity"),
+                 F.sum("_trade").alias("trades"),
+                 F.max("_drawdown").alias("max_drawdown"))
+            .withColumn("total_return", F.col("final_equity") / F.lit(INITIAL_CASH) - F.lit(1.0))
+            .select(key, "steps", "final_equity", "total_return", "trades", "max_drawdown"))

@@ -221,3 +221,22 @@ m AS (SELECT asset, model, count(*) AS n, sqrt(avg((target - fc) ^ 2)) AS rmse
       FROM f WHERE fc IS NOT NULL GROUP BY asset, model)
 SELECT asset, model, n, rmse, rank() OVER (PARTITION BY asset ORDER BY rmse) AS rank FROM m
 """
+
+
+def ma_backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset: how trading the moving-average rule over full history ended up."""
+    signals = S.ma_signal(usable(spark, folder, include_macd=False))
+    return BT.summarize_backtest(BT.backtest_signals(signals))
+
+BACKTEST_SUMMARY_SQL = f"""
+WITH bt AS ({MA_BACKTEST_SQL}),
+s AS (
+  SELECT *, greatest(max(equity) OVER w, 10000) AS peak,
+         CASE WHEN position <> coalesce(lag(position) OVER w, 0) THEN 1 ELSE 0 END AS trade
+  FROM bt
+  WINDOW w AS (PARTITION BY asset ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT asset, count(*) AS steps, arg_max(equity, date) AS final_equity,
+       arg_max(equity, date) / 10000 - 1 AS total_return, sum(trade) AS trades,
+       max(1 - equity / peak) AS max_drawdown
+FROM s GROUP BY asset
+"""

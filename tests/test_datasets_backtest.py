@@ -117,3 +117,23 @@ def test_acting_rows(spark):
     out = BT.backtest_signals(signals(spark, closes, ["Hold"] * 32))
     assert out.count() == 21
     assert out.agg(F.min("k"), F.max("k")).first() == (11, 31)
+
+
+def test_summary_matches_ledger(spark):
+    rnd = random.Random(11)
+    closes = [round(20 + rnd.random() * 5, 2) for _ in range(60)]
+    actions = [rnd.choice(["Buy", "Sell", "Hold"]) for _ in range(60)]
+    curve = BT.backtest_signals(signals(spark, closes, actions))
+    got = BT.summarize_backtest(curve).first()
+    ledger_rows = ledger(closes, actions)
+    equities = [e for _, e in ledger_rows]
+    positions = [p for p, _ in ledger_rows]
+    peak, worst = 10_000.0, 0.0
+    for e in equities:
+        peak = max(peak, e)
+        worst = max(worst, 1 - e / peak)
+    trades = sum(1 for prev, cur in zip([0] + positions, positions) if prev != cur)
+    assert got["steps"] == len(equities)
+    assert got["final_equity"] == pytest.approx(equities[-1], rel=1e-12)
+    assert got["trades"] == trades
+    assert got["max_drawdown"] == pytest.approx(worst, rel=1e-9, abs=1e-12)
