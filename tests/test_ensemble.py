@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 import pytest
 
@@ -66,3 +68,60 @@ def test_single_model_zero_price(spark):
     assert row["price"] is None and row["action"] == "Sell"
     with pytest.raises(ValueError):
         E.predict_single(df, "ensemble")
+
+
+def python_vote(rows, last_close):
+    weights = {"xgboost": 3, "gru": 3, "lstm": 2, "rl": 1}
+
+    def signal(p):
+        if math.isnan(p):
+            return "Hold"
+        if p > last_close * 1.01:
+            return "Buy"
+        if p < last_close * 0.99:
+            return "Sell"
+        return "Hold"
+
+    num = den = 0
+    tally = {"Buy": 0, "Sell": 0, "Hold": 0}
+    for model, price, code in rows:
+        w = weights.get(model, 1)
+        if price is not None:
+            vote = signal(price)
+            if not math.isnan(price) and not math.isinf(price) and price > 0:
+                num, den = num + w * price, den + w
+        elif code is not None:
+            vote = {1: "Buy", 2: "Sell"}.get(code, "Hold")
+        else:
+            continue
+        tally[vote] += w
+    price = num / den if den else None
+    best = max(tally.values())
+    leaders = [a for a, v in tally.items() if v == best]
+    if len(leaders) == 1:
+        return price, leaders[0]
+    return price, (signal(price) if price is not None else "Hold")
+
+
+def test_random_groups_match_python(spark):
+    rnd = random.Random(5)
+    prices = [None, float("nan"), float("inf"), -3.0, 0.0, 99.0, 100.0, 101.0, 100.99, 99.01, 104.0, 95.5]
+    rows, expected = [], {}
+    sid = 0
+    for g in range(400):
+        day = DAY + dt.timedelta(days=g)
+        group = []
+        for model in rnd.sample(["xgboost", "gru", "lstm", "rl", "seq_linear"], rnd.randint(0, 5)):
+            price = None if model == "rl" else rnd.choice(prices)
+            code = rnd.choice([None, 0, 1, 2, 3, -1]) if model == "rl" else None
+            group.append((model, price, code))
+            sid += 1
+            rows.append((sid, "A", day, model, price, code, 100.0))
+        if group:
+            expected[day] = python_vote(group, 100.0)
+    got = E.predict_ensemble(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        price, action = expected[r["date"]]
+        assert r["action"] == action, (r, price, action)
+        assert (r["predicted_price"] is None and price is None) or r["predicted_price"] == pytest.approx(price)
