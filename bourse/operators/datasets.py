@@ -72,15 +72,16 @@ def _scaled(c: str) -> Column:
     return scale_expr(F.col(c), F.col(f"{c}__lo"), F.col(f"{c}__hi"))
 
 
-def minmax_scale(usable: DataFrame, key: str = "asset", order: str = "date") -> DataFrame:
+def minmax_scale(usable: DataFrame, key: str = "asset", order: str = "date",
+                 features=FEATURES) -> DataFrame:
     """Features and close scaled into the asset's own range, unclipped.
 
     The parameters are fitted on the same rows, as window aggregates over the
     asset partition, so no join or extra shuffle is needed.
     """
-    fitted = with_window_minmax(usable, key)
+    fitted = with_window_minmax(usable, key, columns=(*features, "close"))
     return fitted.select(key, order, "close",
-                         F.array(*[_scaled(c) for c in FEATURES]).alias("features_scaled"),
+                         F.array(*[_scaled(c) for c in features]).alias("features_scaled"),
                          _scaled("close").alias("close_scaled"),
                          F.col("close__lo").alias("close_lo"), F.col("close__hi").alias("close_hi"))
 

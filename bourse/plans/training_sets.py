@@ -35,7 +35,9 @@ def scaled_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restored_closes(spark: SparkSession, folder: str) -> DataFrame:
-    return D.minmax_inverse(D.minmax_scale(usable(spark, folder)))
+    """Scaled closes mapped back to prices; only the close is scaled, so no EMA pass."""
+    rows = usable(spark, folder, include_macd=False)
+    return D.minmax_inverse(D.minmax_scale(rows, features=()))
 
 
 def sequence_samples(spark: SparkSession, folder: str) -> DataFrame:
