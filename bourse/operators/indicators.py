@@ -131,11 +131,83 @@ def with_ema(df: DataFrame, spans=EMA_SPANS, key: str = "asset", order: str = "d
     return df.groupBy(key).applyInPandas(run, schema)
 
 
+# Rows per block of the EMA prefix scan.  Within a block the log of the
+# carried weight stays above BLOCK_ROWS * ln(1 - a), so exponentials of it
+# cannot overflow for any span used here.
+EMA_BLOCK_ROWS = 1024
+
+
+def with_ema_scan(df: DataFrame, spans=EMA_SPANS, key: str = "asset", order: str = "date",
+                  close: str = "close") -> DataFrame:
+    """``ema_s`` per span with window functions only (no Python), exact up to rounding.
+
+    The recurrence ``e = alpha * e_prev + beta * x`` has alpha = 1, beta = 0
+    on a missing close (the value holds), alpha = 1, beta = 1 on the first
+    close (the seed), and otherwise ``alpha = k / (k + a)``,
+    ``beta = a / (k + a)`` with ``k = (1 - a)^(gap + 1)``.  It is unrolled
+    inside fixed blocks of rows with running sums of ``log(alpha)``; the
+    value carried into a block is folded from the block-end summaries before
+    it.  All windows share the asset partitioning, so the scan adds no
+    shuffle and keeps every row on the JVM.
+    """
+    w = series_window(key, order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    staged = (df.withColumn("_x", _number(F.col(close)))
+              .withColumn("_rn", F.row_number().over(w)))
+    staged = staged.withColumns({
+        "_seen": F.count("_x").over(upto),
+        "_prev": F.last(F.when(F.col("_x").isNotNull(), F.col("_rn")), ignorenulls=True).over(before),
+        "_blk": F.floor((F.col("_rn") - 1) / EMA_BLOCK_ROWS),
+        "_n": F.count(F.lit(1)).over(Window.partitionBy(key)),
+    })
+    # Block windows and the carry window share one sort order (asset, block, date).
+    in_block = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(key).orderBy("_blk", order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    block_end = (F.col("_rn") % EMA_BLOCK_ROWS == 0) | (F.col("_rn") == F.col("_n"))
+    seed = F.col("_x").isNotNull() & F.col("_prev").isNull()
+    step = F.col("_x").isNotNull() & F.col("_prev").isNotNull()
+    gap = F.col("_rn") - F.col("_prev") - 1
+    x0 = F.coalesce(F.col("_x"), F.lit(0.0))
+    first, second, third, last = {}, {}, {}, {}
+    for s in spans:
+        a = 2.0 / (s + 1)
+        k = F.pow(F.lit(1.0 - a), gap + 1)
+        # a weight below exp(-300) is zero at double precision next to beta * x
+        log_alpha = F.when(step, F.greatest(F.log(k / (k + F.lit(a))), F.lit(-300.0)))
+        beta = F.when(seed, F.lit(1.0)).when(step, F.lit(a) / (k + F.lit(a))).otherwise(F.lit(0.0))
+        first[f"_la{s}"] = F.coalesce(log_alpha, F.lit(0.0))
+        first[f"_bx{s}"] = beta * x0
+        second[f"_cum{s}"] = F.sum(f"_la{s}").over(in_block)
+        third[f"_loc{s}"] = F.exp(F.col(f"_cum{s}")) * F.sum(
+            F.col(f"_bx{s}") * F.exp(-F.col(f"_cum{s}"))).over(in_block)
+        summary = F.struct(F.col(f"_loc{s}").alias("v"), F.exp(F.col(f"_cum{s}")).alias("w"))
+        carried = F.aggregate(F.collect_list(F.when(block_end, summary)).over(earlier),
+                              F.lit(0.0), lambda acc, e: e["v"] + e["w"] * acc)
+        last[f"ema_{s}"] = F.when(F.col("_seen") > 0,
+                                  F.col(f"_loc{s}") + F.exp(F.col(f"_cum{s}")) * carried)
+    staged = staged.withColumns(first).withColumns(second).withColumns(third).withColumns(last)
+    return staged.drop("_x", "_rn", "_seen", "_prev", "_blk", "_n",
+                       *[c for s in spans for c in (f"_la{s}", f"_bx{s}", f"_cum{s}", f"_loc{s}")])
+
+
+# EMA engine: measured faster at the tested scales; "scan" keeps every row on the JVM.
+EMA_METHOD = "pandas"
+
+
 def with_macd(df: DataFrame, spans=EMA_SPANS, key: str = "asset", order: str = "date",
-              close: str = "close", keep_ema: bool = False) -> DataFrame:
-    """MACD line: fast minus slow EMA of the close; no signal line."""
+              close: str = "close", keep_ema: bool = False, method: str | None = None) -> DataFrame:
+    """MACD line: fast minus slow EMA of the close; no signal line.
+
+    ``method`` picks the EMA engine: ``"scan"`` (window functions, keeps the
+    asset partitioning for later windows) or ``"pandas"`` (one grouped
+    pandas pass per asset).
+    """
     fast, slow = spans
-    out = with_ema(df, spans, key, order, close).withColumn(
+    ema = with_ema_scan if (method or EMA_METHOD) == "scan" else with_ema
+    out = ema(df, spans, key, order, close).withColumn(
         "macd", F.col(f"ema_{fast}") - F.col(f"ema_{slow}"))
     return out if keep_ema else out.drop(*[f"ema_{s}" for s in spans])
 
