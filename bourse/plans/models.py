@@ -197,3 +197,15 @@ def train_all(spark: SparkSession, folder: str, store: str | None = None) -> Dat
     for s in status[1:]:
         out = out.unionByName(s)
     return out
+
+
+def pooled_tree_fit(spark: SparkSession, folder: str, params: TreeParams = TreeParams()) -> DataFrame:
+    """One MLlib tree model over all assets (per-asset scaled); per-asset hold-out RMSE.
+
+    The alternative to per-asset models for universes too large to fit one
+    model each.
+    """
+    from bourse.models.pooled import fit_pooled_trees
+
+    _, report = fit_pooled_trees(_split_rows(features(spark, folder)), params)
+    return report

@@ -51,3 +51,17 @@ def test_policy_prefers_rewarded_action(spark):
                                  "asset string, date date, features array<double>")
     got = {r["asset"]: r["action_code"] for r in policy.greedy_actions(snap, q).collect()}
     assert got == {"A": 1, "B": 0}
+
+
+def test_pooled_trees_fit_every_asset(spark, data_root):
+    from bourse.models.pooled import fit_pooled_trees
+    from bourse.operators import datasets as D
+    from bourse.plans.history import features
+
+    split = D.chronological_split(D.next_close_label(D.usable_rows(
+        features(spark, f"{data_root}/sf0.001"))))
+    model, report = fit_pooled_trees(split, trees.TreeParams(n_trees=5, max_depth=3))
+    rows = report.collect()
+    assert len(rows) == split.select("asset").distinct().count()
+    assert all(r["rmse"] is not None and r["rmse"] >= 0 for r in rows)
+    assert model.getNumTrees == 5
