@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bourse.functions.scaling import minmax_inverse, minmax_scale
-from bourse.functions.signals import trade_signal
 from bourse.models import sequence, trees
 from bourse.models.codec import from_bytes, to_bytes
 from bourse.operators.indicators import FEATURES
@@ -161,7 +160,3 @@ def scale_window(x, lo, hi):
 
 def unscale_price(y, lo, hi):
     return minmax_inverse(y, lo, hi)
-
-
-def signal(price, last_close):
-    return trade_signal(price, last_close)

@@ -93,19 +93,6 @@ def minmax_inverse(scaled: DataFrame, key: str = "asset", order: str = "date") -
                                       F.col("close_hi")).alias("restored"))
 
 
-def scale_with_params(rows: DataFrame, params: DataFrame, key: str = "asset",
-                      columns=SCALED_COLUMNS) -> DataFrame:
-    """Scale rows with separately fitted ``(asset, column_name, lo, hi)`` params.
-
-    The parameters are pivoted to one row per asset and joined on the asset,
-    so the join is one row per asset on the small side.
-    """
-    pivot = params.groupBy(key).agg(*[
-        F.max(F.when(F.col("column_name") == c, F.col(b))).alias(f"{c}__{b}")
-        for c in columns for b in ("lo", "hi")])
-    return rows.join(pivot, key, "left")
-
-
 def build_sequences(scaled: DataFrame, key: str = "asset", order: str = "date",
                     steps: int = TIMESTEPS) -> DataFrame:
     """Samples of the ``steps`` scaled feature rows before a row, and its scaled close.

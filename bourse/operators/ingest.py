@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from bourse.functions.dates import is_trading_day, session_date
 from bourse.functions.names import name_from_ticker
-from bourse.operators.bars import BAR_COLUMNS, dedup_bars
+from bourse.operators.bars import BAR_COLUMNS
+from bourse.sources.tables import small_dimension
 
 FULL, INCREMENTAL, UP_TO_DATE = "full", "incremental", "up_to_date"
 
@@ -40,8 +41,13 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
 
 
 def match_catalog(feed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Feed rows whose ticker is a catalog symbol, named by the catalog, with dates."""
-    names = catalog.select(F.col("symbol").alias("ticker"), F.col("name").alias("asset"))
+    """Feed rows whose ticker is a catalog symbol, named by the catalog, with dates.
+
+    The catalog side is broadcast after a bounded size check, so the feed
+    (largest table, with hot tickers) is never shuffled for this join.
+    """
+    names = small_dimension(catalog.select(F.col("symbol").alias("ticker"),
+                                           F.col("name").alias("asset")))
     return (feed.join(names, "ticker", "inner")
             .withColumn("date", session_date(F.col("bar_time"), allow_iso_local=True)))
 
@@ -156,7 +162,8 @@ def refresh_bars(history: DataFrame, feed: DataFrame, catalog: DataFrame, today)
 
 def rejected_feed_rows(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Feed rows that cannot be ingested, with the reason."""
-    symbols = catalog.select(F.col("symbol").alias("ticker"), F.lit(True).alias("_known"))
+    symbols = small_dimension(catalog.select(F.col("symbol").alias("ticker"),
+                                             F.lit(True).alias("_known")))
     date = session_date(F.col("bar_time"), allow_iso_local=True)
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_ticker"))
               .when(date.isNull(), F.lit("bad_bar_time")))

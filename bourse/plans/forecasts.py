@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.signals import (
-    HOLD, MODEL_KINDS, decode_action, deviation_grade, deviation_pct, model_weight,
+    HOLD, MODEL_KINDS, decode_action, deviation_grade, deviation_pct,
 )
 from bourse.operators import backtest as BT
 from bourse.operators import ensemble as E
@@ -165,11 +165,6 @@ def policy_signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return policy_backtest(_scores(spark, folder))
 
 
-def model_weights(scores: DataFrame) -> DataFrame:
-    """The weight each stored model name carries in the ensemble."""
-    return scores.select("model").distinct().withColumn("weight", model_weight(F.col("model")))
-
-
 # Reference SQL (DuckDB dialect, tables as views by name) stating what the
 # queries above return; the tests compare each query with it.
 VOTED_SCORES_CTE = """
