@@ -27,7 +27,7 @@ MODEL_TABLE_SCHEMA = T.StructType([
 
 
 def spread_by_asset(df: DataFrame) -> DataFrame:
-    """Hash-partition rows by asset into as many partitions as there are cores (x2).
+    """Hash-partition rows by asset into four partitions per core.
 
     Per-asset fits cost CPU, not bytes: adaptive execution would merge the
     small shuffle into a few partitions and fit assets one after another.
@@ -35,7 +35,7 @@ def spread_by_asset(df: DataFrame) -> DataFrame:
     the grouped step reuses this partitioning without another shuffle.
     """
     ship_package(df.sparkSession)
-    n = max(2, df.sparkSession.sparkContext.defaultParallelism * 2)
+    n = max(2, df.sparkSession.sparkContext.defaultParallelism * 4)
     return df.repartition(n, "asset")
 
 
