@@ -71,14 +71,14 @@ def daily_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_predictions(predictions: DataFrame, path: str) -> None:
-    """Write ``Asset,Predicted_Price,Action`` as CSV with a header.
+    """Write ``Asset,Predicted_Price,Action`` as CSV, one line per asset.
 
-    Per-asset rows are few, so they are written as one file.
+    Tasks write in parallel; every part file starts with the header line, so
+    any file can be read on its own.
     """
     (predictions.select(F.col("asset").alias("Asset"),
                         F.col("predicted_price").alias("Predicted_Price"),
                         F.col("action").alias("Action"))
-     .orderBy("Asset").coalesce(1)
      .write.mode("overwrite").option("header", True).csv(path))
 
 

@@ -51,11 +51,13 @@ def test_export_predictions_header(spark, data_root):
     out = os.path.join(tempfile.mkdtemp(prefix="export-"), "predictions")
     preds = forecasts.daily_forecast_run(spark, f"{data_root}/sf0.001")
     forecasts.export_predictions(preds, out)
-    files = glob.glob(os.path.join(out, "*.csv"))
-    with open(files[0], newline="") as fh:
-        rows = list(csv.reader(fh))
-    assert rows[0] == ["Asset", "Predicted_Price", "Action"]
-    assert len(rows) - 1 == preds.count()
+    lines = 0
+    for name in glob.glob(os.path.join(out, "*.csv")):
+        with open(name, newline="") as fh:
+            rows = list(csv.reader(fh))
+        assert rows[0] == ["Asset", "Predicted_Price", "Action"]
+        lines += len(rows) - 1
+    assert lines == preds.count()
 
 
 def test_feature_table_partitioned_by_asset(spark, data_root):
