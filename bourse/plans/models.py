@@ -116,9 +116,14 @@ def policy_actions(spark: SparkSession, folder: str) -> DataFrame:
     return policy.greedy_actions(I.latest_snapshot(feats), q)
 
 
-def save_models(models: DataFrame, path: str, mode: str = "append") -> None:
-    """Persist model rows ``(asset, model, feature_cols, ..., payload)``."""
-    models.write.mode(mode).partitionBy("model").parquet(path)
+def save_models(models: DataFrame, path: str) -> None:
+    """Persist model rows ``(asset, model, feature_cols, ..., payload)``.
+
+    The store is partitioned by model kind and only the kinds being written
+    are replaced, so retraining one kind never duplicates or drops another.
+    """
+    (models.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("model").parquet(path))
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:

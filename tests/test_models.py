@@ -65,3 +65,16 @@ def test_pooled_trees_fit_every_asset(spark, data_root):
     assert len(rows) == split.select("asset").distinct().count()
     assert all(r["rmse"] is not None and r["rmse"] >= 0 for r in rows)
     assert model.getNumTrees == 5
+
+
+def test_store_rerun_replaces_only_that_kind(spark):
+    import tempfile
+
+    from bourse.plans.models import load_models, save_models
+
+    path = tempfile.mkdtemp(prefix="store-") + "/models"
+    schema = "asset string, model string, n_train long, payload binary"
+    save_models(spark.createDataFrame([("A", "xgboost", 10, b"x"), ("A", "seq_linear", 9, b"s")], schema), path)
+    save_models(spark.createDataFrame([("A", "xgboost", 11, b"y")], schema), path)
+    rows = sorted((r["model"], r["n_train"]) for r in load_models(spark, path).collect())
+    assert rows == [("seq_linear", 9), ("xgboost", 11)]
