@@ -122,7 +122,11 @@ def _stored_side(history: DataFrame) -> DataFrame:
 
 def _feed_side(rows: DataFrame) -> DataFrame:
     """Feed rows; the earliest (received_at, feed_row_id) wins, NaN read as null."""
-    micros = F.unix_micros(F.col("received_at").cast("timestamp")) + F.lit(_TIME_OFFSET)
+    # wall-clock microseconds since 1970 without any time zone, so the order
+    # never depends on the session zone or its daylight-saving changes
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    micros = (F.timestamp_diff("MICROSECOND", epoch, F.col("received_at").cast("timestamp_ntz"))
+              + F.lit(_TIME_OFFSET))
     return rows.select("asset", "date", *[_no_nan(c) for c in BAR_COLUMNS],
                        F.lit(True).alias("_from_feed"),
                        arrival_key(1, micros, F.col("feed_row_id")).alias("_key"))

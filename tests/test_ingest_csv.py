@@ -122,3 +122,20 @@ def test_refresh_job_is_rerunnable(spark):
     run_daily_refresh(spark, bars, feed, catalog(spark), os.path.join(root, "w2"), "2027-01-01")
     assert spark.read.parquet(bars).count() == 2
     assert spark.read.parquet(out["rejects"]).first()["reason"] == "bad_bar_time"
+
+
+def test_arrival_order_ignores_session_zone(spark):
+    hist = spark.createDataFrame([], HIST)
+    # made-up deliveries inside a daylight-saving gap of the session zone
+    early = dt.datetime(2024, 3, 10, 2, 30)
+    late = dt.datetime(2024, 3, 10, 3, 10)
+    feed = spark.createDataFrame([
+        (2, 1, late, "KARO.CA", "2024-01-08", 1.0, 1.0, 1.0, 2.0, 1.0),
+        (1, 1, early, "KARO.CA", "2024-01-08", 1.0, 1.0, 1.0, 1.0, 1.0)], FEED)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = G.refresh_bars(hist, feed, catalog(spark), "2027-01-01").collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["close"] == 1.0
