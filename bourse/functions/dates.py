@@ -36,3 +36,18 @@ def is_trading_day(day: Column) -> Column:
 def day_name(day: Column) -> Column:
     """English weekday name, capitalised (``Sunday``)."""
     return F.date_format(day, "EEEE")
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp's wall clock.
+
+    Built from calendar fields, which are read without any time zone for
+    ``timestamp_ntz`` values, so ordering by it never depends on the session
+    zone or its daylight-saving gaps.
+    """
+    t = ts.cast("timestamp_ntz")
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), t)
+    return (days * F.lit(86_400_000_000) + F.hour(t).cast("long") * F.lit(3_600_000_000)
+            + F.minute(t).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))

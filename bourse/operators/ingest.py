@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourse.functions.dates import is_trading_day, session_date
+from bourse.functions.dates import is_trading_day, session_date, wall_clock_micros
 from bourse.functions.names import name_from_ticker
 from bourse.operators.bars import BAR_COLUMNS
 from bourse.sources.tables import small_dimension
@@ -122,11 +122,7 @@ def _stored_side(history: DataFrame) -> DataFrame:
 
 def _feed_side(rows: DataFrame) -> DataFrame:
     """Feed rows; the earliest (received_at, feed_row_id) wins, NaN read as null."""
-    # wall-clock microseconds since 1970 without any time zone, so the order
-    # never depends on the session zone or its daylight-saving changes
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    micros = (F.timestamp_diff("MICROSECOND", epoch, F.col("received_at").cast("timestamp_ntz"))
-              + F.lit(_TIME_OFFSET))
+    micros = wall_clock_micros(F.col("received_at")) + F.lit(_TIME_OFFSET)
     return rows.select("asset", "date", *[_no_nan(c) for c in BAR_COLUMNS],
                        F.lit(True).alias("_from_feed"),
                        arrival_key(1, micros, F.col("feed_row_id")).alias("_key"))
