@@ -139,3 +139,37 @@ def test_arrival_order_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["close"] == 1.0
+
+
+def python_session_date(text, allow_iso_local=True):
+    import re
+
+    if text is None:
+        return None
+    shapes = [r"\d{4}-\d{2}-\d{2}", r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}"]
+    if allow_iso_local:
+        shapes.append(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}")
+    if not any(re.fullmatch(p, text) for p in shapes):
+        return None
+    try:
+        return dt.date.fromisoformat(text[:10])
+    except ValueError:
+        return None
+
+
+def test_session_dates_match_python_on_random_text(spark):
+    import random
+
+    rnd = random.Random(9)
+    texts = [None, "", " ", "N/A"]
+    for _ in range(600):
+        y, m, d = rnd.randint(1990, 2030), rnd.randint(0, 13), rnd.randint(0, 32)
+        day = f"{y:04d}-{m:02d}-{d:02d}"
+        tail = rnd.choice(["", " 00:00:00+02:00", " 00:00:00-03:00", "T00:00:00", " 00:00:00",
+                           "T00:00", "x", " 12:30:00+03:00", "Z"])
+        texts.append(rnd.choice([day + tail, day.replace("-", "/") + tail, " " + day, day + " "]))
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for allow in (True, False):
+        got = [r[0] for r in df.select(session_date(F.col("t"), allow_iso_local=allow)).collect()]
+        want = [python_session_date(t, allow) for t in texts]
+        assert got == want
