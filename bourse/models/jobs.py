@@ -110,8 +110,9 @@ def fit_sequence_models(samples: DataFrame, learner: str = "seq_linear",
                "status": "skipped", "payload": None}
         if len(train) >= 2:
             def tensor(frame):
-                return np.stack([_matrix(x) for x in frame["x"].values]) if len(frame) else \
-                    np.zeros((0, 10, len(FEATURES)))
+                if not len(frame):
+                    return np.zeros((0, 10, len(FEATURES)))
+                return np.stack(frame["x"].values).astype(float).reshape(len(frame), -1, len(FEATURES))
             weights, val_mse = fit_fn(tensor(train), train["y"].to_numpy(float), tensor(val),
                                       val["y"].to_numpy(float), params)
             row["metric"] = val_mse
@@ -119,10 +120,60 @@ def fit_sequence_models(samples: DataFrame, learner: str = "seq_linear",
             row["payload"] = to_bytes(weights)
         return pd.DataFrame([row])
 
-    return (spread_by_asset(samples.select("asset", "date", "x", "y", "split"))
+    # one flat array per sample moves through Arrow far faster than nested arrays
+    flat = samples.select("asset", "date", F.flatten("x").alias("x"), "y", "split")
+    return (spread_by_asset(flat)
             .groupBy("asset").applyInPandas(fit_asset, MODEL_TABLE_SCHEMA))
 
 
+def windows_from_rows(features_scaled: np.ndarray, close_scaled: np.ndarray, steps: int = 10):
+    """Sequence samples of one asset from its scaled rows in date order.
+
+    Sample ``k`` (0-based, ``k >= steps``) takes rows ``k-steps .. k-1`` as
+    input and row ``k``'s scaled close as target; the first
+    ``floor(9 m / 10)`` of the ``m`` samples train.  The same samples as
+    :func:`bourse.operators.datasets.build_sequences`, built where the rows
+    already are instead of shipping each row ``steps`` times.
+    """
+    n = len(close_scaled)
+    if n <= steps:
+        empty = np.zeros((0, steps, features_scaled.shape[1] if features_scaled.ndim == 2 else 0))
+        return empty, np.zeros(0), np.zeros(0, dtype=bool)
+    view = np.lib.stride_tricks.sliding_window_view(features_scaled, steps, axis=0)
+    x = np.transpose(view[: n - steps], (0, 2, 1))
+    y = close_scaled[steps:]
+    m = len(y)
+    train = np.arange(m) < (9 * m) // 10
+    return x, y, train
+
+
+def fit_sequence_models_from_rows(scaled: DataFrame, learner: str = "seq_linear",
+                                  params: sequence.SequenceParams = sequence.SequenceParams(),
+                                  steps: int = 10) -> DataFrame:
+    """One sequence model per asset from its scaled rows (``minmax_scale`` output)."""
+    fit_fn, _ = sequence.LEARNERS[learner]
+
+    def fit_asset(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        feats = np.stack(pdf["features_scaled"].values).astype(float) if len(pdf) else \
+            np.zeros((0, len(FEATURES)))
+        x, y, train = windows_from_rows(feats, pdf["close_scaled"].to_numpy(float), steps)
+        row = {"asset": pdf["asset"].iloc[0], "model": learner, "feature_cols": list(FEATURES),
+               "n_train": int(train.sum()), "n_test": int((~train).sum()), "metric": None,
+               "status": "skipped", "payload": None}
+        if len(y) == 0:
+            return pd.DataFrame([row]).iloc[0:0]
+        if train.sum() >= 2:
+            weights, val_mse = fit_fn(x[train], y[train], x[~train], y[~train], params)
+            row["metric"] = val_mse
+            row["status"] = "ok"
+            row["payload"] = to_bytes(weights)
+        return pd.DataFrame([row])
+
+    rows = spread_by_asset(scaled.select("asset", "date", "features_scaled", "close_scaled"))
+    return rows.groupBy("asset").applyInPandas(fit_asset, MODEL_TABLE_SCHEMA)
+
+
 def predict_sequence_models(models: DataFrame, inputs: DataFrame, learner: str = "seq_linear") -> DataFrame:
     """Forecast the scaled next close from each asset's scaled ten-row window ``xs``."""
     _, predict_fn = sequence.LEARNERS[learner]
@@ -131,12 +182,12 @@ def predict_sequence_models(models: DataFrame, inputs: DataFrame, learner: str =
         if model_pdf.empty or in_pdf.empty or model_pdf["payload"].iloc[0] is None:
             return pd.DataFrame({"asset": pd.Series(dtype=str), "price": pd.Series(dtype=float)})
         weights = from_bytes(bytes(model_pdf["payload"].iloc[0]))
-        x = np.stack([_matrix(v) for v in in_pdf["xs"].values])
+        x = np.stack(in_pdf["xs"].values).astype(float).reshape(len(in_pdf), -1, len(FEATURES))
         return pd.DataFrame({"asset": in_pdf["asset"].values, "price": predict_fn(weights, x)})
 
     ship_package(models.sparkSession)
     return (models.select("asset", "payload").groupBy("asset")
-            .cogroup(inputs.select("asset", "xs").groupBy("asset"))
+            .cogroup(inputs.select("asset", F.flatten("xs").alias("xs")).groupBy("asset"))
             .applyInPandas(score, SCORE_SCHEMA))
 
 

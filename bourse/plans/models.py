@@ -65,8 +65,8 @@ def boosted_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_models(feats: DataFrame, learner: str = "seq_linear") -> DataFrame:
-    samples = D.build_sequences(D.minmax_scale(D.usable_rows(feats)))
-    return jobs.fit_sequence_models(samples, learner)
+    """Sequence models per asset on ten-step windows of its own scaled rows."""
+    return jobs.fit_sequence_models_from_rows(D.minmax_scale(D.usable_rows(feats)), learner)
 
 
 def sequence_model_fit(spark: SparkSession, folder: str) -> DataFrame:

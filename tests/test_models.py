@@ -78,3 +78,23 @@ def test_store_rerun_replaces_only_that_kind(spark):
     save_models(spark.createDataFrame([("A", "xgboost", 11, b"y")], schema), path)
     rows = sorted((r["model"], r["n_train"]) for r in load_models(spark, path).collect())
     assert rows == [("seq_linear", 9), ("xgboost", 11)]
+
+
+def test_in_group_windows_equal_sequence_samples(spark, data_root):
+    import numpy as np
+
+    from bourse.models.jobs import windows_from_rows
+    from bourse.operators import datasets as D
+    from bourse.plans.history import features
+
+    scaled = D.minmax_scale(D.usable_rows(features(spark, f"{data_root}/sf0.001")))
+    samples = D.build_sequences(scaled).toPandas()
+    rows = scaled.toPandas()
+    for asset, g in rows.groupby("asset"):
+        g = g.sort_values("date")
+        x, y, train = windows_from_rows(np.stack(g["features_scaled"].values), g["close_scaled"].to_numpy())
+        s = samples[samples["asset"] == asset].sort_values("date")
+        assert len(s) == len(y)
+        assert np.allclose(np.stack([np.stack(v) for v in s["x"].values]), x)
+        assert np.allclose(s["y"].to_numpy(), y)
+        assert list(s["split"] == "train") == list(train)
