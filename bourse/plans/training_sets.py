@@ -9,6 +9,7 @@ from bourse.operators import backtest as BT
 from bourse.operators import datasets as D
 from bourse.operators import standins as S
 from bourse.plans.history import usable
+from bourse.sources import tables
 
 
 def labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,3 +243,20 @@ SELECT asset, count(*) AS steps, arg_max(equity, date) AS final_equity,
        max(1 - equity / peak) AS max_drawdown
 FROM s GROUP BY asset
 """
+
+
+def scaler_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored scalers next to the ranges of the current usable rows.
+
+    One row per stored scaler row (asset, model or null for generic,
+    column).  ``stale`` is true when current values fall outside the stored
+    range, i.e. scaled model inputs would leave [0, 1].
+    """
+    current = D.fit_minmax(usable(spark, folder)).select(
+        "asset", "column_name", F.col("lo").alias("current_lo"), F.col("hi").alias("current_hi"))
+    stored = tables.read_table(spark, folder, "scaler_params").select(
+        "asset", "model", "column_name", F.col("lo").alias("stored_lo"), F.col("hi").alias("stored_hi"))
+    stale = (F.col("current_lo") < F.col("stored_lo")) | (F.col("current_hi") > F.col("stored_hi"))
+    return (stored.join(current, ["asset", "column_name"], "left")
+            .select("asset", "model", "column_name", "stored_lo", "stored_hi", "current_lo",
+                    "current_hi", F.coalesce(stale, F.lit(False)).alias("stale")))

@@ -137,3 +137,18 @@ def test_scalers_and_sequences(spark, expected):
     samples = training_sets.sequence_samples(spark, folder).toPandas()
     counts = usable.groupby("asset").size()
     assert len(samples) == int(sum(max(0, n - 10) for n in counts))
+
+
+def test_scaler_drift_against_stored_rows(spark, expected):
+    folder, want = expected
+    usable = want[want["close"] > 0]
+    stored = pd.read_parquet(f"{folder}/scaler_params.parquet")
+    got = training_sets.scaler_drift(spark, folder).toPandas()
+    assert len(got) == len(stored)
+    for _, r in got.iterrows():
+        col = usable.loc[usable["asset"] == r["asset"], r["column_name"]]
+        if len(col) == 0:
+            assert pd.isna(r["current_lo"]) and not r["stale"]
+            continue
+        assert close_enough(r["current_lo"], col.min()) and close_enough(r["current_hi"], col.max())
+        assert r["stale"] == bool(col.min() < r["stored_lo"] or col.max() > r["stored_hi"])
