@@ -351,3 +351,43 @@ def predict_portfolio(scores: DataFrame, assets: DataFrame, model_type: str = "e
                     F.coalesce(F.col("action"), F.lit(HOLD)).alias("action"),
                     F.when(F.col("price").isNull() & F.col("action").isNull(), F.lit("no_scores"))
                     .otherwise(F.lit("ok")).alias("status")))
+
+
+def summarize_portfolios(served: DataFrame) -> DataFrame:
+    """Per portfolio call: its model type and how its requests were answered."""
+    ok = F.col("status") == "ok"
+
+    def count(cond):
+        return F.count_if(cond).cast("bigint")
+
+    return (served.filter(F.col("portfolio_id").isNotNull())
+            .groupBy("portfolio_id")
+            .agg(F.min("model_type").alias("model_type"),
+                 F.count(F.lit(1)).alias("requests"),
+                 count(ok).alias("answered"),
+                 count(F.col("status") == "unknown_asset").alias("unknown_asset"),
+                 count(F.col("status") == "unknown_model").alias("unknown_model"),
+                 count(ok & F.col("predicted_price").isNull()).alias("without_price"),
+                 count(F.col("action") == "Buy").alias("buy"),
+                 count(F.col("action") == "Sell").alias("sell"),
+                 count(F.col("action") == "Hold").alias("hold")))
+
+
+def portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
+    requests = tables.read_table(spark, folder, "predict_requests")
+    served = serve_requests(requests, tables.instruments(spark, folder), _scores(spark, folder))
+    return summarize_portfolios(served.join(requests.select("request_id", "portfolio_id"),
+                                            "request_id"))
+
+PORTFOLIO_SUMMARY_SQL = f"""
+WITH served AS ({PREDICT_REQUEST_SERVING_SQL})
+SELECT r.portfolio_id, min(s.model_type) AS model_type, count(*) AS requests,
+  count_if(s.status = 'ok') AS answered, count_if(s.status = 'unknown_asset') AS unknown_asset,
+  count_if(s.status = 'unknown_model') AS unknown_model,
+  count_if(s.status = 'ok' AND s.predicted_price IS NULL) AS without_price,
+  count_if(s.action = 'Buy') AS buy, count_if(s.action = 'Sell') AS sell,
+  count_if(s.action = 'Hold') AS hold
+FROM served s JOIN predict_requests r USING (request_id)
+WHERE r.portfolio_id IS NOT NULL
+GROUP BY r.portfolio_id
+"""
