@@ -1,9 +1,11 @@
 """Training sets built from the feature table, per asset and in date order.
 
 "Usable" rows are feature rows with a positive close (after zero-filling a
-missing close is 0).  Everything here is a window over the asset
-partitioning that the indicators already established, so no step adds a
-shuffle beyond the one the indicators paid for.
+missing close is 0).  Every step is a window over ``partitionBy("asset")``,
+so one partitioning of the feature rows serves all of them.  (After the
+grouped pandas EMA stage Spark no longer knows the rows are clustered by
+asset and re-partitions once; feature tables built without MACD, or with
+the window-function EMA engine, keep the indicators' partitioning.)
 """
 
 from __future__ import annotations
