@@ -173,3 +173,16 @@ def test_session_dates_match_python_on_random_text(spark):
         got = [r[0] for r in df.select(session_date(F.col("t"), allow_iso_local=allow)).collect()]
         want = [python_session_date(t, allow) for t in texts]
         assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_merging_twice_equals_merging_once(spark, data_root, scale):
+    from bourse.sources import tables
+
+    folder = f"{data_root}/{scale}"
+    feed, cat = tables.bar_feed(spark, folder), tables.instruments(spark, folder)
+    once = G.merge_bars(tables.bar_history(spark, folder), feed, cat, "2027-01-01")
+    as_history = once.drop("origin").withColumn("file_row", F.lit(1))
+    twice = G.merge_bars(as_history, feed, cat, "2027-01-01").drop("origin")
+    once = once.drop("origin")
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
