@@ -98,3 +98,21 @@ def test_in_group_windows_equal_sequence_samples(spark, data_root):
         assert np.allclose(np.stack([np.stack(v) for v in s["x"].values]), x)
         assert np.allclose(s["y"].to_numpy(), y)
         assert list(s["split"] == "train") == list(train)
+
+
+def test_training_run_isolates_a_failing_kind(spark, data_root, monkeypatch):
+    import tempfile
+
+    from bourse.plans import models as M
+
+    def broken(feats, params=None):
+        raise RuntimeError("learner unavailable")
+
+    monkeypatch.setattr(M, "tree_models", broken)
+    store = tempfile.mkdtemp(prefix="train-")
+    out = M.train_all(spark, f"{data_root}/sf0.001", store=store).collect()
+    by_kind = {}
+    for r in out:
+        by_kind.setdefault(r["model"], set()).add(r["status"])
+    assert by_kind["xgboost"] == {"failed: RuntimeError"}
+    assert "ok" in by_kind["seq_linear"] and by_kind["rl"] == {"ok"}
