@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions.dates import is_trading_day, session_date, wall_clock_micros
 from bourse.functions.names import name_from_ticker
-from bourse.operators.bars import BAR_COLUMNS
+from bourse.operators.bars import BAR_COLUMNS, dedup_bars
 from bourse.sources.tables import small_dimension
 
 FULL, INCREMENTAL, UP_TO_DATE = "full", "incremental", "up_to_date"
@@ -76,7 +76,8 @@ def plan_fetch(catalog: DataFrame, history: DataFrame, today) -> DataFrame:
 def read_feed(feed: DataFrame, catalog: DataFrame, history: DataFrame, today) -> DataFrame:
     """Feed rows each asset's plan asks for; repeated deliveries are all kept."""
     t = _day(today)
-    plan = plan_fetch(catalog, history, today)
+    # one plan row per catalog row: bounded by the catalog's checked size
+    plan = F.broadcast(plan_fetch(small_dimension(catalog), history, today))
     rows = match_catalog(feed, catalog).filter(F.col("date").isNotNull())
     keep = (((F.col("mode") == FULL) & (F.col("date") <= t))
             | ((F.col("mode") == INCREMENTAL) & (F.col("date") >= F.col("start_date"))
@@ -148,16 +149,35 @@ def eligible_feed(feed: DataFrame, catalog: DataFrame, last_dates: DataFrame, to
     return rows.filter(F.col("last_date").isNull() | (F.col("date") > F.col("last_date")))
 
 
+def eligible_first_arrivals(feed: DataFrame, catalog: DataFrame, last_dates: DataFrame,
+                            today) -> DataFrame:
+    """Per (asset, date) after the asset's last stored date, up to today: the first arrival.
+
+    Eligibility depends only on (asset, date), so the feed is reduced to one
+    row per session first (partial aggregation collapses repeated deliveries
+    of a hot ticker) and only then joined to the last stored dates.
+    """
+    t = _day(today)
+    fresh = match_catalog(feed, catalog).filter(F.col("date").isNotNull() & (F.col("date") <= t))
+    return (first_arrivals(fresh).join(last_dates, "asset", "left")
+            .filter(F.col("last_date").isNull() | (F.col("date") > F.col("last_date")))
+            .drop("last_date"))
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Per (asset, date), the earliest-received feed row's values (NaN as null)."""
     return _arrival_winners(_feed_side(rows)).select("asset", "date", *BAR_COLUMNS)
 
 
 def refresh_bars(history: DataFrame, feed: DataFrame, catalog: DataFrame, today) -> DataFrame:
-    """Stored history brought up to date; stored rows win and each date appears once."""
-    eligible = eligible_feed(feed, catalog, stored_last_dates(history), today)
-    both = _stored_side(history).unionByName(_feed_side(eligible))
-    return _arrival_winners(both).select("asset", "date", *BAR_COLUMNS)
+    """Stored history brought up to date; stored rows win and each date appears once.
+
+    New sessions are all after the asset's last stored date, so they never
+    clash with stored ones and the two sides are simply unioned.
+    """
+    stored = dedup_bars(history).drop("copies")
+    new = eligible_first_arrivals(feed, catalog, stored_last_dates(history), today)
+    return stored.unionByName(new.select("asset", "date", *BAR_COLUMNS))
 
 
 def rejected_feed_rows(feed: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -80,8 +80,7 @@ def run_daily_refresh(spark: SparkSession, bars_path: str, feed: DataFrame,
     """
     stored = spark.read.parquet(bars_path)
     last = G.stored_last_dates(stored)
-    eligible = G.eligible_feed(feed, catalog, last, today)
-    new_rows = (G.first_arrivals(eligible)
+    new_rows = (G.eligible_first_arrivals(feed, catalog, last, today)
                 .join(stored.select("asset", "date"), ["asset", "date"], "left_anti"))
     run = os.path.join(work_dir, f"run-{today}")
     staged_path = os.path.join(run, "staged")
