@@ -126,7 +126,7 @@ DEDUPLICATED_BARS_SQL = f"WITH {CLEAN_BARS_CTE} SELECT * FROM clean"
 
 BAR_PREVIEW_SQL = f"""
 WITH {CLEAN_BARS_CTE}
-SELECT asset, date, rn, open, high, low, close, volume FROM (
+SELECT asset, date, rn::INT AS rn, open, high, low, close, volume FROM (
   SELECT *, row_number() OVER (PARTITION BY asset ORDER BY date) AS rn FROM clean)
 WHERE rn <= 5
 """

@@ -203,7 +203,7 @@ split AS (
   SELECT *, CASE WHEN rn > nl - (nl + 4) // 5 THEN 'test' ELSE 'train' END AS split FROM labelled)
 """
 
-SPLIT_ROWS_SQL = f"WITH {_USABLE_CTE}, {_SPLIT_CTE} SELECT asset, date, rn, split FROM split"
+SPLIT_ROWS_SQL = f"WITH {_USABLE_CTE}, {_SPLIT_CTE} SELECT asset, date, rn::INT AS rn, split FROM split"
 
 MA_FORECAST_ERROR_SQL = f"""
 WITH {_USABLE_CTE}, {_SPLIT_CTE}
@@ -222,7 +222,7 @@ f AS (
             FROM split WHERE split = 'test'),
 m AS (SELECT asset, model, count(*) AS n, sqrt(avg((target - fc) ^ 2)) AS rmse
       FROM f WHERE fc IS NOT NULL GROUP BY asset, model)
-SELECT asset, model, n, rmse, rank() OVER (PARTITION BY asset ORDER BY rmse) AS rank FROM m
+SELECT asset, model, n, rmse, (rank() OVER (PARTITION BY asset ORDER BY rmse))::INT AS rank FROM m
 """
 
 
