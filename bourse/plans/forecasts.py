@@ -382,11 +382,12 @@ def portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
 PORTFOLIO_SUMMARY_SQL = f"""
 WITH served AS ({PREDICT_REQUEST_SERVING_SQL})
 SELECT r.portfolio_id, min(s.model_type) AS model_type, count(*) AS requests,
-  count_if(s.status = 'ok') AS answered, count_if(s.status = 'unknown_asset') AS unknown_asset,
-  count_if(s.status = 'unknown_model') AS unknown_model,
-  count_if(s.status = 'ok' AND s.predicted_price IS NULL) AS without_price,
-  count_if(s.action = 'Buy') AS buy, count_if(s.action = 'Sell') AS sell,
-  count_if(s.action = 'Hold') AS hold
+  count_if(s.status = 'ok')::BIGINT AS answered,
+  count_if(s.status = 'unknown_asset')::BIGINT AS unknown_asset,
+  count_if(s.status = 'unknown_model')::BIGINT AS unknown_model,
+  count_if(s.status = 'ok' AND s.predicted_price IS NULL)::BIGINT AS without_price,
+  count_if(s.action = 'Buy')::BIGINT AS buy, count_if(s.action = 'Sell')::BIGINT AS sell,
+  count_if(s.action = 'Hold')::BIGINT AS hold
 FROM served s JOIN predict_requests r USING (request_id)
 WHERE r.portfolio_id IS NOT NULL
 GROUP BY r.portfolio_id

@@ -239,7 +239,7 @@ s AS (
   FROM bt
   WINDOW w AS (PARTITION BY asset ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT asset, count(*) AS steps, arg_max(equity, date) AS final_equity,
-       arg_max(equity, date) / 10000 - 1 AS total_return, sum(trade) AS trades,
+       arg_max(equity, date) / 10000 - 1 AS total_return, sum(trade)::BIGINT AS trades,
        max(1 - equity / peak) AS max_drawdown
 FROM s GROUP BY asset
 """
