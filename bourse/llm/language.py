@@ -25,13 +25,17 @@ from pyspark.sql import functions as F
 from bourse.session import ship_package
 
 UNKNOWN = "und"
-SLOTS = 4096
+SLOTS = 2048
 DIMENSIONS = 16
 #: About so many labelled documents of each language are sampled for training.
-SAMPLE_PER_LANGUAGE = 1500
+SAMPLE_PER_LANGUAGE = 1000
 EXCERPT_WORDS = 12
 #: Accepted predictions are right at least this often on the held-back sample.
-PRECISION = 0.99
+#: Documents in two languages have a low score but are still text, so this is
+#: below what the model reaches on clean samples.
+PRECISION = 0.95
+#: A score must be this many times that of an even guess.
+OVER_GUESS = 1.2
 
 
 @cache
@@ -90,19 +94,21 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 2
           seed: int = 42) -> LanguageModel:
     """Fit embeddings and softmax; every fifth text calibrates instead of training."""
     languages = sorted(set(labels))
-    rows, truth, held = [], [], []
+    x = np.zeros((2 * len(texts), SLOTS), np.float32)
+    y, held = np.zeros(len(x), np.int64), np.zeros(len(x), bool)
+    size = 0
     for number, (text, label) in enumerate(zip(texts, labels)):
         words = text.split()
         start = number * 7919 % max(1, len(words) - EXCERPT_WORDS)
         for part in (text, " ".join(words[start:start + EXCERPT_WORDS])):
             counts = subwords(part)
             if counts is not None:
-                rows.append((counts / counts.sum()).astype(np.float32))
-                truth.append(languages.index(label))
-                held.append(number % 5 == 4)
-    if not rows:
+                x[size] = counts / counts.sum()
+                y[size], held[size] = languages.index(label), number % 5 == 4
+                size += 1
+    if not size:
         return LanguageModel([], np.zeros((SLOTS, 0)), np.zeros(0))
-    x, y, held = np.stack(rows), np.array(truth), np.array(held)
+    x, y, held = x[:size], y[:size], held[:size]
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.1, (SLOTS, DIMENSIONS)).astype(np.float32)
     weights = np.zeros((DIMENSIONS, len(languages)), np.float32)
@@ -136,9 +142,10 @@ def calibrate(model: LanguageModel, x: np.ndarray, y: np.ndarray) -> None:
     shares = softmax(logits / model.temperature)
     order = np.argsort(-shares.max(axis=1), kind="stable")
     right = np.cumsum(shares.argmax(axis=1)[order] == y[order]) / np.arange(1, len(y) + 1)
+    model.threshold = min(OVER_GUESS / len(model.languages), 0.5)
     precise = np.flatnonzero(right >= PRECISION)
     if len(precise) and precise[-1] + 1 < len(y):
-        model.threshold = float(shares.max(axis=1)[order][precise[-1]])
+        model.threshold = max(model.threshold, float(shares.max(axis=1)[order][precise[-1]]))
 
 
 def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], list[str]]:
