@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from bourse.functions.dates import is_trading_day, session_date, wall_clock_micros
 from bourse.functions.names import name_from_ticker
 from bourse.operators.bars import BAR_COLUMNS, dedup_bars
-from bourse.sources.tables import small_dimension
 
 FULL, INCREMENTAL, UP_TO_DATE = "full", "incremental", "up_to_date"
 
@@ -40,16 +39,14 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
         F.when(date.isNull(), F.lit("bad_date")).otherwise(F.lit("ok")).alias("status"))
 
 
-def match_catalog(feed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Feed rows whose ticker is a catalog symbol, named by the catalog, with dates.
+def dated_feed(feed: DataFrame) -> DataFrame:
+    """Feed rows with a readable session date."""
+    date = session_date(F.col("bar_time"), allow_iso_local=True)
+    return feed.withColumn("date", date).filter(F.col("date").isNotNull())
 
-    The catalog side is broadcast after a bounded size check, so the feed
-    (largest table, with hot tickers) is never shuffled for this join.
-    """
-    names = small_dimension(catalog.select(F.col("symbol").alias("ticker"),
-                                           F.col("name").alias("asset")))
-    return (feed.join(names, "ticker", "inner")
-            .withColumn("date", session_date(F.col("bar_time"), allow_iso_local=True)))
+
+def _symbols(catalog: DataFrame) -> DataFrame:
+    return catalog.select(F.col("symbol").alias("ticker"), F.col("name").alias("asset"))
 
 
 def stored_last_dates(history: DataFrame) -> DataFrame:
@@ -73,16 +70,19 @@ def plan_fetch(catalog: DataFrame, history: DataFrame, today) -> DataFrame:
                     F.when(inc, F.date_add(t, 1)).alias("end_date")))
 
 
-def read_feed(feed: DataFrame, catalog: DataFrame, history: DataFrame, today) -> DataFrame:
-    """Feed rows each asset's plan asks for; repeated deliveries are all kept."""
+def _planned(rows: DataFrame, catalog: DataFrame, history: DataFrame, today) -> DataFrame:
+    """Rows with ``ticker, date`` that the assets' plans ask for, named by the catalog."""
     t = _day(today)
-    # one plan row per catalog row: bounded by the catalog's checked size
-    plan = F.broadcast(plan_fetch(small_dimension(catalog), history, today))
-    rows = match_catalog(feed, catalog).filter(F.col("date").isNotNull())
+    plan = plan_fetch(catalog, history, today).join(_symbols(catalog), "asset")
     keep = (((F.col("mode") == FULL) & (F.col("date") <= t))
             | ((F.col("mode") == INCREMENTAL) & (F.col("date") >= F.col("start_date"))
                & (F.col("date") < F.col("end_date"))))
-    return (rows.join(plan, "asset", "inner").filter(keep)
+    return rows.join(plan, "ticker").filter(keep)
+
+
+def read_feed(feed: DataFrame, catalog: DataFrame, history: DataFrame, today) -> DataFrame:
+    """Feed rows each asset's plan asks for; repeated deliveries are all kept."""
+    return (_planned(dated_feed(feed), catalog, history, today)
             .select("feed_row_id", "asset", "date", "received_at", *BAR_COLUMNS))
 
 
@@ -121,12 +121,23 @@ def _stored_side(history: DataFrame) -> DataFrame:
                     arrival_key(0, F.col("file_row"), F.lit(0)).alias("_key")))
 
 
-def _feed_side(rows: DataFrame) -> DataFrame:
-    """Feed rows; the earliest (received_at, feed_row_id) wins, NaN read as null."""
+def sessions(feed: DataFrame, catalog: DataFrame, today) -> DataFrame:
+    """One row per (asset, date) of the feed up to ``today``: the first arrival.
+
+    The earliest ``(received_at, feed_row_id)`` wins and NaN reads as null.
+    ``_key`` is the winner's arrival key and ``deliveries`` counts the rows.
+    Reducing by ticker before the catalog join collapses a hot ticker's
+    repeated deliveries before anything is shuffled.
+    """
     micros = wall_clock_micros(F.col("received_at")) + F.lit(_TIME_OFFSET)
-    return rows.select("asset", "date", *[_no_nan(c) for c in BAR_COLUMNS],
-                       F.lit(True).alias("_from_feed"),
-                       arrival_key(1, micros, F.col("feed_row_id")).alias("_key"))
+    rows = dated_feed(feed).filter(F.col("date") <= _day(today)).select(
+        "ticker", "date", *[_no_nan(c) for c in BAR_COLUMNS],
+        arrival_key(1, micros, F.col("feed_row_id")).alias("_key"))
+    first = rows.groupBy("ticker", "date").agg(
+        *[F.min_by(F.col(c), F.col("_key")).alias(c) for c in BAR_COLUMNS],
+        F.min("_key").alias("_key"), F.count(F.lit(1)).alias("deliveries"))
+    return (first.join(_symbols(catalog), "ticker")
+            .select("asset", "date", *BAR_COLUMNS, "_key", "deliveries"))
 
 
 def merge_bars(history: DataFrame, feed: DataFrame, catalog: DataFrame, today) -> DataFrame:
@@ -135,40 +146,19 @@ def merge_bars(history: DataFrame, feed: DataFrame, catalog: DataFrame, today) -
     No date window applies, so old gaps are backfilled.  Among feed bars of
     one session the earliest ``(received_at, feed_row_id)`` wins.
     """
-    t = _day(today)
-    fresh = match_catalog(feed, catalog).filter(F.col("date").isNotNull() & (F.col("date") <= t))
-    both = _stored_side(history).unionByName(_feed_side(fresh))
+    fresh = sessions(feed, catalog, today).select(
+        "asset", "date", *BAR_COLUMNS, F.lit(True).alias("_from_feed"), "_key")
+    both = _stored_side(history).unionByName(fresh)
     return _arrival_winners(both).select("asset", "date", *BAR_COLUMNS, "origin")
 
 
-def eligible_feed(feed: DataFrame, catalog: DataFrame, last_dates: DataFrame, today) -> DataFrame:
-    """Catalog feed rows dated after the asset's last stored date, up to today."""
-    t = _day(today)
-    rows = (match_catalog(feed, catalog).filter(F.col("date").isNotNull() & (F.col("date") <= t))
-            .join(last_dates, "asset", "left"))
-    return rows.filter(F.col("last_date").isNull() | (F.col("date") > F.col("last_date")))
-
-
-def eligible_first_arrivals(feed: DataFrame, catalog: DataFrame, last_dates: DataFrame,
-                            today) -> DataFrame:
-    """Per (asset, date) after the asset's last stored date, up to today: the first arrival.
-
-    Eligibility depends only on (asset, date), so the feed is reduced to one
-    row per session first (partial aggregation collapses repeated deliveries
-    of a hot ticker) and only then joined to the last stored dates.
-    """
-    t = _day(today)
-    fresh = match_catalog(feed, catalog).filter(F.col("date").isNotNull() & (F.col("date") <= t))
-    return (first_arrivals(fresh).join(last_dates, "asset", "left")
+def eligible_sessions(feed: DataFrame, catalog: DataFrame, last_dates: DataFrame, today) -> DataFrame:
+    """Sessions after the asset's last stored date, up to today, as :func:`sessions` gives them."""
+    return (sessions(feed, catalog, today).join(last_dates, "asset", "left")
             .filter(F.col("last_date").isNull() | (F.col("date") > F.col("last_date")))
             .drop("last_date"))
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Per (asset, date), the earliest-received feed row's values (NaN as null)."""
-    return _arrival_winners(_feed_side(rows)).select("asset", "date", *BAR_COLUMNS)
-
-
 def refresh_bars(history: DataFrame, feed: DataFrame, catalog: DataFrame, today) -> DataFrame:
     """Stored history brought up to date; stored rows win and each date appears once.
 
@@ -176,14 +166,13 @@ def refresh_bars(history: DataFrame, feed: DataFrame, catalog: DataFrame, today)
     clash with stored ones and the two sides are simply unioned.
     """
     stored = dedup_bars(history).drop("copies")
-    new = eligible_first_arrivals(feed, catalog, stored_last_dates(history), today)
+    new = eligible_sessions(feed, catalog, stored_last_dates(history), today)
     return stored.unionByName(new.select("asset", "date", *BAR_COLUMNS))
 
 
 def rejected_feed_rows(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Feed rows that cannot be ingested, with the reason."""
-    symbols = small_dimension(catalog.select(F.col("symbol").alias("ticker"),
-                                             F.lit(True).alias("_known")))
+    symbols = catalog.select(F.col("symbol").alias("ticker"), F.lit(True).alias("_known"))
     date = session_date(F.col("bar_time"), allow_iso_local=True)
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_ticker"))
               .when(date.isNull(), F.lit("bad_bar_time")))
@@ -196,9 +185,8 @@ def rejected_feed_rows(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 def ingest_report(catalog: DataFrame, history: DataFrame, feed: DataFrame, today) -> DataFrame:
     """Per catalog asset: mode, rows fetched and inserted, totals and a note."""
     t = _day(today)
-    fetched = read_feed(feed, catalog, history, today)
-    per_day = fetched.groupBy("asset", "date").agg(F.count(F.lit(1)).alias("_n"))
-    per_asset = per_day.groupBy("asset").agg(F.sum("_n").alias("fetched"),
+    per_day = dated_feed(feed).groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_n"))
+    per_asset = _planned(per_day, catalog, history, today).groupBy("asset").agg(F.sum("_n").alias("fetched"),
                                              F.count(F.lit(1)).alias("inserted"),
                                              F.max("date").alias("_new_last"))
     stored = (history.filter(F.col("date").isNotNull())

@@ -59,41 +59,39 @@ def refreshed_features(spark: SparkSession, folder: str, today: str = TODAY) ->
     return I.add_features(refreshed_bars(spark, folder, today))
 
 
+STORED_RUN = "stored"
+
+
 def initialize_bars_table(history: DataFrame, bars_path: str) -> None:
     """Create the curated bars table: one row per (asset, date), sorted."""
     (dedup_bars(history).drop("copies")
      .repartition("asset").sortWithinPartitions("asset", "date")
-     .write.mode("errorifexists").parquet(bars_path))
+     .write.mode("errorifexists").parquet(os.path.join(bars_path, f"run={STORED_RUN}")))
 
 
 def run_daily_refresh(spark: SparkSession, bars_path: str, feed: DataFrame,
                       catalog: DataFrame, work_dir: str, today: str = TODAY) -> dict:
-    """Append the day's new bars to a curated bars table and write the report.
-
-    Steps: quarantine unusable feed rows with a reason; choose the earliest
-    arrival of each eligible new session; stage those rows under
-    ``work_dir`` and only then append them to ``bars_path`` (never read and
-    written in one plan); write the per-asset report.  Rows are only
-    inserted for dates after an asset's latest stored date, so a rerun or a
-    restart after a stop inserts nothing twice.  Unusable rows are data, not
-    errors: one bad asset does not stop the rest.
+    """Add the day's new bars to a curated bars table and write the report.
+
+    Steps: quarantine unusable feed rows with a reason; write the earliest
+    arrival of each new session to the table, in a partition of this run;
+    write the per-asset report.  What is new is judged by the other runs'
+    partitions only, so a rerun after a stop finds the same bars, whatever
+    part of its own was already visible, and replaces that part and the
+    report.  Unusable rows are data, not errors: one bad asset does not stop
+    the rest.
     """
-    stored = spark.read.parquet(bars_path)
-    last = G.stored_last_dates(stored)
-    new_rows = (G.eligible_first_arrivals(feed, catalog, last, today)
-                .join(stored.select("asset", "date"), ["asset", "date"], "left_anti"))
+    before = spark.read.parquet(bars_path).filter(F.col("run").cast("string") != today)
     run = os.path.join(work_dir, f"run-{today}")
-    staged_path = os.path.join(run, "staged")
-    new_rows.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
     (G.rejected_feed_rows(feed, catalog)
      .write.mode("overwrite").parquet(os.path.join(run, "rejects")))
-    stored_hist = stored.withColumn("file_row", F.lit(0))
-    report = G.ingest_report(catalog, stored_hist, feed, today)
+    report = G.ingest_report(catalog, before, feed, today)
     report.write.mode("overwrite").parquet(os.path.join(run, "report"))
-    staged.select("asset", "date", *BAR_COLUMNS).write.mode("append").parquet(bars_path)
-    return {"staged": staged_path, "rejects": os.path.join(run, "rejects"),
-            "report": os.path.join(run, "report"), "bars": bars_path}
+    (G.eligible_sessions(feed, catalog, G.stored_last_dates(before), today)
+     .select("asset", "date", *BAR_COLUMNS)
+     .write.mode("overwrite").parquet(os.path.join(bars_path, f"run={today}")))
+    return {"rejects": os.path.join(run, "rejects"), "report": os.path.join(run, "report"),
+            "bars": bars_path}
 
 
 def daily_refresh_job(spark: SparkSession, folder: str, today: str = TODAY) -> DataFrame:
@@ -106,14 +104,15 @@ def daily_refresh_job(spark: SparkSession, folder: str, today: str = TODAY) -> D
     return spark.read.parquet(bars_path).select("asset", "date", *BAR_COLUMNS)
 
 
-def incremental_ingest(spark: SparkSession, folder: str, today: str = TODAY) -> DataFrame:
+def incremental_ingest(spark: SparkSession, folder: str, today: str = TODAY,
+                       files_per_batch: int = 16) -> DataFrame:
     """Consume the landed feed as a stream into a fresh table; return the table."""
     from bourse.streaming.feed_stream import start_feed_stream, stored_table
 
     root = scratch_root(spark, "feed-stream")
     query = start_feed_stream(spark, folder, tables.instruments(spark, folder),
                               tables.bar_history(spark, folder), root, today,
-                              file_filter="bar_feed.parquet")
+                              file_filter="bar_feed.parquet", max_files_per_trigger=files_per_batch)
     query.awaitTermination()
     return stored_table(spark, root)
 

@@ -7,7 +7,6 @@ scan; Catalyst prunes columns and pushes filters into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TABLES = (
     "instruments", "bar_history", "bar_feed", "landed_lines", "model_scores",
@@ -35,13 +34,3 @@ def instruments(spark: SparkSession, folder: str) -> DataFrame:
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_scores")
 
-
-def small_dimension(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast a dimension only after checking that it is small.
-
-    The check is a bounded count (it stops after ``max_rows + 1`` rows); a
-    larger table is returned unhinted so the planner shuffles it instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
