@@ -23,7 +23,7 @@ def session_date(text: Column, allow_iso_local: bool = True) -> Column:
     Impossible calendar dates (``2024-02-30``) give null as well.
     """
     shapes = [DATE_ONLY, WITH_OFFSET] + ([ISO_LOCAL] if allow_iso_local else [])
-    pattern = "^(" + "|".join(shapes) + ")$"
+    pattern = "^(" + "|".join(shapes) + r")\z"
     ok = text.rlike(pattern)
     return F.when(ok, F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 

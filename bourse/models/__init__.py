@@ -1,7 +1,6 @@
-"""Per-asset learners and the Spark jobs that fit, store and score them.
+"""Models trained on the feature table.
 
-Fits run as one grouped pandas task per asset (``applyInPandas``): a group
-is one asset's labelled rows, bounded by its number of sessions, and assets
-train in parallel across the cluster.  The policy is fitted with joins and
-aggregates only.
+Prices come from one distributed tree model over all assets, saved with a
+scaler for each asset.  Trading policies are aggregated in Spark and solved per
+asset, in groups of at most a few thousand rows.
 """

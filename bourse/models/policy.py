@@ -80,12 +80,18 @@ def fit_q(transitions: DataFrame, rounds: int = ROUNDS, discount: float = DISCOU
     The transition table is reduced in Spark (partial aggregation) to a model
     of at most 45 states x 3 actions x 45 next states per asset; each asset's
     model is then solved in one grouped task, so the rounds cost no shuffles.
+    An asset whose data cannot be solved has no rows; the others are unaffected.
     """
     model = transition_model(transitions)
     ship_package(transitions.sparkSession)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _value_iteration(pdf, rounds, discount)
+        try:
+            if pdf[["s", "s2", "r"]].isna().any(axis=None):
+                raise ValueError("transitions without a state or reward")
+            return _value_iteration(pdf, rounds, discount)
+        except (ArithmeticError, LookupError, TypeError, ValueError):
+            return pd.DataFrame({c.split()[0]: [] for c in Q_SCHEMA.split(", ")})
 
     return model.groupBy("asset").applyInPandas(solve, Q_SCHEMA)
 

@@ -1,64 +1,106 @@
-"""One distributed MLlib tree model for a whole universe ("pooled" scope).
-
-Per-asset models keep each asset's own forecast function; for universes too
-large to fit one model each, a single gradient-boosted tree model is trained
-on every asset's rows at once.  Features and target are min-max scaled per
-asset with bounds from that asset's training rows, so assets with different
-price levels share one model; forecasts are mapped back per asset.  MLlib
-samples feature columns per split, not per tree.
+"""One boosted-tree price model for all assets, with a scaler for each.
+
+Features and target are min-max scaled per asset with bounds from that asset's
+training rows, so assets at different price levels share one distributed MLlib
+fit.  The bounds are part of the model: they are saved, loaded and applied with
+it, and forecasts are mapped back by the same bounds.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.scaling import minmax_inverse, minmax_scale
-from bourse.models.trees import TreeParams
+from bourse.operators.datasets import SCALED_COLUMNS, fit_minmax
 from bourse.operators.indicators import FEATURES
 
 
-def _train_bound(c: Column, fn, key: str) -> Column:
-    return fn(F.when(F.col("split") == "train", c)).over(Window.partitionBy(key))
+@dataclass(frozen=True)
+class TreeParams:
+    """MLlib settings.  Each tree is several Spark jobs, so ``n_trees`` sets the time of a fit."""
+
+    n_trees: int = 20
+    learning_rate: float = 0.2
+    max_depth: int = 5
+    subsample: float = 0.8
+    colsample: float = 0.8
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class PriceModel:
+    """Fitted trees, the features they read in order, and every asset's scaler."""
+
+    trees: GBTRegressionModel
+    feature_cols: tuple[str, ...]
+    scalers: DataFrame  # asset, column_name, lo, hi
+
+
+def _with_scalers(rows: DataFrame, scalers: DataFrame, feature_cols: tuple[str, ...]) -> DataFrame:
+    """Add the scaled feature vector ``x`` and the asset's close bounds; assets without a scaler drop out."""
+    def bound(column: str, side: str) -> Column:
+        return F.max(F.when(F.col("column_name") == column, F.col(side)))
+
+    wide = scalers.groupBy("asset").agg(
+        *[bound(c, side).alias(f"{c}__{side}") for c in (*feature_cols, "close") for side in ("lo", "hi")])
+    place = {c: i for i, c in enumerate(FEATURES)}
+    scaled = F.array(*[minmax_scale(F.col("features")[place[c]], F.col(f"{c}__lo"), F.col(f"{c}__hi"))
+                       for c in feature_cols])
+    return rows.join(wide, "asset").withColumn("x", array_to_vector(scaled))
 
 
-def scale_for_pooling(split: DataFrame, key: str = "asset") -> DataFrame:
-    """Add per-asset scaled ``x`` (vector) and ``y`` using training-row bounds."""
-    lo = F.col("t_lo")
-    hi = F.col("t_hi")
-    staged = split.withColumns({
-        "t_lo": _train_bound(F.col("target"), F.min, key),
-        "t_hi": _train_bound(F.col("target"), F.max, key),
-        **{f"f{i}_lo": _train_bound(F.col("features")[i], F.min, key) for i in range(len(FEATURES))},
-        **{f"f{i}_hi": _train_bound(F.col("features")[i], F.max, key) for i in range(len(FEATURES))},
-    })
-    scaled = F.array(*[minmax_scale(F.col("features")[i], F.col(f"f{i}_lo"), F.col(f"f{i}_hi"))
-                       for i in range(len(FEATURES))])
-    return staged.withColumns({"x": array_to_vector(scaled), "y": minmax_scale(F.col("target"), lo, hi)})
+def _price(scaled: DataFrame) -> Column:
+    return minmax_inverse(scaled["y_hat"], scaled["close__lo"], scaled["close__hi"])
 
 
-def fit_pooled_trees(split: DataFrame, params: TreeParams = TreeParams(), key: str = "asset"):
-    """Fit one model on all assets' training rows; return it and a per-asset report.
+def fit(split: DataFrame, params: TreeParams = TreeParams()) -> PriceModel:
+    """Fit on the 'train' rows of all assets (labelled rows with ``features, target, split``)."""
+    train = split.filter(F.col("split") == "train")
+    scalers = fit_minmax(train, columns=SCALED_COLUMNS)
+    rows = _with_scalers(train, scalers, FEATURES).withColumn(
+        "y", minmax_scale(F.col("target"), F.col("close__lo"), F.col("close__hi")))
+    learner = GBTRegressor(featuresCol="x", labelCol="y", predictionCol="y_hat", maxIter=params.n_trees,
+                           stepSize=params.learning_rate, maxDepth=params.max_depth,
+                           subsamplingRate=params.subsample, featureSubsetStrategy=str(params.colsample),
+                           seed=params.seed)
+    return PriceModel(learner.fit(rows.select("x", "y")), tuple(FEATURES), scalers)
 
-    The report has ``asset, n_train, n_test, rmse`` with RMSE in price units
-    on each asset's test rows.
+
+def save(model: PriceModel, path: str) -> None:
+    """Write the trees, their feature list and the scalers into one folder."""
+    spark = model.scalers.sparkSession
+    model.trees.write().overwrite().save(f"{path}/trees")
+    model.scalers.write.mode("overwrite").parquet(f"{path}/scalers")
+    spark.createDataFrame([(list(model.feature_cols),)], "feature_cols array<string>").write.mode(
+        "overwrite").parquet(f"{path}/features")
+
+
+def load(spark: SparkSession, path: str) -> PriceModel:
+    """A model as :func:`save` wrote it."""
+    columns = spark.read.parquet(f"{path}/features").first()["feature_cols"]
+    return PriceModel(GBTRegressionModel.load(f"{path}/trees"), tuple(columns), spark.read.parquet(f"{path}/scalers"))
+
+
+def evaluate(model: PriceModel, split: DataFrame) -> DataFrame:
+    """``asset, n_train, n_test, rmse`` with the error of the 'test' rows in price units.
+
+    An asset without training rows has no scaler, so its error is null.
     """
-    prepared = scale_for_pooling(split, key)
-    learner = GBTRegressor(featuresCol="x", labelCol="y", predictionCol="y_hat",
-                           maxIter=params.n_trees, stepSize=params.learning_rate,
-                           maxDepth=params.max_depth, subsamplingRate=params.subsample,
-                           featureSubsetStrategy=str(params.colsample), seed=params.seed)
-    model = learner.fit(prepared.filter(F.col("split") == "train"))
-    scored = model.transform(prepared.filter(F.col("split") == "test"))
-    price = minmax_inverse(F.col("y_hat"), F.col("t_lo"), F.col("t_hi"))
-    errors = (scored.groupBy(key)
-              .agg(F.count(F.lit(1)).alias("n_test"),
-                   F.sqrt(F.avg(F.pow(F.col("target") - price, 2))).alias("rmse")))
-    trained = split.filter(F.col("split") == "train").groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_train"))
-    report = (trained.join(errors, key, "full")
-              .select(key, F.coalesce("n_train", F.lit(0)).alias("n_train"),
-                      F.coalesce("n_test", F.lit(0)).alias("n_test"), "rmse"))
-    return model, report
+    test = _with_scalers(split.filter(F.col("split") == "test"), model.scalers, model.feature_cols)
+    scored = model.trees.transform(test)
+    errors = scored.groupBy("asset").agg(F.sqrt(F.avg(F.pow(F.col("target") - _price(scored), 2))).alias("rmse"))
+    counts = split.groupBy("asset").agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                                        F.count_if(F.col("split") == "test").alias("n_test"))
+    return counts.join(errors, "asset", "left")
+
+
+def forecast(model: PriceModel, snapshots: DataFrame, name: str = "xgboost") -> DataFrame:
+    """Forecasts of ``asset, date, close, features`` rows, shaped like stored model scores."""
+    scored = model.trees.transform(_with_scalers(snapshots, model.scalers, model.feature_cols))
+    return scored.select("asset", "date", F.lit(name).alias("model"), _price(scored).alias("price"),
+                         F.lit(None).cast("int").alias("action_code"), F.col("close").alias("last_close"))

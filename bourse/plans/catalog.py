@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from bourse.functions.names import (
 )
 from bourse.functions.signals import MODEL_KINDS
 from bourse.operators.indicators import FEATURES
-from bourse.session import ensure_checkpoint_dir
+from bourse.session import ensure_checkpoint_dir, scratch_root
 from bourse.sources import tables
 
 # Where catalog images are served from; stored paths keep only their file name.
@@ -70,8 +72,10 @@ def check_registrations(adds: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def catalog_registration(spark: SparkSession, folder: str) -> DataFrame:
-    return check_registrations(tables.read_table(spark, folder, "catalog_adds"),
-                               tables.instruments(spark, folder))
+    """Register the landed batches in a copy of the catalog; return the decisions."""
+    copy = os.path.join(scratch_root(spark, "catalog"), "instruments")
+    tables.instruments(spark, folder).write.parquet(copy)
+    return register_assets(spark, copy, tables.read_table(spark, folder, "catalog_adds"))
 
 
 def register_assets(spark: SparkSession, catalog_path: str, adds: DataFrame) -> DataFrame:

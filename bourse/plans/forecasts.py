@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.signals import (
-    HOLD, MODEL_KINDS, decode_action, deviation_grade, deviation_pct,
+    HOLD, MODEL_KINDS, decode_action, deviation_grade, deviation_pct, trade_signal,
 )
 from bourse.operators import backtest as BT
 from bourse.operators import ensemble as E
+from bourse.session import scratch_root
 from bourse.sources import tables
 
 
@@ -66,8 +69,18 @@ def latest_forecasts(catalog: DataFrame, scores: DataFrame) -> DataFrame:
                     F.coalesce(F.col("action"), F.lit(HOLD)).alias("action")))
 
 
-def daily_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_forecasts(tables.instruments(spark, folder), _scores(spark, folder))
+def daily_forecast_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast every catalog asset, export the predictions as CSV and return them.
+
+    The forecasts are written once to ``out_dir`` (a fresh folder by default)
+    and both the export and the caller read that table.
+    """
+    out_dir = out_dir or scratch_root(spark, "daily-forecast")
+    path = os.path.join(out_dir, "forecasts")
+    latest_forecasts(tables.instruments(spark, folder), _scores(spark, folder)).write.mode("overwrite").parquet(path)
+    predictions = spark.read.parquet(path)
+    export_predictions(predictions, os.path.join(out_dir, "csv"))
+    return predictions
 
 
 def export_predictions(predictions: DataFrame, path: str) -> None:
@@ -102,10 +115,12 @@ def latest_answers(scores: DataFrame) -> DataFrame:
     return wide.select("asset", F.inline(rows))
 
 
-def serve_requests(requests: DataFrame, catalog: DataFrame, scores: DataFrame) -> DataFrame:
+def serve_requests(requests: DataFrame, catalog: DataFrame, scores: DataFrame,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Answer prediction requests by catalog id and model type.
 
     Bad requests are flagged with a status rather than failing the batch.
+    ``keep`` names request columns to carry along.
     """
     raw = F.lower(F.trim(F.col("model_type")))
     default = F.when(F.col("portfolio_id").isNull(), F.lit("ensemble")).otherwise(F.lit("xgboost"))
@@ -125,7 +140,7 @@ def serve_requests(requests: DataFrame, catalog: DataFrame, scores: DataFrame) -
             .select("request_id", "asset_id", "asset_name", "model_type",
                     F.when(ok, F.col("price")).alias("predicted_price"),
                     F.when(ok, F.coalesce(F.col("action"), F.lit(HOLD))).alias("action"),
-                    "status"))
+                    "status", *keep))
 
 
 def predict_request_serving(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,9 +390,60 @@ def summarize_portfolios(served: DataFrame) -> DataFrame:
 
 def portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
     requests = tables.read_table(spark, folder, "predict_requests")
-    served = serve_requests(requests, tables.instruments(spark, folder), _scores(spark, folder))
-    return summarize_portfolios(served.join(requests.select("request_id", "portfolio_id"),
-                                            "request_id"))
+    served = serve_requests(requests, tables.instruments(spark, folder), _scores(spark, folder),
+                            keep=("portfolio_id",))
+    return summarize_portfolios(served)
+
+
+def portfolio_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """One answer per portfolio call: a forecast and action for every asset on its list.
+
+    The call's first request names the model.  Unknown asset ids are listed,
+    and an unknown model gives no forecasts; neither fails the call.
+    """
+    asked = tables.read_table(spark, folder, "predict_requests").filter(F.col("portfolio_id").isNotNull())
+    raw = F.lower(F.trim(F.min_by("model_type", "request_id")))
+    calls = asked.groupBy("portfolio_id").agg(
+        F.when(raw.isNull() | (raw == ""), F.lit("xgboost")).otherwise(raw).alias("model"))
+    names = tables.instruments(spark, folder).select(F.col("id").alias("asset_id"), F.col("name").alias("asset"))
+    answers = latest_answers(_scores(spark, folder)).withColumnRenamed("model_type", "model")
+    known = F.col("asset").isNotNull() & F.col("model").isin("ensemble", *MODEL_KINDS)
+    answer = F.struct(F.col("asset"), F.struct(F.col("price").alias("predicted_price"),
+                                               F.coalesce(F.col("action"), F.lit(HOLD)).alias("action")))
+    return (asked.select("portfolio_id", "asset_id").distinct()
+            .join(calls, "portfolio_id").join(names, "asset_id", "left").join(answers, ["asset", "model"], "left")
+            .groupBy("portfolio_id", "model")
+            .agg(F.map_from_entries(F.collect_list(F.when(known, answer))).alias("results"),
+                 F.array_sort(F.collect_set(F.when(F.col("asset").isNull(), F.col("asset_id")))).alias("unknown_ids"))
+            .select("portfolio_id", "model",
+                    F.when(F.col("model").isin("ensemble", *MODEL_KINDS), F.lit("ok"))
+                    .otherwise(F.lit("unknown_model")).alias("status"), "results", "unknown_ids"))
+
+
+def stored_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade each stored price model's own signals on the closes it saw."""
+    close = F.col("last_close")
+    rows = (_scores(spark, folder)
+            .filter((F.col("model") != "rl") & (close > 0) & ~F.isnan(close) & (close < float("inf")))
+            .groupBy("asset", "model", "date")
+            .agg(F.min_by(F.struct("price", "last_close"), "score_id").alias("seen")))
+    action = F.coalesce(trade_signal(F.col("seen.price"), F.col("seen.last_close")), F.lit(HOLD))
+    signals = rows.select(F.struct("asset", "model").alias("series"), "date",
+                          F.col("seen.last_close").alias("close"), action.alias("action"))
+    return BT.backtest_signals(signals, key="series").select(
+        "series.asset", "series.model", "date", "close", "action", "position", "equity", "reward")
+
+
+def model_vote_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored model, how often its vote is the ensemble's final action."""
+    votes = E.with_votes(_scores(spark, folder)).alias("v")
+    final = E.ensemble_vote(_scores(spark, folder)).alias("f")
+    same = F.col("v.asset").eqNullSafe(F.col("f.asset")) & F.col("v.date").eqNullSafe(F.col("f.date"))
+    return (votes.join(final, same).groupBy("v.model")
+            .agg(F.count(F.lit(1)).alias("scored"), F.count("v.vote").alias("votes"),
+                 F.count_if(F.col("v.vote") == F.col("f.action")).alias("agreements"))
+            .withColumn("agreement_share", F.try_divide("agreements", "votes")))
+
 
 PORTFOLIO_SUMMARY_SQL = f"""
 WITH served AS ({PREDICT_REQUEST_SERVING_SQL})

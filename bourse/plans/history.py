@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.operators import bars as B
 from bourse.operators import indicators as I
+from bourse.session import scratch_root
 from bourse.sources import tables
 
 
@@ -100,8 +103,8 @@ def build_feature_table(spark: SparkSession, folder: str, path: str) -> DataFram
 
 
 def feature_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table (lazy); :func:`build_feature_table` also writes it."""
-    return features(spark, folder)
+    """Build the feature table, write it by asset to a fresh folder and return it."""
+    return build_feature_table(spark, folder, os.path.join(scratch_root(spark, "features"), "table"))
 
 
 def usable(spark: SparkSession, folder: str, include_macd: bool = True) -> DataFrame:

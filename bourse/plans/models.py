@@ -8,40 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.signals import trade_signal
-from bourse.models import jobs, policy
-from bourse.models.trees import TreeParams
+from bourse.models import policy, pooled
+from bourse.models.pooled import TreeParams
 from bourse.operators import datasets as D
+from bourse.operators import ensemble as E
 from bourse.operators import indicators as I
-from bourse.plans import catalog
 from bourse.plans.history import features
 from bourse.session import ensure_checkpoint_dir, scratch_root
 from bourse.sources import tables
 
-SEQUENCE_KINDS = ("gru", "lstm")
-
-
 def _split_rows(feats: DataFrame) -> DataFrame:
     return D.chronological_split(D.next_close_label(D.usable_rows(feats)))
 
 
-def tree_models(feats: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:
-    return jobs.fit_tree_models(_split_rows(feats), params)
-
-
-def boosted_tree_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per asset: trees fitted on the training split, with the hold-out RMSE."""
-    models = tree_models(features(spark, folder))
-    return models.select("asset", "n_train", "n_test", F.col("metric").alias("rmse"),
-                         F.when(F.col("status") == "ok", F.lit("fitted"))
-                         .otherwise(F.col("status")).alias("status"))
-
-
-def _ready(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    resolved = catalog.resolve_models(spark, folder)
-    return (resolved.filter((F.col("model") == kind) & (F.col("status") == "ready"))
-            .select("asset", F.lit(True).alias("_ready")))
-
-
 def checkpointed_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table computed once and saved to the checkpoint folder.
 
@@ -52,56 +31,38 @@ def checkpointed_features(spark: SparkSession, folder: str) -> DataFrame:
     return features(spark, folder).checkpoint(eager=True)
 
 
-def boosted_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest bar of each asset scored by its tree model where one is ready."""
-    feats = checkpointed_features(spark, folder)
-    snaps = I.latest_snapshot(feats)
-    ready = _ready(spark, folder, "xgboost")
-    models = tree_models(feats.join(ready, "asset", "left_semi"))
-    prices = jobs.predict_tree_models(models, snaps.join(ready, "asset", "left_semi"))
-    return (snaps.join(prices, "asset", "left")
-            .select("asset", "date", F.col("close").alias("last_close"), "price",
-                    trade_signal(F.col("price"), F.col("close")).alias("action")))
-
-
-def sequence_models(feats: DataFrame, learner: str = "seq_linear") -> DataFrame:
-    """Sequence models per asset on ten-step windows of its own scaled rows."""
-    return jobs.fit_sequence_models_from_rows(D.minmax_scale(D.usable_rows(feats)), learner)
-
-
-def sequence_model_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per asset: a sequence model on ten-step windows with its validation error."""
-    models = sequence_models(features(spark, folder))
-    return models.select("asset", "n_train", F.col("n_test").alias("n_validation"),
-                         F.col("metric").alias("val_mse"),
-                         F.when(F.col("status") == "ok", F.lit("fitted"))
-                         .otherwise(F.col("status")).alias("status"))
-
-
-def sequence_scores(spark: SparkSession, folder: str, kind: str = "gru",
-                    learner: str = "seq_linear") -> DataFrame:
-    """Each asset's next close from its last ten rows, scaled with the stored scaler."""
-    if kind not in SEQUENCE_KINDS:
-        raise ValueError(f"sequence model kind must be one of {SEQUENCE_KINDS}")
-    feats = checkpointed_features(spark, folder)
-    usable = D.usable_rows(feats)
-    last = I.latest_snapshot(usable).select("asset", F.col("date").alias("end_date"),
-                                            F.col("close").alias("last_close"))
-    resolved = catalog.resolve_models(spark, folder)
-    ready = resolved.filter((F.col("model") == kind) & (F.col("status") == "ready"))
-    chosen = catalog.chosen_scalers(ready, tables.read_table(spark, folder, "scaler_params"))
-    bounds = jobs.scaler_arrays(chosen)
-    inputs = (D.latest_sequence(usable).join(ready.select("asset"), "asset", "left_semi")
-              .join(bounds, "asset", "left")
-              .withColumn("xs", jobs.scale_window(F.col("x"), F.col("f_lo"), F.col("f_hi"))))
-    models = sequence_models(feats.join(ready.select("asset"), "asset", "left_semi"), learner)
-    scaled = jobs.predict_sequence_models(models, inputs, learner)
-    priced = (scaled.join(bounds, "asset", "left")
-              .select("asset", jobs.unscale_price(F.col("price"), F.col("close_lo"),
-                                                  F.col("close_hi")).alias("price")))
-    return (last.join(priced, "asset", "left")
-            .select("asset", "end_date", "last_close", "price",
-                    trade_signal(F.col("price"), F.col("last_close")).alias("action")))
+def trained_price_model(spark: SparkSession, folder: str, path: str,
+                        params: TreeParams = TreeParams()) -> DataFrame:
+    """Fit the price model, save it to ``path`` and return its report per asset."""
+    split = _split_rows(checkpointed_features(spark, folder))
+    pooled.save(pooled.fit(split, params), path)
+    return pooled.evaluate(pooled.load(spark, path), split)
+
+
+def price_model_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset: rows and hold-out error of the saved price model."""
+    return trained_price_model(spark, folder, scratch_root(spark, "price-model"))
+
+
+def trained_model_forecasts(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Each asset's latest bar scored by the saved price model, and the ensemble it votes in.
+
+    Trains and saves a model first unless ``path`` names one.  Its forecast takes
+    the place of the stored tree model's; the other stored scores of the same
+    session vote along.
+    """
+    if path is None:
+        path = scratch_root(spark, "price-model")
+        trained_price_model(spark, folder, path)
+    own = pooled.forecast(pooled.load(spark, path), I.latest_snapshot(D.usable_rows(features(spark, folder))))
+    ensure_checkpoint_dir(spark)
+    own = own.checkpoint()
+    others = tables.model_scores(spark, folder).filter(F.col("model") != "xgboost").join(
+        own.select("asset", "date"), ["asset", "date"], "left_semi").select(*own.columns)
+    voted = E.predict_ensemble(own.unionByName(others))
+    return (own.select("asset", "date", "last_close", F.col("price").alias("model_price"),
+                       trade_signal(F.col("price"), F.col("last_close")).alias("model_action"))
+            .join(voted.select("asset", "date", "predicted_price", "action", "n_votes"), ["asset", "date"]))
 
 
 def policy_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,20 +77,6 @@ def policy_actions(spark: SparkSession, folder: str) -> DataFrame:
     return policy.greedy_actions(I.latest_snapshot(feats), q)
 
 
-def save_models(models: DataFrame, path: str) -> None:
-    """Persist model rows ``(asset, model, feature_cols, ..., payload)``.
-
-    The store is partitioned by model kind and only the kinds being written
-    are replaced, so retraining one kind never duplicates or drops another.
-    """
-    (models.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("model").parquet(path))
-
-
-def load_models(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def save_scalers(scalers: DataFrame, path: str, mode: str = "overwrite") -> None:
     scalers.write.mode(mode).parquet(path)
 
@@ -161,56 +108,51 @@ def model_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return store_listing(spark.read.parquet(files_path), spark.read.parquet(scalers_path))
 
 
+def _failed(feats: DataFrame, kind: str, exc: Exception) -> DataFrame:
+    return feats.select("asset").distinct().select(
+        "asset", F.lit(kind).alias("model"), F.lit(None).cast("long").alias("n_train"),
+        F.lit(None).cast("long").alias("n_test"), F.lit(None).cast("double").alias("metric"),
+        F.lit(f"failed: {type(exc).__name__}").alias("status"))
+
+
+def train_trees(feats: DataFrame, path: str) -> DataFrame:
+    """Fit and save the price model; assets with fewer than two training rows are 'skipped'."""
+    split = _split_rows(feats)
+    pooled.save(pooled.fit(split), path)
+    report = pooled.evaluate(pooled.load(feats.sparkSession, path), split)
+    return report.select("asset", F.lit("xgboost").alias("model"), "n_train", "n_test", F.col("rmse").alias("metric"),
+                         F.when(F.col("n_train") < 2, F.lit("skipped")).otherwise(F.lit("ok")).alias("status"))
+
+
+def train_policy(feats: DataFrame, path: str) -> DataFrame:
+    """Fit and save the trading policy; an asset whose own fit breaks off is 'failed'.
+
+    ``n_train`` counts the asset's transitions; the policy has no test rows.
+    """
+    transitions = D.build_transitions(D.usable_rows(feats))
+    policy.fit_q(transitions).write.mode("overwrite").parquet(path)
+    learned = feats.sparkSession.read.parquet(path).select("asset", F.lit(True).alias("_done")).distinct()
+    return (transitions.groupBy("asset").agg(F.count(F.lit(1)).alias("n_train")).join(learned, "asset", "left")
+            .select("asset", F.lit("rl").alias("model"), "n_train", F.lit(None).cast("long").alias("n_test"),
+                    F.lit(None).cast("double").alias("metric"),
+                    F.when(F.col("_done"), F.lit("ok")).otherwise(F.lit("failed")).alias("status")))
+
+
 def train_all(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Fit every model kind for every asset from one feature build.
 
-    The feature table is written once and read back by all three fits.  Each
-    kind's models are stored; one kind failing does not stop the others,
-    its assets get a 'failed' status row instead.
+    The feature table is written once and read back by all fits.  Each kind's
+    models are stored; one kind failing does not stop the others, its assets
+    get a 'failed' status row instead.
     """
     root = store or scratch_root(spark, "training")
     feats_path = os.path.join(root, "features")
     features(spark, folder).write.mode("overwrite").parquet(feats_path)
     feats = spark.read.parquet(feats_path)
-    models_path = os.path.join(root, "models")
     status = []
-    fits = {"xgboost": lambda: tree_models(feats), "seq_linear": lambda: sequence_models(feats)}
-    for kind, fit in fits.items():
+    for kind, train in (("xgboost", train_trees), ("rl", train_policy)):
         try:
-            save_models(fit(), models_path)
-            status.append(load_models(spark, models_path).filter(F.col("model") == kind)
-                          .select("asset", "model", "n_train", "n_test", "metric", "status"))
+            status.append(train(feats, os.path.join(root, kind)))
         except Exception as exc:  # a failing learner must not stop the others
-            status.append(feats.select("asset").distinct().select(
-                "asset", F.lit(kind).alias("model"), F.lit(None).cast("long").alias("n_train"),
-                F.lit(None).cast("long").alias("n_test"), F.lit(None).cast("double").alias("metric"),
-                F.lit(f"failed: {type(exc).__name__}").alias("status")))
-    try:
-        q = policy.fit_q(D.build_transitions(D.usable_rows(feats)))
-        q.write.mode("overwrite").parquet(os.path.join(root, "policy"))
-        rl = (spark.read.parquet(os.path.join(root, "policy")).groupBy("asset")
-              .agg(F.sum("n").alias("n_train"), F.count(F.lit(1)).alias("n_test"))
-              .select("asset", F.lit("rl").alias("model"), "n_train", "n_test",
-                      F.lit(None).cast("double").alias("metric"), F.lit("ok").alias("status")))
-        status.append(rl)
-    except Exception as exc:  # a failing policy fit must not stop the others
-        status.append(feats.select("asset").distinct().select(
-            "asset", F.lit("rl").alias("model"), F.lit(None).cast("long").alias("n_train"),
-            F.lit(None).cast("long").alias("n_test"), F.lit(None).cast("double").alias("metric"),
-            F.lit(f"failed: {type(exc).__name__}").alias("status")))
-    out = status[0]
-    for s in status[1:]:
-        out = out.unionByName(s)
-    return out
-
-
-def pooled_tree_fit(spark: SparkSession, folder: str, params: TreeParams = TreeParams()) -> DataFrame:
-    """One MLlib tree model over all assets (per-asset scaled); per-asset hold-out RMSE.
-
-    The alternative to per-asset models for universes too large to fit one
-    model each.
-    """
-    from bourse.models.pooled import fit_pooled_trees
-
-    _, report = fit_pooled_trees(_split_rows(features(spark, folder)), params)
-    return report
+            status.append(_failed(feats, kind, exc))
+    return status[0].unionByName(status[1])

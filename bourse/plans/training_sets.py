@@ -259,4 +259,4 @@ def scaler_drift(spark: SparkSession, folder: str) -> DataFrame:
     stale = (F.col("current_lo") < F.col("stored_lo")) | (F.col("current_hi") > F.col("stored_hi"))
     return (stored.join(current, ["asset", "column_name"], "left")
             .select("asset", "model", "column_name", "stored_lo", "stored_hi", "current_lo",
-                    "current_hi", F.coalesce(stale, F.lit(False)).alias("stale")))
+                    "current_hi", stale.alias("stale")))

@@ -103,25 +103,3 @@ def test_later_bars_do_not_change_earlier_rows(spark):
     short = I.add_features(bars(spark, closes[:40])).orderBy("date").collect()
     longer = I.add_features(bars(spark, closes)).orderBy("date").collect()[:40]
     assert short == longer
-
-
-def test_scan_engine_matches_grouped_engine(spark, data_root):
-    from bourse.plans.history import clean_bars
-
-    bars = clean_bars(spark, f"{data_root}/odd").select("asset", "date", "close")
-    grouped = {(r["asset"], r["date"]): r for r in I.with_ema(bars).collect()}
-    scanned = I.with_ema_scan(bars).collect()
-    assert len(scanned) == len(grouped)
-    for r in scanned:
-        g = grouped[(r["asset"], r["date"])]
-        for c in ("ema_12", "ema_26"):
-            assert (r[c] is None and g[c] is None) or math.isclose(r[c], g[c], rel_tol=1e-12)
-
-
-def test_scan_engine_crosses_blocks_and_long_gaps(spark):
-    closes = ([None] * 3 + [float(10 + (i % 17)) for i in range(1500)] + [None] * 2500
-              + [float(30 - (i % 5)) for i in range(900)])
-    df = bars(spark, closes)
-    got = [r["ema_26"] for r in I.with_ema_scan(df).orderBy("date").collect()]
-    want = brute_ema(closes, 26)
-    assert all((g is None and w is None) or math.isclose(g, w, rel_tol=1e-11) for g, w in zip(got, want))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import csv
 import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bourse.plans import catalog, csv_load, forecasts, history
@@ -107,3 +109,65 @@ def test_portfolio_answers_every_asset(spark, data_root):
     got = {r["asset"]: r for r in forecasts.predict_portfolio(scores, wanted).collect()}
     assert got["NOPE"]["action"] == "Hold" and got["NOPE"]["status"] == "no_scores"
     assert got["QMIDX"]["status"] == "ok"
+
+
+def test_cluster_without_shared_folder_is_an_error():
+    from types import SimpleNamespace
+
+    from bourse.session import ensure_checkpoint_dir
+
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077")
+    cluster = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_dir(cluster)
+
+
+def test_half_visible_refresh_is_completed_by_a_rerun(spark, data_root):
+    from bourse.plans import ingest as P
+    from bourse.sources import tables
+
+    folder = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="refresh-")
+    bars = os.path.join(root, "bars")
+    history, feed, catalog = (t(spark, folder) for t in (tables.bar_history, tables.bar_feed, tables.instruments))
+    P.initialize_bars_table(history, bars)
+    out = P.run_daily_refresh(spark, bars, feed, catalog, root)
+    report = spark.read.parquet(out["report"]).collect()
+    # keep only one late session of the run, as if a write had been cut off
+    part = os.path.join(bars, f"run={P.TODAY}")
+    late = spark.createDataFrame(spark.read.parquet(part).orderBy("date", ascending=False).limit(1).collect())
+    late.write.mode("overwrite").parquet(part)
+    P.run_daily_refresh(spark, bars, feed, catalog, root)
+    got, want = spark.read.parquet(bars).drop("run"), P.refreshed_bars(spark, folder)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert sorted(spark.read.parquet(out["report"]).collect()) == sorted(report)
+
+
+def test_feed_joins_need_no_broadcast(spark, data_root):
+    """With automatic broadcasts off, no hint brings one back."""
+    from bourse.plans import ingest as P
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for query in (P.planned_feed_rows, P.merged_bars, P.refreshed_bars, P.refresh_report):
+            plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_model_votes_and_stored_backtests(spark):
+    """Made-up scores: a lone voter agrees with itself, and rewards add up to the gain."""
+    from bourse.plans import forecasts as P
+
+    day = dt.date(2024, 1, 1)
+    close = [10.0, 11.0, 12.0, 11.0, 13.0]
+    rows = [(i, "A", day + dt.timedelta(days=i), "gru", close[i % 5] * (1.1 if i % 2 else 0.9), None, close[i % 5])
+            for i in range(20)]
+    root = tempfile.mkdtemp(prefix="scores-")
+    spark.createDataFrame(rows, "score_id long, asset string, date date, model string, price double, "
+                                "action_code int, last_close double").write.parquet(f"{root}/model_scores.parquet")
+    vote = P.model_vote_agreement(spark, root).first()
+    assert (vote["scored"], vote["votes"], vote["agreements"], vote["agreement_share"]) == (20, 20, 20, 1.0)
+    curve = P.stored_model_backtest(spark, root).orderBy("date").collect()
+    assert len(curve) == 9 and abs(sum(r["reward"] for r in curve) - (curve[-1]["equity"] - 10_000)) < 1e-6

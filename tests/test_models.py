@@ -1,37 +1,13 @@
-"""Learners: fixed seeds repeat, learnable series beat the mean, policies act."""
+"""Models: saved ones forecast alike, scalers belong to their model, policies act."""
 
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
-import numpy as np
 import pytest
 
-from bourse.models import policy, sequence, trees
-from bourse.models.codec import from_bytes, to_bytes
-
-
-def test_trees_learn_and_repeat():
-    rng = np.random.default_rng(1)
-    X = rng.normal(size=(400, 9))
-    y = 2.0 * X[:, 1] + 0.05 * rng.normal(size=400)
-    params = trees.TreeParams(n_trees=100)
-    m1 = trees.fit(X[:320], y[:320], params)
-    m2 = from_bytes(to_bytes(trees.fit(X[:320], y[:320], params)))
-    p1, p2 = trees.predict(m1, X[320:]), trees.predict(m2, X[320:])
-    assert np.array_equal(p1, p2)
-    rmse = np.sqrt(np.mean((p1 - y[320:]) ** 2))
-    assert rmse < np.sqrt(np.mean((y[:320].mean() - y[320:]) ** 2)) / 3
-
-
-def test_sequence_learner_early_stops_and_repeats():
-    rng = np.random.default_rng(2)
-    x = rng.uniform(size=(120, 10, 9))
-    y = x[:, -1, 1] * 0.8 + 0.1
-    w1, v1 = sequence.fit_linear(x[:100], y[:100], x[100:], y[100:])
-    w2, v2 = sequence.fit_linear(x[:100], y[:100], x[100:], y[100:])
-    assert v1 == v2 and v1 < np.var(y[100:])
-    assert np.allclose(sequence.predict_linear(w1, x[:3]), sequence.predict_linear(w2, x[:3]))
+from bourse.models import policy, pooled
 
 
 def test_policy_prefers_rewarded_action(spark):
@@ -53,66 +29,60 @@ def test_policy_prefers_rewarded_action(spark):
     assert got == {"A": 1, "B": 0}
 
 
-def test_pooled_trees_fit_every_asset(spark, data_root):
-    from bourse.models.pooled import fit_pooled_trees
+@pytest.fixture(scope="module")
+def split(spark, data_root):
     from bourse.operators import datasets as D
     from bourse.plans.history import features
 
-    split = D.chronological_split(D.next_close_label(D.usable_rows(
-        features(spark, f"{data_root}/sf0.001"))))
-    model, report = fit_pooled_trees(split, trees.TreeParams(n_trees=5, max_depth=3))
-    rows = report.collect()
-    assert len(rows) == split.select("asset").distinct().count()
-    assert all(r["rmse"] is not None and r["rmse"] >= 0 for r in rows)
-    assert model.getNumTrees == 5
+    return D.chronological_split(D.next_close_label(D.usable_rows(
+        features(spark, f"{data_root}/sf0.001")))).cache()
 
 
-def test_store_rerun_replaces_only_that_kind(spark):
-    import tempfile
+def test_saved_price_model_forecasts_alike(spark, split):
+    path = tempfile.mkdtemp(prefix="price-model-")
+    model = pooled.fit(split, pooled.TreeParams(n_trees=5, max_depth=3))
+    pooled.save(model, path)
+    loaded = pooled.load(spark, path)
+    report = pooled.evaluate(loaded, split).collect()
+    assert len(report) == split.select("asset").distinct().count()
+    assert all(r["rmse"] is not None and r["rmse"] >= 0 for r in report)
+    rows = split.select("asset", "date", "close", "features")
+    before, after = pooled.forecast(model, rows), pooled.forecast(loaded, rows)
+    assert before.exceptAll(after).count() == 0 and after.count() == rows.count()
 
-    from bourse.plans.models import load_models, save_models
 
-    path = tempfile.mkdtemp(prefix="store-") + "/models"
-    schema = "asset string, model string, n_train long, payload binary"
-    save_models(spark.createDataFrame([("A", "xgboost", 10, b"x"), ("A", "seq_linear", 9, b"s")], schema), path)
-    save_models(spark.createDataFrame([("A", "xgboost", 11, b"y")], schema), path)
-    rows = sorted((r["model"], r["n_train"]) for r in load_models(spark, path).collect())
-    assert rows == [("seq_linear", 9), ("xgboost", 11)]
+def test_forecasts_use_the_scalers_of_the_fit(spark, split):
+    """Shifting an asset's prices and its scaler alike must shift its forecasts alike."""
+    from pyspark.sql import functions as F
 
-
-def test_in_group_windows_equal_sequence_samples(spark, data_root):
-    import numpy as np
-
-    from bourse.models.jobs import windows_from_rows
-    from bourse.operators import datasets as D
-    from bourse.plans.history import features
-
-    scaled = D.minmax_scale(D.usable_rows(features(spark, f"{data_root}/sf0.001")))
-    samples = D.build_sequences(scaled).toPandas()
-    rows = scaled.toPandas()
-    for asset, g in rows.groupby("asset"):
-        g = g.sort_values("date")
-        x, y, train = windows_from_rows(np.stack(g["features_scaled"].values), g["close_scaled"].to_numpy())
-        s = samples[samples["asset"] == asset].sort_values("date")
-        assert len(s) == len(y)
-        assert np.allclose(np.stack([np.stack(v) for v in s["x"].values]), x)
-        assert np.allclose(s["y"].to_numpy(), y)
-        assert list(s["split"] == "train") == list(train)
+    model = pooled.fit(split, pooled.TreeParams(n_trees=5, max_depth=3))
+    rows = split.select("asset", "date", "close", "features")
+    wider = pooled.PriceModel(model.trees, model.feature_cols, model.scalers.withColumns(
+        {c: F.when(F.col("column_name") == "close", F.col(c) * 2).otherwise(F.col(c)) for c in ("lo", "hi")}))
+    both = pooled.forecast(model, rows).alias("a").join(pooled.forecast(wider, rows).alias("b"), ["asset", "date"])
+    assert both.filter(F.abs(F.col("b.price") - 2 * F.col("a.price")) > 1e-6).count() == 0
+    typical = pooled.forecast(model, rows).selectExpr("percentile(abs(price / last_close - 1), 0.5)").first()[0]
+    assert typical < 0.2
 
 
 def test_training_run_isolates_a_failing_kind(spark, data_root, monkeypatch):
-    import tempfile
-
     from bourse.plans import models as M
 
-    def broken(feats, params=None):
+    def broken(split, params=None):
         raise RuntimeError("learner unavailable")
 
-    monkeypatch.setattr(M, "tree_models", broken)
-    store = tempfile.mkdtemp(prefix="train-")
-    out = M.train_all(spark, f"{data_root}/sf0.001", store=store).collect()
+    monkeypatch.setattr(M.pooled, "fit", broken)
+    out = M.train_all(spark, f"{data_root}/sf0.001", store=tempfile.mkdtemp(prefix="train-")).collect()
     by_kind = {}
     for r in out:
         by_kind.setdefault(r["model"], set()).add(r["status"])
-    assert by_kind["xgboost"] == {"failed: RuntimeError"}
-    assert "ok" in by_kind["seq_linear"] and by_kind["rl"] == {"ok"}
+    assert by_kind == {"xgboost": {"failed: RuntimeError"}, "rl": {"ok"}}
+
+
+def test_one_broken_asset_leaves_the_policies_of_others(spark):
+    day = dt.date(2024, 1, 1)
+    state = [0.01, 1.0, 1.0, 1.0, 0.1, 0.1, 0.1, 50.0, 0.0]
+    rows = [(a, day, state if a == "A" else None, 0, 1, 0.01, state, True) for a in ("A", "B")]
+    t = spark.createDataFrame(rows, "asset string, date date, state array<double>, position int, "
+                                    "action int, reward double, next_state array<double>, terminal boolean")
+    assert {r["asset"] for r in policy.fit_q(t).collect()} == {"A"}
