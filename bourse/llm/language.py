@@ -90,9 +90,9 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 20.0, batch: int = 64,
+def train(texts: list[str], labels: list[str], steps: int = 1500, rate: float = 20.0, batch: int = 64,
           seed: int = 42) -> LanguageModel:
-    """Fit embeddings and softmax; every fifth text calibrates instead of training."""
+    """Fit embeddings and softmax in about ``steps`` batches; every fifth text calibrates instead."""
     languages = sorted(set(labels))
     x = np.zeros((2 * len(texts), SLOTS), np.float32)
     y, held = np.zeros(len(x), np.int64), np.zeros(len(x), bool)
@@ -114,6 +114,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 2
     weights = np.zeros((DIMENSIONS, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
     own = np.flatnonzero(~held) if not held.all() else np.arange(len(y))
+    epochs = -(-steps * batch // len(own))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for chosen in np.array_split(random.permutation(own), max(1, len(own) // batch)):

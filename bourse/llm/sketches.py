@@ -41,7 +41,7 @@ def sketch(text: bytes, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE)
     for place in range(length):
         mixed = (mixed ^ hashes[place:place + count]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    kept = mixed[mixed < np.uint64(2**64 // scale)]
+    kept = mixed[mixed <= np.uint64(2**64 // scale - 1)]
     return np.unique(kept) if len(kept) else mixed.min(keepdims=True)
 
 
