@@ -1,10 +1,11 @@
 """Choose branches of reply trees and format them as training conversations.
 
-Messages point at the message they reply to.  Paths from the root are found by
-joining the table with itself: each round appends to every path the path of the
-message it starts from, so the length doubles and few rounds are needed.
-Branches are ranked by the sum of their messages' scores, and the best of each
-conversation are formatted.
+Messages point at the message they reply to.  Joining the table with itself gives
+each message the one it replies to, then the one two steps up, four steps up and
+so on, with the scores summed on the way, so even long threads take few rounds.
+Branches are ranked by the sum of their messages' scores.  The best of each
+conversation are then walked from leaf to root over the same steps, which meets
+every message once, and formatted.
 
 Each turn becomes ``<|im_start|>role``, a line feed, the text, ``<|im_end|>`` and a
 line feed.  A backslash is put into every ``<|`` of a text, and one more where there
@@ -27,36 +28,44 @@ from bourse.llm.common import stored
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def branches(messages: DataFrame) -> DataFrame:
-    """``conv_id, node, path, score`` for each message nobody replied to; ``path`` begins at the root.
+def _same(conv_a: str, conv_b: str, a: str, b: str) -> Column:
+    return F.col(conv_a).eqNullSafe(F.col(conv_b)) & (F.col(a) == F.col(b))
 
-    ``messages`` has ``conv_id, node, parent, score``, with ``node`` unique in a conversation.
+
+def branches(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """``conv_id, node, score, length`` of each branch by its last message, and the steps up.
+
+    ``messages`` has ``conv_id, node, parent, score``, with ``node`` unique in a
+    conversation.  Table ``k`` of the steps has, as ``up``, the message ``2**k`` above.
     """
-    nodes = messages.select("conv_id", "node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
-    total = nodes.count()
-    paths = nodes.select("conv_id", "node", F.col("parent").alias("top"), "score", F.array("node").alias("path"))
-    length = 1
-    while length <= total:
-        paths = stored(paths, "reply-paths")
-        if not paths.where("top is not null").limit(1).count():
-            break
-        p, q = paths.alias("p"), paths.alias("q")
-        paths = p.join(q, F.col("p.conv_id").eqNullSafe(F.col("q.conv_id")) & (F.col("p.top") == F.col("q.node")), "left").select(
-            "p.conv_id", "p.node", F.col("q.top").alias("top"),
-            (F.col("p.score") + F.coalesce("q.score", F.lit(0.0))).alias("score"),
-            F.concat(F.coalesce("q.path", F.slice("p.path", 1, 0)), "p.path").alias("path"))
-        length *= 2
-    replied = nodes.where("parent is not null").select(F.col("conv_id").alias("c"), F.col("parent").alias("n")).distinct()
-    return paths.where("top is null").join(
-        replied, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("node") == F.col("n")), "left_anti").select(
-        "conv_id", "node", "path", "score")
+    nodes = messages.select("conv_id", "node", F.col("parent").alias("up"),
+                            F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"), F.lit(1).alias("length"))
+    level, steps = stored(nodes, "replies"), []
+    total = level.count()
+    while 2 ** len(steps) <= total and level.where("up is not null").limit(1).count():
+        steps.append(level)
+        higher = level.where("up is not null").alias("p").join(
+            level.alias("q"), _same("p.conv_id", "q.conv_id", "p.up", "q.node"), "left").select(
+            "p.conv_id", "p.node", "q.up", (F.col("p.score") + F.coalesce("q.score", F.lit(0.0))).alias("score"),
+            (F.col("p.length") + F.coalesce("q.length", F.lit(0))).alias("length"))
+        level = stored(level.where("up is null").unionByName(higher), "replies")
+    replied = nodes.select(F.col("conv_id").alias("c"), F.col("up").alias("n")).where("n is not null").distinct()
+    leaves = level.where("up is null").join(replied, _same("conv_id", "c", "node", "n"), "left_anti")
+    return leaves.drop("up"), steps
 
 
 def best_conversations(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
     """``conv_id, leaf, rank, turns`` of the best branches; ``turns`` is an array of ``role, text``."""
-    order = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc(F.size("path")), "node")
-    chosen = branches(messages).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_conversation)
-    steps = chosen.select("conv_id", F.col("node").alias("leaf"), "rank", F.posexplode("path").alias("place", "step"))
+    order = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "node")
+    leaves, ups = branches(messages)
+    steps = (leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_conversation)
+             .select("conv_id", F.col("node").alias("leaf"), "rank", F.col("node").alias("step"), F.lit(0).alias("place")))
+    for k, up in reversed(list(enumerate(ups))):
+        here = F.struct("step", "place")
+        above = F.struct(F.col("up").alias("step"), (F.col("place") - 2 ** k).alias("place"))
+        steps = steps.join(up.where("up is not null").select(F.col("conv_id").alias("c"), F.col("node").alias("n"), "up"),
+                           _same("conv_id", "c", "step", "n"), "left").select(
+            "conv_id", "leaf", "rank", F.inline(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, above))))
     said = messages.select(F.col("conv_id").alias("c"), F.col("node").alias("n"),
                            F.regexp_replace(F.coalesce("role", F.lit("")), r"\R", " ").alias("role"),
                            F.coalesce("text", F.lit("")).alias("text"))
