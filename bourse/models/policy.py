@@ -91,7 +91,9 @@ def fit_q(transitions: DataFrame, rounds: int = ROUNDS, discount: float = DISCOU
                 raise ValueError("transitions without a state or reward")
             return _value_iteration(pdf, rounds, discount)
         except (ArithmeticError, LookupError, TypeError, ValueError):
-            return pd.DataFrame({c.split()[0]: [] for c in Q_SCHEMA.split(", ")})
+            return pd.DataFrame({"asset": pd.Series(dtype=str), "state": pd.Series(dtype="int32"),
+                                 "action": pd.Series(dtype="int32"), "q": pd.Series(dtype=float),
+                                 "n": pd.Series(dtype="int64")})
 
     return model.groupBy("asset").applyInPandas(solve, Q_SCHEMA)
 
