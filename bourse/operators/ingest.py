@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.dates import is_trading_day, session_date, wall_clock_micros
 from bourse.functions.names import name_from_ticker
+from bourse.functions.signals import valid_price
 from bourse.operators.bars import BAR_COLUMNS, dedup_bars
 
 FULL, INCREMENTAL, UP_TO_DATE = "full", "incremental", "up_to_date"
@@ -203,3 +204,35 @@ def ingest_report(catalog: DataFrame, history: DataFrame, feed: DataFrame, today
                     (F.coalesce("_stored", F.lit(0)) + F.col("inserted")).cast("bigint").alias("total"),
                     F.greatest("last_date", "_new_last").alias("latest_date"),
                     note.alias("note")))
+
+
+def reconcile_vendor(history: DataFrame, feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Stored sessions that the vendor's latest delivery would fill or contradicts.
+
+    The vendor's view of a session is its last delivery with a valid close.  A
+    finding is a ``gap`` without a stored bar, ``no_close`` where the stored close
+    is missing or not positive, or ``differs``.  Only sessions from an asset's
+    first to its last stored date count.  Both sides are reduced to one row per
+    session before they meet.
+    """
+    micros = F.coalesce(wall_clock_micros(F.col("received_at")) + F.lit(_TIME_OFFSET), F.lit(0))
+    latest = (dated_feed(feed).filter(valid_price(F.col("close")))
+              .select("ticker", "date", "close", arrival_key(1, micros, F.col("feed_row_id")).alias("_key"))
+              .groupBy("ticker", "date").agg(F.max_by("close", "_key").alias("vendor_close"), F.max("_key").alias("_key"))
+              .join(_symbols(catalog), "ticker").select("asset", "date", "vendor_close", "_key"))
+    stored = dedup_bars(history).select("asset", "date", F.lit(True).alias("_stored"), _no_nan("close"))
+    asset = Window.partitionBy("asset")
+    stored_date = F.when(F.col("_stored"), F.col("date"))
+    close, vendor = F.col("stored_close"), F.col("vendor_close")
+    finding = (F.when(F.col("_stored").isNull(), F.lit("gap"))
+               .when(close.isNull() | (close <= 0), F.lit("no_close"))
+               .when(close != vendor, F.lit("differs")))
+    return (latest.unionByName(stored, allowMissingColumns=True)
+            .groupBy("asset", "date")
+            .agg(F.max("_stored").alias("_stored"), F.max("close").alias("stored_close"),
+                 F.max_by("vendor_close", "_key").alias("vendor_close"))
+            .withColumns({"_first": F.min(stored_date).over(asset), "_last": F.max(stored_date).over(asset)})
+            .filter(vendor.isNotNull() & F.col("date").between(F.col("_first"), F.col("_last")))
+            .withColumn("finding", finding).filter(F.col("finding").isNotNull())
+            .select("asset", "date", "finding", "stored_close", "vendor_close",
+                    F.when(F.col("finding") == "differs", vendor / close).alias("ratio")))

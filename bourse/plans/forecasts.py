@@ -12,6 +12,8 @@ from bourse.functions.signals import (
 )
 from bourse.operators import backtest as BT
 from bourse.operators import ensemble as E
+from bourse.operators import evaluation as V
+from bourse.plans.ingest import REFRESHED_BARS_SQL, refreshed_bars
 from bourse.session import scratch_root
 from bourse.sources import tables
 
@@ -458,3 +460,31 @@ FROM served s JOIN predict_requests r USING (request_id)
 WHERE r.portfolio_id IS NOT NULL
 GROUP BY r.portfolio_id
 """
+
+
+def forecast_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored forecasts against the closes that followed, per model and for the ensemble."""
+    return V.forecast_scorecard(_scores(spark, folder), refreshed_bars(spark, folder))
+
+
+FORECAST_SCORECARD_SQL = f"""
+WITH {_ENSEMBLE_CTE},
+later AS (SELECT asset, date, close FROM ({REFRESHED_BARS_SQL}) AS bars
+          WHERE close > 0 AND NOT isnan(close) AND NOT isinf(close)),
+given AS (
+  SELECT asset, date, model, price, vote AS action, last_close FROM voted
+  UNION ALL SELECT asset, date, 'ensemble', predicted_price, action, last_close FROM decided),
+judged AS (
+  SELECT g.*, CASE WHEN last_close > 0 AND NOT isnan(last_close) AND NOT isinf(last_close) THEN l.close END AS actual
+  FROM given g ASOF LEFT JOIN later l ON g.asset = l.asset AND g.date < l.date),
+flagged AS (
+  SELECT *, actual IS NOT NULL AND price > 0 AND NOT isnan(price) AND NOT isinf(price) AS priced,
+         actual IS NOT NULL AND action IN ('Buy', 'Sell') AS called FROM judged)
+SELECT model, count(*) FILTER (priced) AS n_prices,
+  avg(abs(price - actual) / actual * 100) FILTER (priced) AS error_pct,
+  avg(abs(last_close - actual) / actual * 100) FILTER (priced) AS naive_pct,
+  count(*) FILTER (called) AS n_calls,
+  avg(CASE WHEN action = 'Buy' AND actual > last_close OR action = 'Sell' AND actual < last_close THEN 1.0::DOUBLE ELSE 0 END)
+    FILTER (called) AS hit_rate
+FROM flagged GROUP BY model
+"""

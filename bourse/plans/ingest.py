@@ -54,6 +54,12 @@ def refresh_report(spark: SparkSession, folder: str, today: str = TODAY) -> Data
     return G.ingest_report(catalog, history, feed, today)
 
 
+def vendor_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored sessions to repair: gaps, missing closes and prices the vendor has restated."""
+    history, feed, catalog = _inputs(spark, folder)
+    return G.reconcile_vendor(history, feed, catalog)
+
+
 def refreshed_features(spark: SparkSession, folder: str, today: str = TODAY) -> DataFrame:
     """The nine indicators over the history as it stands after the refresh."""
     return I.add_features(refreshed_bars(spark, folder, today))
@@ -213,3 +219,21 @@ SELECT p.asset, p.mode, coalesce(f.fetched, 0) AS fetched, coalesce(f.inserted,
             ELSE 'updated' END AS note
 FROM planned p LEFT JOIN fetched f ON f.asset = p.asset LEFT JOIN stored s ON s.asset = p.asset
 """
+
+VENDOR_RECONCILIATION_SQL = f"""
+WITH {_PLAN_CTE}, {_CLEAN_CTE},
+vendor AS (
+  SELECT asset, date, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset, date ORDER BY received_at DESC NULLS LAST, feed_row_id DESC) AS rn
+    FROM matched WHERE date IS NOT NULL AND close > 0 AND NOT isnan(close) AND NOT isinf(close)) WHERE rn = 1),
+span AS (SELECT asset, min(date) AS lo, max(date) AS hi FROM clean GROUP BY asset),
+met AS (
+  SELECT v.asset, v.date, v.close AS vendor_close, CASE WHEN NOT isnan(c.close) THEN c.close END AS stored_close,
+         CASE WHEN c.asset IS NULL THEN 'gap' WHEN c.close IS NULL OR isnan(c.close) OR c.close <= 0 THEN 'no_close'
+              WHEN c.close <> v.close THEN 'differs' END AS finding
+  FROM vendor v JOIN span s ON s.asset = v.asset AND v.date BETWEEN s.lo AND s.hi
+  LEFT JOIN clean c ON c.asset = v.asset AND c.date = v.date)
+SELECT asset, date, finding, stored_close, vendor_close,
+       CASE WHEN finding = 'differs' THEN vendor_close / stored_close END AS ratio
+FROM met WHERE finding IS NOT NULL
+"""

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.signals import trade_signal
-from bourse.models import policy, pooled
+from bourse.models import policy, pooled, walk_forward
 from bourse.models.pooled import TreeParams
 from bourse.operators import datasets as D
 from bourse.operators import ensemble as E
 from bourse.operators import indicators as I
-from bourse.plans.history import features
+from bourse.operators.bars import series_window
+from bourse.plans.history import features, usable
 from bourse.session import ensure_checkpoint_dir, scratch_root
 from bourse.sources import tables
 
@@ -156,3 +157,10 @@ def train_all(spark: SparkSession, folder: str, store: str | None = None) -> Dat
         except Exception as exc:  # a failing learner must not stop the others
             status.append(_failed(feats, kind, exc))
     return status[0].unionByName(status[1])
+
+
+def walk_forward_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year forecast by a model of the years before it, next to repeating the last close."""
+    ensure_checkpoint_dir(spark)
+    rows = usable(spark, folder, include_macd=False).withColumn("target_date", F.lead("date").over(series_window()))
+    return walk_forward.evaluate_years(D.next_close_label(rows, with_vector=False))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bourse.operators import backtest as BT
 from bourse.operators import datasets as D
+from bourse.operators import evaluation as V
 from bourse.operators import standins as S
 from bourse.plans.history import usable
 from bourse.sources import tables
@@ -260,3 +261,53 @@ def scaler_drift(spark: SparkSession, folder: str) -> DataFrame:
     return (stored.join(current, ["asset", "column_name"], "left")
             .select("asset", "model", "column_name", "stored_lo", "stored_hi", "current_lo",
                     "current_hi", stale.alias("stale")))
+
+
+def universe_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade the stand-in ensemble's signals on all assets from one account."""
+    return V.trade_universe(S.ensemble_signal(usable(spark, folder, include_macd=False)))
+
+
+UNIVERSE_BACKTEST_SQL = f"""
+WITH {_USABLE_CTE}, bt AS ({MA_ENSEMBLE_BACKTEST_SQL}),
+days AS (
+  SELECT b.date, count(*) AS active, count(*) FILTER (position = 1) AS held,
+    coalesce(avg(next_close / u.close - 1) FILTER (position = 1), 0) AS portfolio_return,
+    avg(next_close / u.close - 1) AS market_return
+  FROM bt b JOIN usable u ON u.asset IS NOT DISTINCT FROM b.asset AND u.date = b.date GROUP BY b.date),
+run AS (
+  SELECT *, 10000 * product(1 + portfolio_return) OVER w AS equity, 10000 * product(1 + market_return) OVER w AS market_equity
+  FROM days WINDOW w AS (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT *, equity / greatest(10000, max(equity) OVER (
+  ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 1 AS drawdown FROM run
+"""
+
+
+def signal_rule_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """The moving-average rule that suited each asset's older history, tried on the latest fifth."""
+    return V.tune_signal_rule(usable(spark, folder, include_macd=False))
+
+
+SIGNAL_RULE_TUNING_SQL = f"""
+WITH {_USABLE_CTE},
+parts AS (SELECT *, k > n - (n + 4) // 5 AS test FROM usable),
+numbered AS (
+  SELECT asset, date, close, ma_5, ma_10, ma_20, test, row_number() OVER p AS i, lead(close) OVER p AS following,
+         count(*) OVER (PARTITION BY asset, test) AS m
+  FROM parts WINDOW p AS (PARTITION BY asset, test ORDER BY date)),
+rules AS (SELECT w, b::DOUBLE AS b FROM unnest([5, 10, 20]) AS x(w), unnest([0.005, 0.01, 0.02, 0.05]) AS y(b)),
+acting AS (
+  SELECT *, CASE w WHEN 5 THEN ma_5 WHEN 10 THEN ma_10 ELSE ma_20 END AS ma
+  FROM numbered, rules WHERE i BETWEEN 11 AND m - 1),
+traded AS (
+  SELECT *, CASE WHEN last_value(CASE WHEN ma > close * (1 + b) THEN 1 WHEN ma < close * (1 - b) THEN 0 END IGNORE NULLS)
+           OVER (PARTITION BY asset, test, w, b ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) = 1
+         THEN following / close ELSE 1 END AS growth FROM acting),
+results AS (
+  SELECT asset, w, b, 10000 * product(growth) FILTER (NOT test) AS tuning_equity,
+    10000 * product(growth) FILTER (test) AS test_equity,
+    10000 * (arg_max(following, date) FILTER (test)) / (arg_min(close, date) FILTER (test)) AS hold_equity
+  FROM traded GROUP BY asset, w, b HAVING bool_or(test) AND NOT bool_and(test))
+SELECT asset, w::INT AS "window", b AS band, tuning_equity, test_equity, hold_equity FROM results
+QUALIFY row_number() OVER (PARTITION BY asset ORDER BY round(tuning_equity, 2) DESC, w, b) = 1
+"""

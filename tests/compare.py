@@ -51,7 +51,7 @@ def _key(row, idx):
 def assert_same_rows(spark_df, con, sql: str, keys: list[str], rel=1e-9, abs_=1e-9):
     cols = spark_df.columns
     got = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
-    res = con.sql(f"SELECT {', '.join(cols)} FROM ({sql})")
+    res = con.sql(f"SELECT {', '.join(f'\"{c}\"' for c in cols)} FROM ({sql})")
     want = [tuple(_norm(x) for x in r) for r in res.fetchall()]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     idx = [cols.index(k) for k in keys]

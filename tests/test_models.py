@@ -86,3 +86,25 @@ def test_one_broken_asset_leaves_the_policies_of_others(spark):
     t = spark.createDataFrame(rows, "asset string, date date, state array<double>, position int, "
                                     "action int, reward double, next_state array<double>, terminal boolean")
     assert {r["asset"] for r in policy.fit_q(t).collect()} == {"A"}
+
+
+def test_later_bars_leave_a_year_as_it_was(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from bourse.models.walk_forward import evaluate_years
+    from bourse.operators import datasets as D
+    from bourse.operators.bars import series_window
+    from bourse.plans.history import usable
+
+    rows = usable(spark, f"{data_root}/sf0.001", include_macd=False)
+
+    def judged(bars):
+        dated = bars.withColumn("target_date", F.lead("date").over(series_window()))
+        return {r["year"]: r for r in evaluate_years(D.next_close_label(dated, with_vector=False)).collect()}
+
+    every, until = judged(rows), judged(rows.filter("date < '2022-01-01'"))
+    assert set(until) == {y for y in every if y < 2022} and len(until) > 2
+    for year, row in until.items():
+        assert (row["n_train"], row["n_test"]) == (every[year]["n_train"], every[year]["n_test"])
+        assert row["model_error"] == pytest.approx(every[year]["model_error"])
+    assert all(r["model_error"] <= 2 * r["naive_error"] for r in every.values() if r["n_train"] >= 1000)
