@@ -24,10 +24,10 @@ GRADE_OK_BELOW = 10.0
 GRADE_WARN_BELOW = 30.0
 
 
-def model_weight(model: Column) -> Column:
+def model_weight(model: Column, weights: dict[str, int] = MODEL_WEIGHTS) -> Column:
     """Weight of a model name, exact and case-sensitive."""
     expr = None
-    for name, weight in MODEL_WEIGHTS.items():
+    for name, weight in weights.items():
         expr = (F.when(model == name, F.lit(weight)) if expr is None
                 else expr.when(model == name, F.lit(weight)))
     return expr.otherwise(F.lit(OTHER_MODEL_WEIGHT))

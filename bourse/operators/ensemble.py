@@ -22,10 +22,11 @@ ENSEMBLE = "ensemble"
 
 
 def with_votes(scores: DataFrame, price: str = "price", code: str = "action_code",
-               last_close: str = "last_close", model: str = "model") -> DataFrame:
+               last_close: str = "last_close", model: str = "model",
+               weights: dict[str, int] = MODEL_WEIGHTS) -> DataFrame:
     """Add each row's ``weight``, ``vote`` and ``valid`` (price enters the mean)."""
     return scores.withColumns({
-        "weight": model_weight(F.col(model)),
+        "weight": model_weight(F.col(model), weights),
         "vote": model_vote(F.col(price), F.col(code), F.col(last_close)),
         "valid": valid_price(F.col(price)),
     })
@@ -62,12 +63,12 @@ def finish_ensemble(agg: DataFrame) -> DataFrame:
             .drop("_num", "_den"))
 
 
-def combine(scores: DataFrame, keys=SCORE_KEYS) -> DataFrame:
+def combine(scores: DataFrame, keys=SCORE_KEYS, weights: dict[str, int] = MODEL_WEIGHTS) -> DataFrame:
     """Weighted mean price and weighted vote per key, with the tie-break.
 
     One hash aggregate with a map-side partial step.
     """
-    voted = with_votes(scores)
+    voted = with_votes(scores, weights=weights)
     return finish_ensemble(voted.groupBy(*keys).agg(*ensemble_aggregates()))
 
 
@@ -80,8 +81,8 @@ def ensemble_vote(scores: DataFrame) -> DataFrame:
                                   "hold_weight", "action")
 
 
-def predict_ensemble(scores: DataFrame) -> DataFrame:
-    return combine(scores).select("asset", "date", "last_close", "predicted_price",
+def predict_ensemble(scores: DataFrame, weights: dict[str, int] = MODEL_WEIGHTS) -> DataFrame:
+    return combine(scores, weights=weights).select("asset", "date", "last_close", "predicted_price",
                                   "action", "n_models", "n_votes")
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.signals import trade_signal
-from bourse.models import policy, pooled, walk_forward
+from bourse.models import policy, pooled, sequence, walk_forward
 from bourse.models.pooled import TreeParams
 from bourse.operators import datasets as D
 from bourse.operators import ensemble as E
@@ -18,6 +20,10 @@ from bourse.plans.history import features, usable
 from bourse.session import ensure_checkpoint_dir, scratch_root
 from bourse.sources import tables
 
+#: Models that :func:`train_and_forecast` trains, and their weight in its ensemble.
+TRAINED_WEIGHTS = {"tree": 3, "sequence": 3, "policy": 1}
+
+
 def _split_rows(feats: DataFrame) -> DataFrame:
     return D.chronological_split(D.next_close_label(D.usable_rows(feats)))
 
@@ -164,3 +170,56 @@ def walk_forward_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     rows = usable(spark, folder, include_macd=False).withColumn("target_date", F.lead("date").over(series_window()))
     return walk_forward.evaluate_years(D.next_close_label(rows, with_vector=False))
+
+
+def _tree_forecasts(usable: DataFrame, path: str) -> DataFrame:
+    split = _split_rows(usable)
+    pooled.save(pooled.fit(split), path)
+    model = pooled.load(usable.sparkSession, path)
+    pooled.evaluate(model, split).write.mode("overwrite").parquet(f"{path}/report")
+    return pooled.forecast(model, I.latest_snapshot(usable)).select("asset", "price", "action_code")
+
+
+def _sequence_forecasts(usable: DataFrame, path: str) -> DataFrame:
+    sequence.save(sequence.fit(usable), path)
+    model = sequence.load(usable.sparkSession, path)
+    sequence.evaluate(model, usable).write.mode("overwrite").parquet(f"{path}/report")
+    return sequence.forecast(model, usable).withColumn("action_code", F.lit(None).cast("int"))
+
+
+def _policy_choices(usable: DataFrame, path: str) -> DataFrame:
+    policy.fit_q(D.build_transitions(usable)).write.mode("overwrite").parquet(path)
+    values = usable.sparkSession.read.parquet(path)
+    return (policy.greedy_actions(I.latest_snapshot(usable), values).join(values, "asset", "left_semi")
+            .select("asset", F.lit(None).cast("double").alias("price"), "action_code"))
+
+
+def _scores_or_none(usable: DataFrame, forecast: Callable[[DataFrame, str], DataFrame], path: str, scores_path: str) -> None:
+    """Write one model kind's score of every asset; what cannot be fitted or scored is null."""
+    latest = I.latest_snapshot(usable).select("asset", "date", F.col("close").alias("last_close"))
+    try:
+        latest.join(forecast(usable, path), "asset", "left").write.mode("overwrite").parquet(scores_path)
+    except Exception:  # one model kind failing must not stop the others
+        logging.getLogger(__name__).exception("no forecasts from %s", path)
+        (latest.withColumns({"price": F.lit(None).cast("double"), "action_code": F.lit(None).cast("int")})
+         .write.mode("overwrite").parquet(scores_path))
+
+
+def train_and_forecast(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Train all models, store them, and answer for each asset's latest bar with each and their ensemble.
+
+    ``store`` gets the feature table, each model with its feature list, scalers
+    and hold-out error, and the scores that the ensemble reads.  Forecasts come
+    from the models as loaded from there.
+    """
+    root = store or scratch_root(spark, "forecast-models")
+    features(spark, folder).write.mode("overwrite").parquet(f"{root}/features")
+    usable = D.usable_rows(spark.read.parquet(f"{root}/features"))
+    for kind, forecast in (("tree", _tree_forecasts), ("sequence", _sequence_forecasts), ("policy", _policy_choices)):
+        _scores_or_none(usable, forecast, f"{root}/{kind}", f"{root}/scores/model={kind}")
+    scores = spark.read.parquet(f"{root}/scores")
+    single = E.with_votes(scores, weights=TRAINED_WEIGHTS).withColumn("action", F.col("vote"))
+    final = E.predict_ensemble(scores, TRAINED_WEIGHTS).withColumns(
+        {"model": F.lit(E.ENSEMBLE), "price": F.col("predicted_price")})
+    columns = ("asset", "date", "last_close", "model", "price", "action")
+    return single.select(*columns).unionByName(final.select(*columns))

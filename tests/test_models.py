@@ -108,3 +108,24 @@ def test_later_bars_leave_a_year_as_it_was(spark, data_root):
         assert (row["n_train"], row["n_test"]) == (every[year]["n_train"], every[year]["n_test"])
         assert row["model_error"] == pytest.approx(every[year]["model_error"])
     assert all(r["model_error"] <= 2 * r["naive_error"] for r in every.values() if r["n_train"] >= 1000)
+
+
+def test_trained_models_answer_for_every_asset(spark, data_root, monkeypatch):
+    from bourse.plans import models as M
+
+    monkeypatch.setattr(M.pooled, "fit", lambda split: (_ for _ in ()).throw(RuntimeError("learner unavailable")))
+    store = tempfile.mkdtemp(prefix="forecasts-")
+    rows = M.train_and_forecast(spark, f"{data_root}/sf0.001", store).collect()
+    by_asset = {}
+    for r in rows:
+        by_asset.setdefault(r["asset"], {})[r["model"]] = r
+    assert by_asset and all(set(a) == {"tree", "sequence", "policy", "ensemble"} for a in by_asset.values())
+    for answers in by_asset.values():
+        assert answers["tree"]["price"] is None and answers["tree"]["action"] is None
+        assert answers["policy"]["price"] is None
+        assert answers["ensemble"]["price"] == pytest.approx(answers["sequence"]["price"])
+        assert abs(answers["sequence"]["price"] / answers["sequence"]["last_close"] - 1) < 0.3
+    again = M.sequence.forecast(M.sequence.load(spark, f"{store}/sequence"),
+                                M.D.usable_rows(spark.read.parquet(f"{store}/features"))).collect()
+    assert {r["asset"]: r["price"] for r in again} == {a: r["sequence"]["price"] for a, r in by_asset.items()}
+    assert spark.read.parquet(f"{store}/sequence/report").filter("rmse is null").count() == 0
