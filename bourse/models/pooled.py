@@ -1,9 +1,11 @@
 """One boosted-tree price model for all assets, with a scaler for each.
 
-Features and target are min-max scaled per asset with bounds from that asset's
+Features and closes are min-max scaled per asset with bounds from that asset's
 training rows, so assets at different price levels share one distributed MLlib
-fit.  The bounds are part of the model: they are saved, loaded and applied with
-it, and forecasts are mapped back by the same bounds.
+fit.  The trees learn the change from the scaled close to the next one, since trees
+cannot forecast a level they have not seen.  The bounds are part of the model:
+they are saved, loaded and applied with it, and forecasts are mapped back by the
+same bounds.
 """
 
 from __future__ import annotations
@@ -54,8 +56,12 @@ def _with_scalers(rows: DataFrame, scalers: DataFrame, feature_cols: tuple[str,
     return rows.join(wide, "asset").withColumn("x", array_to_vector(scaled))
 
 
-def _price(scaled: DataFrame) -> Column:
-    return minmax_inverse(scaled["y_hat"], scaled["close__lo"], scaled["close__hi"])
+def _scaled_close(price: str) -> Column:
+    return minmax_scale(F.col(price), F.col("close__lo"), F.col("close__hi"))
+
+
+def _price() -> Column:
+    return minmax_inverse(_scaled_close("close") + F.col("y_hat"), F.col("close__lo"), F.col("close__hi"))
 
 
 def fit(split: DataFrame, params: TreeParams = TreeParams()) -> PriceModel:
@@ -63,7 +69,7 @@ def fit(split: DataFrame, params: TreeParams = TreeParams()) -> PriceModel:
     train = split.filter(F.col("split") == "train")
     scalers = fit_minmax(train, columns=SCALED_COLUMNS)
     rows = _with_scalers(train, scalers, FEATURES).withColumn(
-        "y", minmax_scale(F.col("target"), F.col("close__lo"), F.col("close__hi")))
+        "y", _scaled_close("target") - _scaled_close("close"))
     learner = GBTRegressor(featuresCol="x", labelCol="y", predictionCol="y_hat", maxIter=params.n_trees,
                            stepSize=params.learning_rate, maxDepth=params.max_depth,
                            subsamplingRate=params.subsample, featureSubsetStrategy=str(params.colsample),
@@ -93,7 +99,7 @@ def evaluate(model: PriceModel, split: DataFrame) -> DataFrame:
     """
     test = _with_scalers(split.filter(F.col("split") == "test"), model.scalers, model.feature_cols)
     scored = model.trees.transform(test)
-    errors = scored.groupBy("asset").agg(F.sqrt(F.avg(F.pow(F.col("target") - _price(scored), 2))).alias("rmse"))
+    errors = scored.groupBy("asset").agg(F.sqrt(F.avg(F.pow(F.col("target") - _price(), 2))).alias("rmse"))
     counts = split.groupBy("asset").agg(F.count_if(F.col("split") == "train").alias("n_train"),
                                         F.count_if(F.col("split") == "test").alias("n_test"))
     return counts.join(errors, "asset", "left")
@@ -102,5 +108,5 @@ def evaluate(model: PriceModel, split: DataFrame) -> DataFrame:
 def forecast(model: PriceModel, snapshots: DataFrame, name: str = "xgboost") -> DataFrame:
     """Forecasts of ``asset, date, close, features`` rows, shaped like stored model scores."""
     scored = model.trees.transform(_with_scalers(snapshots, model.scalers, model.feature_cols))
-    return scored.select("asset", "date", F.lit(name).alias("model"), _price(scored).alias("price"),
+    return scored.select("asset", "date", F.lit(name).alias("model"), _price().alias("price"),
                          F.lit(None).cast("int").alias("action_code"), F.col("close").alias("last_close"))

@@ -52,7 +52,7 @@ def test_saved_price_model_forecasts_alike(spark, split):
 
 
 def test_forecasts_use_the_scalers_of_the_fit(spark, split):
-    """Shifting an asset's prices and its scaler alike must shift its forecasts alike."""
+    """A close scaler twice as wide must double the change that is forecast."""
     from pyspark.sql import functions as F
 
     model = pooled.fit(split, pooled.TreeParams(n_trees=5, max_depth=3))
@@ -60,9 +60,9 @@ def test_forecasts_use_the_scalers_of_the_fit(spark, split):
     wider = pooled.PriceModel(model.trees, model.feature_cols, model.scalers.withColumns(
         {c: F.when(F.col("column_name") == "close", F.col(c) * 2).otherwise(F.col(c)) for c in ("lo", "hi")}))
     both = pooled.forecast(model, rows).alias("a").join(pooled.forecast(wider, rows).alias("b"), ["asset", "date"])
-    assert both.filter(F.abs(F.col("b.price") - 2 * F.col("a.price")) > 1e-6).count() == 0
+    assert both.filter(F.abs(F.col("b.price") + F.col("a.last_close") - 2 * F.col("a.price")) > 1e-6).count() == 0
     typical = pooled.forecast(model, rows).selectExpr("percentile(abs(price / last_close - 1), 0.5)").first()[0]
-    assert typical < 0.2
+    assert 0 < typical < 0.05
 
 
 def test_training_run_isolates_a_failing_kind(spark, data_root, monkeypatch):
