@@ -26,9 +26,9 @@ from bourse.operators.indicators import FEATURES
 class TreeParams:
     """MLlib settings.  Each tree is several Spark jobs, so ``n_trees`` sets the time of a fit."""
 
-    n_trees: int = 20
+    n_trees: int = 10
     learning_rate: float = 0.2
-    max_depth: int = 5
+    max_depth: int = 3
     subsample: float = 0.8
     colsample: float = 0.8
     seed: int = 42
