@@ -6,10 +6,11 @@ one.  Sketches of parts merge into that of the whole by taking the union, and
 the share of a small sketch found in a large one estimates how much of the small
 text the large one contains, however unequal they are.
 
-A text that keeps nothing below the limit is represented by its smallest hash;
-in a merged sketch such a hash gives way to any below the limit.  A text with
-fewer words than a shingle has one shingle; a null text or one without words has
-an empty sketch, which is like other empty sketches only.
+A short text has few hashes below the limit, or none, so it keeps a fixed number of
+its smallest ones instead.  Two sketches are compared in the part of the hash range
+that both cover in full.  A text with fewer words than a shingle has one shingle; a
+null text or one without words has an empty sketch, which is like other empty
+sketches only.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from bourse.session import ship_package
 SHINGLE_WORDS = 5
 #: One in so many hashes is kept.
 SCALE = 8
+#: A text keeps at least so many of its smallest hashes, or all it has.
+LEAST_HASHES = 32
+HASH_RANGE = 2**63
 
 
 def sketch(text: bytes, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> np.ndarray:
@@ -41,8 +45,9 @@ def sketch(text: bytes, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE)
     for place in range(length):
         mixed = (mixed ^ hashes[place:place + count]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    kept = mixed[mixed <= np.uint64(2**64 // scale - 1)]
-    return np.unique(kept) if len(kept) else mixed.min(keepdims=True)
+    mixed >>= np.uint64(1)
+    kept = np.unique(mixed[mixed < np.uint64(HASH_RANGE // scale)])
+    return kept if len(kept) >= LEAST_HASHES else np.unique(mixed)[:LEAST_HASHES]
 
 
 def sketch_of(spark: SparkSession, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> Callable[[Column], Column]:
@@ -59,17 +64,22 @@ def sketch_of(spark: SparkSession, shingle_words: int = SHINGLE_WORDS, scale: in
 
 def merged(a: Column, b: Column, scale: int = SCALE) -> Column:
     """The sketch of two texts together, but for shingles that cross from one to the other."""
-    every = F.array_union(a, b)
-    below = F.filter(every, lambda h: h.between(0, 2**64 // scale - 1))
-    lowest = F.slice(F.array_sort(every), 1, 1)
-    return F.when(F.size(below) > 0, below).otherwise(lowest)
-
-
-def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the smaller text that the larger one contains."""
-    least = F.least(F.size(a), F.size(b))
-    return F.when(least > 0, F.size(F.array_intersect(a, b)) / least).otherwise(
-        (F.size(a) == F.size(b)).cast("double"))
+    every = F.array_sort(F.array_union(a, b))
+    below = F.filter(every, lambda h: h < HASH_RANGE // scale)
+    return F.when(F.size(below) >= LEAST_HASHES, below).otherwise(F.slice(every, 1, LEAST_HASHES))
+
+
+def containment(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """Estimated share of the smaller text that the larger one contains, from columns that hold sketches."""
+    def covered(hashes: Column) -> Column:
+        whole = F.size(hashes) < LEAST_HASHES
+        return F.when(whole, HASH_RANGE - 1).otherwise(F.greatest(F.array_max(hashes), F.lit(HASH_RANGE // scale - 1)))
+
+    both = F.least(covered(a), covered(b))
+    a_part, b_part = (F.filter(hashes, lambda h: h <= both) for hashes in (a, b))
+    least = F.least(F.size(a_part), F.size(b_part))
+    return F.when(least > 0, F.size(F.array_intersect(a_part, b_part)) / least).otherwise(
+        ((F.size(a) == 0) & (F.size(b) == 0)).cast("double"))
 
 
 def as_text(hashes: Column) -> Column:
