@@ -75,11 +75,13 @@ def containment(a: Column, b: Column, scale: int = SCALE) -> Column:
         whole = F.size(hashes) < LEAST_HASHES
         return F.when(whole, HASH_RANGE - 1).otherwise(F.greatest(F.array_max(hashes), F.lit(HASH_RANGE // scale - 1)))
 
-    both = F.least(covered(a), covered(b))
-    a_part, b_part = (F.filter(hashes, lambda h: h <= both) for hashes in (a, b))
-    least = F.least(F.size(a_part), F.size(b_part))
-    return F.when(least > 0, F.size(F.array_intersect(a_part, b_part)) / least).otherwise(
-        ((F.size(a) == 0) & (F.size(b) == 0)).cast("double"))
+    def share(both: Column) -> Column:
+        common, a_part, b_part = (F.size(F.filter(hashes, lambda h: h <= both)) for hashes in (F.array_intersect(a, b), a, b))
+        return F.when((a_part > 0) & (b_part > 0), common / F.least(a_part, b_part)).otherwise(
+            ((F.size(a) == 0) & (F.size(b) == 0)).cast("double"))
+
+    # As an array of one element, the limit is worked out once and not for every hash.
+    return F.transform(F.array(F.least(covered(a), covered(b))), share)[0]
 
 
 def as_text(hashes: Column) -> Column:
