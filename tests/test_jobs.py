@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bourse.plans import catalog, csv_load, forecasts, history
 from bourse.sources import tables
+from bourse.sources.csv_lines import read_csv_folder
 
 CAT = "id bigint, name string, symbol string, image_url string"
 ADDS = "add_id bigint, id bigint, name string, symbol string, image_url string, submitted_at timestamp_ntz"
@@ -171,3 +172,18 @@ def test_model_votes_and_stored_backtests(spark):
     assert (vote["scored"], vote["votes"], vote["agreements"], vote["agreement_share"]) == (20, 20, 20, 1.0)
     curve = P.stored_model_backtest(spark, root).orderBy("date").collect()
     assert len(curve) == 9 and abs(sum(r["reward"] for r in curve) - (curve[-1]["equity"] - 10_000)) < 1e-6
+
+
+def test_csv_lines_keep_their_numbers_across_blocks(spark, tmp_path):
+    texts = {f"F{n}.csv": [f"{n},{i}" for i in range(n)] for n in (1, 40, 3000)}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = read_csv_folder(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert {(r["file_name"], r["line_no"]): r["line"] for r in rows} == {
+        (name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+    assert len({r["line_id"] for r in rows}) == len(rows)
