@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +132,18 @@ def train_trees(feats: DataFrame, path: str) -> DataFrame:
                          F.when(F.col("n_train") < 2, F.lit("skipped")).otherwise(F.lit("ok")).alias("status"))
 
 
+def train_sequence(feats: DataFrame, path: str) -> DataFrame:
+    """Fit and save the sequence model; assets with fewer than two training samples are 'skipped'."""
+    usable = D.usable_rows(feats)
+    sequence.save(sequence.fit(usable), path)
+    report = sequence.evaluate(sequence.load(feats.sparkSession, path), usable)
+    n_train = F.coalesce("n_train", F.lit(0).cast("long"))
+    return feats.select("asset").distinct().join(report, "asset", "left").select(
+        "asset", F.lit("seq_linear").alias("model"), n_train.alias("n_train"),
+        F.coalesce("n_test", F.lit(0).cast("long")).alias("n_test"), F.col("rmse").alias("metric"),
+        F.when(n_train < 2, F.lit("skipped")).otherwise(F.lit("ok")).alias("status"))
+
+
 def train_policy(feats: DataFrame, path: str) -> DataFrame:
     """Fit and save the trading policy; an asset whose own fit breaks off is 'failed'.
 
@@ -152,17 +165,18 @@ def train_all(spark: SparkSession, folder: str, store: str | None = None) -> Dat
     models are stored; one kind failing does not stop the others, its assets
     get a 'failed' status row instead.
     """
+    ensure_checkpoint_dir(spark)
     root = store or scratch_root(spark, "training")
     feats_path = os.path.join(root, "features")
     features(spark, folder).write.mode("overwrite").parquet(feats_path)
     feats = spark.read.parquet(feats_path)
     status = []
-    for kind, train in (("xgboost", train_trees), ("rl", train_policy)):
+    for kind, train in (("xgboost", train_trees), ("seq_linear", train_sequence), ("rl", train_policy)):
         try:
-            status.append(train(feats, os.path.join(root, kind)))
+            status.append(train(feats, os.path.join(root, kind)).checkpoint())  # evaluated here, where it may fail
         except Exception as exc:  # a failing learner must not stop the others
             status.append(_failed(feats, kind, exc))
-    return status[0].unionByName(status[1])
+    return reduce(DataFrame.unionByName, status)
 
 
 def walk_forward_evaluation(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,32 @@ def test_training_run_isolates_a_failing_kind(spark, data_root, monkeypatch):
     by_kind = {}
     for r in out:
         by_kind.setdefault(r["model"], set()).add(r["status"])
-    assert by_kind == {"xgboost": {"failed: RuntimeError"}, "rl": {"ok"}}
+    assert by_kind == {"xgboost": {"failed: RuntimeError"}, "seq_linear": {"ok"}, "rl": {"ok"}}
+
+
+def test_training_run_stores_every_kind_for_every_asset(spark, data_root):
+    from bourse.plans import models as M
+
+    store = tempfile.mkdtemp(prefix="train-")
+    rows = M.train_all(spark, f"{data_root}/sf0.001", store=store).collect()
+    assets = {r["asset"] for r in spark.read.parquet(f"{store}/features").select("asset").distinct().collect()}
+    assert sorted((r["asset"], r["model"]) for r in rows) == sorted(
+        (a, kind) for a in assets for kind in ("xgboost", "seq_linear", "rl"))
+    assert {r["status"] for r in rows} == {"ok"}
+    assert all(r["metric"] > 0 and r["n_test"] > 0 for r in rows if r["model"] == "seq_linear")
+    usable = M.D.usable_rows(spark.read.parquet(f"{store}/features"))
+    assert M.sequence.forecast(M.sequence.load(spark, f"{store}/seq_linear"), usable).count() == len(assets)
+
+
+def test_assets_without_samples_are_skipped_by_the_sequence_model(spark, data_root):
+    from bourse.plans import models as M
+    from bourse.plans.history import features
+
+    feats = features(spark, f"{data_root}/sf0.001").cache()
+    short = feats.orderBy("asset", "date").limit(8).withColumn("asset", M.F.lit("short"))
+    found = M.train_sequence(feats.unionByName(short), tempfile.mkdtemp(prefix="train-")).collect()
+    assert {r["asset"]: (r["n_train"], r["status"]) for r in found}["short"] == (0, "skipped")
+    assert sum(r["status"] == "ok" for r in found) == len(found) - 1
 
 
 def test_one_broken_asset_leaves_the_policies_of_others(spark):
