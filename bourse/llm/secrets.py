@@ -4,8 +4,8 @@ Patterns give base spans: assignments to a secret-sounding name, access key ids
 and long hexadecimal strings.  Wider candidates, any long unbroken token that
 mixes letters and digits, are judged by how the whole corpus owns them.  The
 hash of each value is counted over distinct repositories and owners: a value
-that several owners have is a widely copied example, one that a single owner has
-looks like a live credential.  Live wide candidates become spans as well.
+that many owners have in many repositories is a widely copied example.  Any other
+looks like a live credential, also when a repost gave it a second owner.  Live wide candidates become spans as well.
 
 Everything is built-in functions.  Positions come from cutting the text at its
 matches and adding up the lengths.  A null text counts as empty; a null owner or
@@ -27,8 +27,8 @@ PATTERNS = {
     "token": (r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}", 0, 24),
 }
 BASE = ("assign", "access", "hex")
-#: A value with more distinct owners than this is a copied example.
-LIVE_OWNERS = 1
+#: A value with more distinct owners and more repositories than these is a copied example.
+LIVE_OWNERS, LIVE_REPOSITORIES = 3, 4
 
 
 def pattern_spans(text: Column, kind: str) -> Column:
@@ -57,7 +57,8 @@ def pattern_spans(text: Column, kind: str) -> Column:
 
 
 def secret_spans(docs: DataFrame, id_cols: tuple[str, ...] = ("doc_id",), text_col: str = "text",
-                 owner_col: str = "source", repository_col: str = "doc_id", live_owners: int = LIVE_OWNERS) -> DataFrame:
+                 owner_col: str = "source", repository_col: str = "doc_id", live_owners: int = LIVE_OWNERS,
+                 live_repositories: int = LIVE_REPOSITORIES) -> DataFrame:
     """``id_cols``, ``base`` and ``added`` spans with their ownership, one row per document.
 
     Every span is ``start, place, end, owners, repositories, live``; ``place`` is the
@@ -82,7 +83,7 @@ def secret_spans(docs: DataFrame, id_cols: tuple[str, ...] = ("doc_id",), text_c
     judged = (
         spans.join(owners, "value")
         .select("row", F.struct("start", "place", "end", "mixed", "owners", "repositories",
-                                (F.col("owners") <= live_owners).alias("live")).alias("span"))
+                                ((F.col("owners") <= live_owners) | (F.col("repositories") <= live_repositories)).alias("live")).alias("span"))
         .groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
     )
     wide = len(BASE)

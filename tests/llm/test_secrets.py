@@ -31,3 +31,9 @@ def test_values_of_several_owners_are_copies(spark):
     added = {r["doc_id"]: [(s["owners"], s["repositories"]) for s in r["added"]] for r in secret_spans(docs).collect()}
     assert added == {i: [] for i in range(5)} | {9: [(1, 2)], 10: [(1, 2)]}
     assert secret_spans(docs.limit(0)).count() == 0
+
+
+def test_a_repost_leaves_a_credential_live(spark):
+    value = "Kp4" * 10  # made up
+    docs = spark.createDataFrame([(i, f"use {value} ok", f"owner{i}") for i in range(2)], "doc_id long, text string, source string")
+    assert [[(s["owners"], s["live"]) for s in r["added"]] for r in secret_spans(docs).collect()] == [[(2, True)]] * 2
