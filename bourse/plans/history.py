@@ -96,10 +96,13 @@ def write_feature_table(feature_df: DataFrame, path: str, mode: str = "overwrite
 
 
 def build_feature_table(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """Compute the feature table from stored history, write it and read it back."""
+    """Compute the feature table from stored history, write it and read it back.
+
+    The schema is given on reading: asset names that are numbers stay text.
+    """
     built = features(spark, folder)
     write_feature_table(built, path)
-    return spark.read.parquet(path).select(*built.columns)
+    return spark.read.schema(built.schema).parquet(path).select(*built.columns)
 
 
 def feature_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -187,3 +187,17 @@ def test_csv_lines_keep_their_numbers_across_blocks(spark, tmp_path):
     assert {(r["file_name"], r["line_no"]): r["line"] for r in rows} == {
         (name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
     assert len({r["line_id"] for r in rows}) == len(rows)
+
+
+def test_feature_table_keeps_numeric_asset_names(spark):
+    """Many exchanges use numbers as tickers; these names are made up."""
+    root = tempfile.mkdtemp(prefix="numeric-")
+    rows = [(name, dt.date(2024, 1, 1) + dt.timedelta(days=i), *[10.0 + i] * 4, 100.0, i + 1)
+            for name in ("007", "1120", "1e3") for i in range(3)]
+    (spark.createDataFrame(rows, "asset string, date date, open double, high double, low double, "
+                                 "close double, volume double, file_row int")
+     .write.parquet(os.path.join(root, "bar_history.parquet")))
+    built = history.feature_build(spark, root)
+    assert built.schema["asset"].dataType.simpleString() == "string"
+    assert {r["asset"] for r in built.collect()} == {"007", "1120", "1e3"}
+    assert built.where("asset = '007'").count() == 3

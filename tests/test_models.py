@@ -34,8 +34,10 @@ def split(spark, data_root):
     from bourse.operators import datasets as D
     from bourse.plans.history import features
 
-    return D.chronological_split(D.next_close_label(D.usable_rows(
+    rows = D.chronological_split(D.next_close_label(D.usable_rows(
         features(spark, f"{data_root}/sf0.001")))).cache()
+    yield rows
+    rows.unpersist()
 
 
 def test_saved_price_model_forecasts_alike(spark, split):
@@ -102,6 +104,7 @@ def test_assets_without_samples_are_skipped_by_the_sequence_model(spark, data_ro
     found = M.train_sequence(feats.unionByName(short), tempfile.mkdtemp(prefix="train-")).collect()
     assert {r["asset"]: (r["n_train"], r["status"]) for r in found}["short"] == (0, "skipped")
     assert sum(r["status"] == "ok" for r in found) == len(found) - 1
+    feats.unpersist()
 
 
 def test_one_broken_asset_leaves_the_policies_of_others(spark):
