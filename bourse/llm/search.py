@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from heapq import heappop, heappush, nlargest
+from heapq import heappop, heappush, nlargest, nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +39,12 @@ BLOCK_BYTES = 8_000_000
 PART_TERMS = 100_000
 #: Inner quarters store impacts in steps of this size, rounded up.
 STEP = 4000
+#: Document ranges that descend one level at once.
+TOGETHER = 64
 
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 #: Place of a quarter among the kept ones of its parent, by the parent's four bits; -1 if it is not kept.
-_PLACE = [[(bits & (1 << q) - 1).bit_count() if bits >> q & 1 else -1 for q in range(4)] for bits in range(16)]
+_PLACE = np.array([[(bits & (1 << q) - 1).bit_count() if bits >> q & 1 else -1 for q in range(4)] for bits in range(16)])
 
 INDEX = ("doc_ids array<long>, damping array<long>, terms array<binary>, doc_counts array<int>, "
          "quarters array<binary>, maxima array<binary>, cells binary")
@@ -79,10 +81,9 @@ def quadtree(rows: np.ndarray, columns: np.ndarray, occurrences: np.ndarray, imp
     return quarters[::-1], maxima[::-1], occurrences[order].astype(np.uint32).tobytes()
 
 
-def index_block(docs: list[tuple[int | None, bytes]], documents: int, terms: int) -> dict:
-    """The index of some documents out of a collection with so many documents and terms."""
-    docs = sorted(((i, t.translate(_FOLD).split()) for i, t in docs), key=lambda d: (d[0] is None, d[0] or 0))
-    docs = [d for d in docs if d[1]]
+def index_block(docs: list[tuple[int | None, list[bytes]]], documents: int, terms: int) -> dict:
+    """The index of some documents, given as terms, out of a collection with so many documents and terms."""
+    docs = sorted(docs, key=lambda d: (d[0] is None, d[0] or 0))
     lengths = np.array([len(words) for _, words in docs], np.int64)
     damping = 75 + 25 * lengths * documents // terms
     coded = pa.array([w for _, words in docs for w in words], pa.binary()).dictionary_encode()
@@ -96,40 +97,58 @@ def index_block(docs: list[tuple[int | None, bytes]], documents: int, terms: int
             "doc_counts": np.bincount(rows).astype(np.int32), "quarters": quarters, "maxima": maxima, "cells": cells}
 
 
+def _with_zero(numbers: np.ndarray) -> np.ndarray:
+    """Numbers followed by a zero, which place -1 then leads to."""
+    return np.append(numbers, numbers.dtype.type(0))
+
+
 class Block:
     """One block of the index, ready to be searched."""
 
     def __init__(self, row: dict) -> None:
-        self.doc_ids, self.damping, self.cells = row["doc_ids"], row["damping"], memoryview(row["cells"]).cast("I")
-        self.quarters, self.maxima = row["quarters"], row["maxima"]
-        counts = np.array([bits.bit_count() for bits in range(16)], np.int64)
+        self.doc_ids, self.damping = row["doc_ids"], np.array(row["damping"], np.int64)
+        self.cells = _with_zero(np.frombuffer(row["cells"], np.uint32))
+        self.quarters = [_with_zero(np.frombuffer(q, np.uint8)) for q in row["quarters"]]
+        self.maxima = [_with_zero(np.frombuffer(m, np.uint8)) for m in row["maxima"]]
         #: Number of the first kept quarter below each node.
-        self.first = [memoryview(np.cumsum(c) - c) for c in (counts[np.frombuffer(q, np.uint8)] for q in self.quarters)]
-
-    def best(self, terms: list[tuple[int, int]], count: int, least: int = 1) -> Iterator[tuple[int | None, int]]:
+        self.first = [np.cumsum(counts, dtype=np.int64) - counts for counts in map(np.bitwise_count, self.quarters)]
+
+    def below(self, level: int, columns: np.ndarray, nodes: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple:
+        """First columns, nodes and bounds of both halves of document ranges; -1 where a path has ended."""
+        shift, quarters, first = len(self.quarters) - level - 1, self.quarters[level][nodes], self.first[level][nodes]
+        halves = []
+        for half in (0, 1):
+            place = _PLACE[quarters, (rows >> shift & 1) * 2 + half]
+            under, begin = np.where(place < 0, -1, first + place), columns + (half << shift)
+            if shift:
+                impacts = self.maxima[level + 1][under].astype(np.int64) * STEP
+            else:
+                damping = self.damping[np.minimum(begin, len(self.damping) - 1)]
+                impacts = impact(self.cells[under].astype(np.int64), damping[:, None])
+            halves.append((begin, under, impacts @ weights))
+        return tuple(map(np.concatenate, zip(*halves)))
+
+    def best(self, terms: list[tuple[int, int]], count: int, least: int = 1) -> list[tuple[int | None, int]]:
         """Id and score of the ``count`` best documents that score ``least`` or more, for terms given as row and weight."""
-        height = len(self.quarters)
-        heap = [(0, 0, 0, [(row, 0, weight) for row, weight in terms])]
-        while heap and count:
-            bound, column, level, paths = heappop(heap)
-            if level == height:
-                # Ranges left in the heap are no better, and later where they are equal.
-                yield self.doc_ids[column], -bound
-                count -= 1
+        rows, weights = np.array(terms, np.int64).reshape(-1, 2).T
+        start = np.zeros(1, np.int64), np.zeros((1, len(rows)), np.int64), np.array([np.iinfo(np.int64).max])
+        found, turn = [], 0
+        heap = [(0, turn, 0, start)]
+        while heap:
+            _, _, level, ranges = heappop(heap)
+            columns, nodes, bounds = (part[ranges[2] >= least] for part in ranges)
+            if not len(columns):
+                continue
+            columns, nodes, bounds = self.below(level, columns, nodes, rows, weights)
+            if level + 1 == len(self.quarters):
+                found = nsmallest(count, found + [(-s, c) for s, c in zip(bounds.tolist(), columns.tolist()) if s >= least])
+                least = -found[-1][0] if len(found) == count else least
                 continue
-            shift, quarters, first = height - level - 1, self.quarters[level], self.first[level]
-            maxima = self.maxima[level + 1] if shift else None
-            for half in (0, 1):
-                begin, total, below = column + (half << shift), 0, []
-                for row, node, weight in paths:
-                    place = _PLACE[quarters[node]][(row >> shift & 1) * 2 + half]
-                    if place >= 0:
-                        child = first[node] + place
-                        total += weight * (maxima[child] * STEP if shift else
-                                           impact(self.cells[child], self.damping[begin]))
-                        below.append((row, child, weight))
-                if total >= least:
-                    heappush(heap, (-total, begin, level + 1, below))
+            order = np.argsort(-bounds)[:np.count_nonzero(bounds >= least)]
+            for some in (order[i:i + TOGETHER] for i in range(0, len(order), TOGETHER)):
+                turn += 1
+                heappush(heap, (-int(bounds[some[0]]), turn, level + 1, (columns[some], nodes[some], bounds[some])))
+        return [(self.doc_ids[column], -score) for score, column in found]
 
 
 def terms_of(text: Column) -> Column:
@@ -140,8 +159,16 @@ def terms_of(text: Column) -> Column:
 def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, int]:
     """The stored index, one row per block of documents, and the number of documents with a term."""
     ship_package(docs.sparkSession)
-    size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(TERM)), F.lit(0)).cast("long")
-    documents, terms = docs.select(size.alias("n")).agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where(
+        "text is not null")
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [len(text.as_py().translate(_FOLD).split()) for text in batch["text"]]
+            yield pa.RecordBatch.from_pydict({"documents": [sum(map(bool, sizes))], "terms": [sum(sizes)]})
+
+    documents, terms = texts.select("text").mapInArrow(measure, "documents long, terms long").agg(
+        F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([
@@ -151,16 +178,17 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         held, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["id"], batch["text"]):
-                held.append((doc_id.as_py(), text.as_py()))
-                size += len(held[-1][1])
+                words = text.as_py().translate(_FOLD).split()
+                if words:
+                    held.append((doc_id.as_py(), words))
+                    size += len(text.as_py())
                 if size >= BLOCK_BYTES:
                     yield pa.RecordBatch.from_pylist([index_block(held, documents, terms)], schema)
                     held, size = [], 0
         if held:
             yield pa.RecordBatch.from_pylist([index_block(held, documents, terms)], schema)
 
-    some = docs.where(size > 0).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return stored(some.mapInArrow(build, INDEX), "search-index"), documents
+    return stored(texts.mapInArrow(build, INDEX), "search-index"), documents
 
 
 def weighted_queries(index: DataFrame, documents: int, queries: DataFrame) -> DataFrame:
@@ -197,7 +225,7 @@ def search(index: DataFrame, documents: int, queries: DataFrame, count: int = 20
                     rows = pa.compute.index_in(pa.array([t["term"] for t in query["terms"]], pa.binary()), known)
                     paths = [(r, t["weight"]) for r, t in zip(rows.to_pylist(), query["terms"]) if r is not None]
                     so_far = scores[query["query"]]
-                    hits = list(block.best(paths, count, so_far[-1] if len(so_far) == count else 1))
+                    hits = block.best(paths, count, so_far[-1] if len(so_far) == count else 1)
                     scores[query["query"]] = nlargest(count, so_far + [score for _, score in hits])
                     found += [(query["query"], *hit) for hit in hits]
                 yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)] or
