@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from bourse.session import scratch_root
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Folders that :func:`stored` wrote in this process, by the table read from them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; zero for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -34,7 +40,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = scratch_root(spark, purpose)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` returned and that nothing reads any more."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def row_key(doc_id: Column, text: Column) -> Column:

@@ -19,8 +19,9 @@ a null text is empty.  Each row counts, repeated or not.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bourse.llm.common import stored
+from bourse.llm.common import discard, stored
 from bourse.session import ship_package
 
 LONGEST, LEAST_COUNT, LISTED = 5, 100, 2000
@@ -104,15 +105,15 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 def word_relation(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Every word occurrence, as sorted blocks of one language each."""
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = defaultdict(list), 0
+        held, sizes = defaultdict(list), Counter()
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                held[lang.as_py()].append(text.as_py())
-                size += len(text.as_py())
-                if size >= BLOCK_BYTES:
-                    for rows in held.items():
-                        yield pa.RecordBatch.from_pylist([occurrences(*rows)], _ARROW)
-                    held, size = defaultdict(list), 0
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                held[lang].append(text.as_py())
+                sizes[lang] += len(text.as_py())
+                if sizes[lang] >= BLOCK_BYTES or sizes.total() >= 2 * BLOCK_BYTES:
+                    largest = max(sizes, key=sizes.get)
+                    yield pa.RecordBatch.from_pylist([occurrences(largest, held.pop(largest))], _ARROW)
+                    del sizes[largest]
         for rows in held.items():
             yield pa.RecordBatch.from_pylist([occurrences(*rows)], _ARROW)
 
@@ -140,18 +141,18 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
     """``lang, phrase, length, a`` of all phrases with enough occurrences, and ``lang, n`` with the number of words."""
     spark = docs.sparkSession
     ship_package(spark)
-    relation = stored(word_relation(docs), "phrases-1")
-    totals, found = relation.groupBy("lang").agg(F.sum("n").alias("n")), []
+    relation = stored(word_relation(docs), "occurrences")
+    totals = stored(relation.groupBy("lang").agg(F.sum("n").alias("n")), "words")
+    found = []
     for length in range(1, longest + 1):
         common = spark.sparkContext.broadcast(frequent_hashes(relation, length, least_count))
-        relation = stored(relation.mapInArrow(_keeping(length, common), RELATION), f"phrases-{length + 1}")
-        found.append(relation.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), F.col("counts").alias("a"))))
-                     .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least_count)
-                     .select("lang", "phrase", F.lit(length).alias("length"), "a"))
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return stored(every, "phrases"), totals
+        shorter, relation = relation, stored(relation.mapInArrow(_keeping(length, common), RELATION), "occurrences")
+        discard(shorter)
+        counts = relation.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), F.col("counts").alias("a"))))
+        found.append(stored(counts.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least_count)
+                            .select("lang", "phrase", F.lit(length).alias("length"), "a"), "phrases"))
+    discard(relation)
+    return reduce(DataFrame.unionByName, found), totals
 
 
 def _keeping(length: int, common) -> Callable:
