@@ -96,3 +96,33 @@ def summarize_backtest(curve: DataFrame, key: str = "asset", order: str = "date"
                  F.max("_drawdown").alias("max_drawdown"))
             .withColumn("total_return", F.col("final_equity") / F.lit(INITIAL_CASH) - F.lit(1.0))
             .select(key, "steps", "final_equity", "total_return", "trades", "max_drawdown"))
+
+
+def list_trades(curve: DataFrame) -> DataFrame:
+    """Every round trip of a backtest, with the number of other assets' trades open meanwhile.
+
+    ``curve`` is the output of :func:`backtest_signals`.  A trade without an exit is
+    still open and is valued at the asset's last close.  Trades that overlap started
+    before this one ended and did not end before it started.  Both numbers come from
+    running totals by date, so trades are never paired.
+    """
+    w = series_window()
+    final = F.last("next_close").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    turns = (curve.withColumns({"_before": F.lag("position", 1, 0).over(w), "_final": final})
+             .filter(F.col("position") != F.col("_before")))
+    trades = (turns.withColumns({"exit_date": F.lead("date").over(w), "exit_close": F.coalesce(F.lead("close").over(w), "_final")})
+              .filter(F.col("position") == 1)
+              .select("asset", F.col("date").alias("entry_date"), F.col("close").alias("entry_close"), "exit_date", "exit_close"))
+    # One row per date, so this window is as long as the calendar.
+    dates = (trades.select(F.inline(F.array(F.struct(F.col("entry_date").alias("date"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+                                            F.struct(F.col("exit_date").alias("date"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))))
+             .groupBy("date").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")))
+    past = Window.orderBy(F.col("date").asc_nulls_last())
+    # Open trades end on no date, which comes last: all trades have started before it.
+    totals = dates.select("date", F.coalesce(F.sum("starts").over(past.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("begun"),
+                          F.sum("ends").over(past.rowsBetween(Window.unboundedPreceding, 0)).alias("ended"))
+    entry, leave = totals.select(F.col("date").alias("entry_date"), "ended"), totals.select(F.col("date").alias("_end"), "begun")
+    return (trades.join(entry, "entry_date").join(leave, F.col("exit_date").eqNullSafe(F.col("_end")))
+            .select("asset", "entry_date", "entry_close", "exit_date", "exit_close",
+                    (F.col("exit_close") / F.col("entry_close") - 1).alias("gain"),
+                    (F.col("begun") - F.col("ended") - 1).alias("overlapping")))

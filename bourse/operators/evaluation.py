@@ -20,14 +20,13 @@ RULE_WINDOWS = (5, 10, 20)
 RULE_BANDS = (0.005, 0.01, 0.02, 0.05)
 
 
-def forecast_scorecard(scores: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per model and for the ensemble: price error and direction hits against the next close.
+def judged_scores(scores: DataFrame, bars: DataFrame) -> DataFrame:
+    """Scores of the models and of their ensemble with the ``actual`` close that followed.
 
     The actual close is that of the asset's first bar after the scored session
     with a valid close.  Scores and bars of an asset are read backwards in one
-    window, where the last close passed is the one that followed.  Scores
-    without an actual or a valid last close count nowhere, but their model keeps
-    its row.
+    window, where the last close passed is the one that followed.  Scores without
+    a valid last close have no actual.
     """
     voted = E.with_votes(scores).select("asset", "date", "model", "price", F.col("vote").alias("action"), "last_close")
     final = E.predict_ensemble(scores).select("asset", "date", F.lit(E.ENSEMBLE).alias("model"),
@@ -37,12 +36,16 @@ def forecast_scorecard(scores: DataFrame, bars: DataFrame) -> DataFrame:
     backwards = (Window.partitionBy("asset").orderBy(F.desc("date"), F.col("later_close").isNotNull())
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     followed = F.last("later_close", ignorenulls=True).over(backwards)
-    judged = (
+    return (
         voted.unionByName(final).unionByName(later, allowMissingColumns=True)
         .withColumn("actual", F.when(F.col("date").isNotNull(), followed))
         .filter(F.col("later_close").isNull())
         .withColumn("actual", F.when(valid_price(F.col("last_close")), F.col("actual")))
     )
+
+
+def _measures() -> dict[str, Column]:
+    """Price errors and direction hits of a group of judged scores."""
     actual, last_close = F.col("actual"), F.col("last_close")
     priced = actual.isNotNull() & valid_price(F.col("price"))
     called = actual.isNotNull() & F.col("action").isin(BUY, SELL)
@@ -51,10 +54,28 @@ def forecast_scorecard(scores: DataFrame, bars: DataFrame) -> DataFrame:
     def error(price: Column) -> Column:
         return F.avg(F.when(priced, F.abs(price - actual) / actual * 100))
 
-    return judged.groupBy("model").agg(
-        F.count_if(priced).alias("n_prices"), error(F.col("price")).alias("error_pct"),
-        error(last_close).alias("naive_pct"), F.count_if(called).alias("n_calls"),
-        F.avg(F.when(called, hit.cast("double"))).alias("hit_rate"))
+    return {"n_prices": F.count_if(priced), "error_pct": error(F.col("price")), "naive_pct": error(last_close),
+            "n_calls": F.count_if(called), "hit_rate": F.avg(F.when(called, hit.cast("double")))}
+
+
+def forecast_scorecard(scores: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per model and for the ensemble: price error and direction hits against the next close.
+
+    A model whose scores all lack an actual keeps its row.
+    """
+    return judged_scores(scores, bars).groupBy("model").agg(*[m.alias(name) for name, m in _measures().items()])
+
+
+def forecast_drilldown(scores: DataFrame, bars: DataFrame) -> DataFrame:
+    """The scorecard by asset and month, with subtotals by asset, by month and over both.
+
+    A null asset or month stands for all of them.  Groups without an actual are left out.
+    """
+    judged = judged_scores(scores, bars).filter(F.col("actual").isNotNull()).withColumn("month", F.trunc("date", "month"))
+    model, asset, month = F.col("model"), F.col("asset"), F.col("month")
+    measures = {name: m for name, m in _measures().items() if name != "naive_pct"}
+    return (judged.groupingSets([[model, asset, month], [model, asset], [model, month], [model]], model, asset, month)
+            .agg(*[m.alias(name) for name, m in measures.items()]))
 
 
 def trade_universe(signals: DataFrame) -> DataFrame:

@@ -140,6 +140,23 @@ def with_macd(df: DataFrame, spans=EMA_SPANS, key: str = "asset", order: str = "
     return out if keep_ema else out.drop(*[f"ema_{s}" for s in spans])
 
 
+def calendar_indicators(usable: DataFrame, days: int = 30, long_days: int = 365) -> DataFrame:
+    """Indicators over the last ``days`` and ``long_days`` calendar dates, whatever bars they have.
+
+    Frames count dates rather than rows, so holidays, halts and gaps don't stretch
+    them.  ``usable`` has positive closes only.
+    """
+    w = Window.partitionBy("asset").orderBy(F.unix_date("date"))
+    month, year, older = (w.rangeBetween(*frame) for frame in (
+        (1 - days, 0), (1 - long_days, 0), (Window.unboundedPreceding, -days)))
+    return usable.select(
+        "asset", "date", "close", F.count(F.lit(1)).over(month).cast("int").alias(f"bars_{days}"),
+        F.avg("close").over(month).alias(f"mean_{days}"),
+        F.avg(F.col("close") * F.col("volume")).over(month).alias(f"value_{days}"),
+        (F.col("close") / F.last("close").over(older) - 1).alias(f"return_{days}"),
+        F.max("close").over(year).alias(f"high_{long_days}"), F.min("close").over(year).alias(f"low_{long_days}"))
+
+
 def add_features(bars: DataFrame, key: str = "asset", order: str = "date",
                  ma_windows=MA_WINDOWS, rsi_period: int = RSI_PERIOD,
                  ema_spans=EMA_SPANS, fill: bool = True, include_macd: bool = True) -> DataFrame:

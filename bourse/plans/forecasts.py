@@ -467,8 +467,13 @@ def forecast_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return V.forecast_scorecard(_scores(spark, folder), refreshed_bars(spark, folder))
 
 
-FORECAST_SCORECARD_SQL = f"""
-WITH {_ENSEMBLE_CTE},
+def forecast_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard by asset and month, with subtotals."""
+    return V.forecast_drilldown(_scores(spark, folder), refreshed_bars(spark, folder))
+
+
+_JUDGED_CTE = f"""
+{_ENSEMBLE_CTE},
 later AS (SELECT asset, date, close FROM ({REFRESHED_BARS_SQL}) AS bars
           WHERE close > 0 AND NOT isnan(close) AND NOT isinf(close)),
 given AS (
@@ -480,6 +485,10 @@ judged AS (
 flagged AS (
   SELECT *, actual IS NOT NULL AND price > 0 AND NOT isnan(price) AND NOT isinf(price) AS priced,
          actual IS NOT NULL AND action IN ('Buy', 'Sell') AS called FROM judged)
+"""
+
+FORECAST_SCORECARD_SQL = f"""
+WITH {_JUDGED_CTE}
 SELECT model, count(*) FILTER (priced) AS n_prices,
   avg(abs(price - actual) / actual * 100) FILTER (priced) AS error_pct,
   avg(abs(last_close - actual) / actual * 100) FILTER (priced) AS naive_pct,
@@ -488,3 +497,13 @@ SELECT model, count(*) FILTER (priced) AS n_prices,
     FILTER (called) AS hit_rate
 FROM flagged GROUP BY model
 """
+
+FORECAST_DRILLDOWN_SQL = f"""
+WITH {_JUDGED_CTE}
+SELECT model, asset, month, count(*) FILTER (priced) AS n_prices,
+  avg(abs(price - actual) / actual * 100) FILTER (priced) AS error_pct, count(*) FILTER (called) AS n_calls,
+  avg(CASE WHEN action = 'Buy' AND actual > last_close OR action = 'Sell' AND actual < last_close THEN 1.0::DOUBLE ELSE 0 END)
+    FILTER (called) AS hit_rate
+FROM (SELECT *, date_trunc('month', date)::DATE AS month FROM flagged WHERE actual IS NOT NULL)
+GROUP BY GROUPING SETS ((model, asset, month), (model, asset), (model, month), (model))
+"""

@@ -118,6 +118,11 @@ def usable(spark: SparkSession, folder: str, include_macd: bool = True) -> DataF
     return I.add_features(clean_bars(spark, folder), include_macd=include_macd).filter(F.col("close") > 0)
 
 
+def calendar_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty-day and one-year indicators that count calendar days, not bars."""
+    return I.calendar_indicators(usable(spark, folder, include_macd=False))
+
+
 # Reference SQL (DuckDB dialect, tables as views by name) stating what the
 # queries above return; the tests compare each query with it.
 CLEAN_BARS_CTE = """
@@ -208,3 +213,17 @@ SELECT asset, date,
        WHEN g > 0 THEN 100.0 END AS rsi
 FROM m
 """
+
+CALENDAR_INDICATORS_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+usable AS (SELECT asset, date, close, CASE WHEN isnan(volume) OR volume IS NULL THEN 0 ELSE volume END AS volume
+           FROM clean WHERE close > 0 AND NOT isnan(close)),
+older AS (SELECT u.asset, u.date, o.close AS c FROM usable u ASOF JOIN usable o
+          ON o.asset = u.asset AND o.date <= u.date - 30)
+SELECT u.asset, u.date, u.close, (count(*) OVER month)::INT AS bars_30, avg(u.close) OVER month AS mean_30,
+       avg(u.close * u.volume) OVER month AS value_30, u.close / c - 1 AS return_30,
+       max(u.close) OVER year AS high_365, min(u.close) OVER year AS low_365
+FROM usable u LEFT JOIN older o ON o.asset = u.asset AND o.date = u.date
+WINDOW month AS (PARTITION BY u.asset ORDER BY u.date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW),
+       year AS (PARTITION BY u.asset ORDER BY u.date RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND CURRENT ROW)
+"""

@@ -123,6 +123,16 @@ def incremental_ingest(spark: SparkSession, folder: str, today: str = TODAY,
     return stored_table(spark, root)
 
 
+def trading_halts(spark: SparkSession, folder: str, today: str = TODAY) -> DataFrame:
+    """Stream the landed feed and list every asset's trading halts, those still open included."""
+    from bourse.streaming.halts import current_halts, start_session_stream
+
+    root = scratch_root(spark, "halts")
+    start_session_stream(spark, folder, tables.instruments(spark, folder), root, today,
+                         file_filter="bar_feed.parquet").awaitTermination()
+    return current_halts(spark, root, tables.bar_history(spark, folder), today)
+
+
 # Reference SQL (DuckDB dialect, tables as views by name) stating what the
 # queries above return; the tests compare each query with it.
 _SESSION_DATE = r"""CASE WHEN regexp_full_match(bar_time,
@@ -237,3 +247,10 @@ SELECT asset, date, finding, stored_close, vendor_close,
        CASE WHEN finding = 'differs' THEN vendor_close / stored_close END AS ratio
 FROM met WHERE finding IS NOT NULL
 """
+
+TRADING_HALTS_SQL = f"""
+WITH bars AS ({MERGED_BARS_SQL}),
+gaps AS (SELECT asset, date AS last_date, lead(date) OVER (PARTITION BY asset ORDER BY date) AS resumed FROM bars)
+SELECT *, (coalesce(resumed, DATE '{TODAY}') - last_date)::INT AS days FROM gaps
+WHERE coalesce(resumed, DATE '{TODAY}') - last_date > 10
+"""

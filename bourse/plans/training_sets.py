@@ -86,6 +86,11 @@ def ma_ensemble_backtest(spark: SparkSession, folder: str) -> DataFrame:
                                                "equity", "reward")
 
 
+def trade_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every round trip of the stand-in ensemble, with how many others were open meanwhile."""
+    return BT.list_trades(BT.backtest_signals(S.ensemble_signal(usable(spark, folder, include_macd=False))))
+
+
 def standin_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     rows = D.chronological_split(D.next_close_label(usable(spark, folder, include_macd=False),
                                                     with_vector=False))
@@ -311,3 +316,20 @@ results AS (
 SELECT asset, w::INT AS "window", b AS band, tuning_equity, test_equity, hold_equity FROM results
 QUALIFY row_number() OVER (PARTITION BY asset ORDER BY round(tuning_equity, 2) DESC, w, b) = 1
 """
+
+TRADE_LEDGER_SQL = f"""
+WITH {_USABLE_CTE}, bt AS ({MA_ENSEMBLE_BACKTEST_SQL}),
+turns AS (
+  SELECT * FROM (SELECT *, coalesce(lag(position) OVER (PARTITION BY asset ORDER BY date), 0) AS before FROM bt)
+  WHERE position <> before),
+trades AS (
+  SELECT asset, date AS entry_date, close AS entry_close, exit_date, exit_close FROM (
+    SELECT *, lead(date) OVER w AS exit_date, lead(close) OVER w AS exit_close FROM turns
+    WINDOW w AS (PARTITION BY asset ORDER BY date)) WHERE position = 1),
+final AS (SELECT asset, arg_max(close, date) AS last_close FROM usable GROUP BY asset)
+SELECT t.asset, entry_date, entry_close, exit_date, coalesce(exit_close, last_close) AS exit_close,
+       coalesce(exit_close, last_close) / entry_close - 1 AS gain,
+       (SELECT count(*) FROM trades o WHERE o.asset <> t.asset AND (t.exit_date IS NULL OR o.entry_date < t.exit_date)
+          AND (o.exit_date IS NULL OR o.exit_date > t.entry_date)) AS overlapping
+FROM trades t JOIN final f ON f.asset = t.asset
+"""
