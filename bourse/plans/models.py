@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.signals import trade_signal
-from bourse.models import policy, pooled, sequence, walk_forward
+from bourse.models import policy, pooled, sequence, sequence_trees, walk_forward
 from bourse.models.pooled import TreeParams
 from bourse.operators import datasets as D
 from bourse.operators import ensemble as E
@@ -39,17 +39,27 @@ def checkpointed_features(spark: SparkSession, folder: str) -> DataFrame:
     return features(spark, folder).checkpoint(eager=True)
 
 
-def trained_price_model(spark: SparkSession, folder: str, path: str,
-                        params: TreeParams = TreeParams()) -> DataFrame:
+def trained_price_model(feats: DataFrame, path: str, params: TreeParams = TreeParams()) -> DataFrame:
     """Fit the price model, save it to ``path`` and return its report per asset."""
-    split = _split_rows(checkpointed_features(spark, folder))
+    split = _split_rows(feats)
     pooled.save(pooled.fit(split, params), path)
-    return pooled.evaluate(pooled.load(spark, path), split)
+    return pooled.evaluate(pooled.load(feats.sparkSession, path), split)
 
 
 def price_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset: rows and hold-out error of the saved price model."""
-    return trained_price_model(spark, folder, scratch_root(spark, "price-model"))
+    return trained_price_model(checkpointed_features(spark, folder), scratch_root(spark, "price-model"))
+
+
+def sequence_model_fit(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Per asset: samples and validation error of the stored sequence model that stopped in time."""
+    ensure_checkpoint_dir(spark)
+    path = path or scratch_root(spark, "sequence-trees")
+    usable = D.usable_rows(checkpointed_features(spark, folder))
+    samples = sequence_trees.change_samples(usable).checkpoint()
+    known = samples.filter(F.col("before").isNotNull())
+    sequence_trees.save(sequence_trees.fit(known, D.fit_minmax(usable)), path)
+    return sequence_trees.evaluate(sequence_trees.load(spark, path), samples)
 
 
 def trained_model_forecasts(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -59,11 +69,11 @@ def trained_model_forecasts(spark: SparkSession, folder: str, path: str | None =
     the place of the stored tree model's; the other stored scores of the same
     session vote along.
     """
+    feats = checkpointed_features(spark, folder)
     if path is None:
         path = scratch_root(spark, "price-model")
-        trained_price_model(spark, folder, path)
-    own = pooled.forecast(pooled.load(spark, path), I.latest_snapshot(D.usable_rows(features(spark, folder))))
-    ensure_checkpoint_dir(spark)
+        trained_price_model(feats, path)
+    own = pooled.forecast(pooled.load(spark, path), I.latest_snapshot(D.usable_rows(feats)))
     own = own.checkpoint()
     others = tables.model_scores(spark, folder).filter(F.col("model") != "xgboost").join(
         own.select("asset", "date"), ["asset", "date"], "left_semi").select(*own.columns)

@@ -201,3 +201,45 @@ def test_feature_table_keeps_numeric_asset_names(spark):
     assert built.schema["asset"].dataType.simpleString() == "string"
     assert {r["asset"] for r in built.collect()} == {"007", "1120", "1e3"}
     assert built.where("asset = '007'").count() == 3
+
+
+def test_model_store_lists_what_was_saved(spark, data_root):
+    from bourse.plans import models
+
+    folder = f"{data_root}/sf0.001"
+    files = tables.read_table(spark, folder, "model_files").collect()
+    scalers = {}
+    for r in tables.read_table(spark, folder, "scaler_params").collect():
+        scalers.setdefault((r["asset"], r["model"]), {})[r["column_name"]] = (r["lo"], r["hi"])
+    found = {(r["asset"], r["model"]): r for r in models.model_store_round_trip(spark, folder).collect()}
+    assert len(found) == len(files)
+    for r in files:
+        row, own, shared = found[r["asset"], r["model"]], scalers.get((r["asset"], r["model"])), scalers.get((r["asset"], None))
+        assert (row["path"], row["feature_cols"], row["status"]) == (r["path"], r["feature_cols"], r["status"])
+        assert row["scaler_kind"] == ("specific" if own else "generic" if shared else "none")
+        assert {k: tuple(v) for k, v in (row["scaler"] or {}).items()} == (own or shared or {})
+
+
+def test_refreshed_features_are_those_of_the_merged_series(spark, data_root):
+    from bourse.plans import ingest
+
+    folder = f"{data_root}/sf0.001"
+    bars = ingest.refreshed_bars(spark, folder).toPandas().sort_values(["asset", "date"])
+    found = ingest.refreshed_features(spark, folder).toPandas().sort_values(["asset", "date"])
+    assert len(found) == len(bars) > tables.bar_history(spark, folder).select("asset", "date").distinct().count()
+    mean = bars.groupby("asset")["close"].transform(lambda c: c.rolling(5).mean()).fillna(0)
+    assert found["ma_5"].to_numpy() == pytest.approx(mean.to_numpy())
+
+
+def test_portfolios_get_an_answer_for_each_known_asset(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    names = {r["id"]: r["name"] for r in tables.instruments(spark, folder).collect()}
+    asked = {}
+    for r in tables.read_table(spark, folder, "predict_requests").filter("portfolio_id is not null").collect():
+        asked.setdefault(r["portfolio_id"], set()).add(r["asset_id"])
+    found = {r["portfolio_id"]: r for r in forecasts.portfolio_forecasts(spark, folder).collect()}
+    assert set(found) == set(asked)
+    for portfolio, ids in asked.items():
+        row = found[portfolio]
+        assert set(row["unknown_ids"]) == {i for i in ids if i is not None and i not in names}
+        assert set(row["results"]) == ({names[i] for i in ids if i in names} if row["status"] == "ok" else set())

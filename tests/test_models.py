@@ -157,3 +157,60 @@ def test_trained_models_answer_for_every_asset(spark, data_root, monkeypatch):
                                 M.D.usable_rows(spark.read.parquet(f"{store}/features"))).collect()
     assert {r["asset"]: r["price"] for r in again} == {a: r["sequence"]["price"] for a, r in by_asset.items()}
     assert spark.read.parquet(f"{store}/sequence/report").filter("rmse is null").count() == 0
+
+
+def test_noise_gets_fewer_trees_than_a_pattern(spark):
+    """Made-up samples: the next change follows the last input, or nothing at all."""
+    import numpy as np
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    from bourse.models import sequence_trees as S
+
+    rng = np.random.default_rng(3)
+    inputs, noise = rng.normal(size=(1500, 6)), rng.normal(size=1500)
+    trees = {}
+    for name, change in (("pattern", np.tanh(2 * inputs[:, 5]) + 0.1 * noise), ("noise", noise)):
+        rows = [(x.tolist(), 0.0, float(y), "train" if i < 1200 else "validation") for i, (x, y) in enumerate(zip(inputs, change))]
+        samples = spark.createDataFrame(rows, "x array<double>, before double, y double, split string")
+        samples = samples.withColumn("inputs", array_to_vector(F.col("x"))).cache()
+        trees[name] = S.fit(samples, samples, most_trees=12).trees.getNumTrees
+        samples.unpersist()
+    assert trees["noise"] < trees["pattern"]
+
+
+def test_sequence_model_reports_every_asset_and_repeats(spark, data_root):
+    from bourse.operators import datasets as D
+    from bourse.plans import models as M
+    from bourse.plans.history import usable
+
+    path = tempfile.mkdtemp(prefix="sequence-trees-")
+    folder = f"{data_root}/sf0.001"
+    found = {r["asset"]: r for r in M.sequence_model_fit(spark, folder, path).collect()}
+    counts = {}
+    for r in D.build_sequences(D.minmax_scale(usable(spark, folder))).groupBy("asset", "split").count().collect():
+        counts.setdefault(r["asset"], {})[r["split"]] = r["count"]
+    assert {a: (r["n_train"], r["n_validation"]) for a, r in found.items()} == {
+        a: (c.get("train", 0), c.get("validation", 0)) for a, c in counts.items()}
+    assert all(0 < r["val_mse"] < 0.05 for r in found.values() if r["status"] == "ok")
+
+
+def test_trained_forecasts_vote_with_the_stored_models(spark, data_root):
+    from bourse.functions.signals import MODEL_WEIGHTS
+    from bourse.plans import models as M
+    from bourse.sources import tables
+
+    folder, path = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="price-model-")
+    M.trained_price_model(M.checkpointed_features(spark, folder), path)
+    found = M.trained_model_forecasts(spark, folder, path).collect()
+    stored = {}
+    for r in tables.model_scores(spark, folder).filter("model <> 'xgboost'").collect():
+        stored.setdefault((r["asset"], r["date"]), []).append(r)
+    assert found
+    for r in found:
+        prices = [(r["model_price"], 3)] + [
+            (s["price"], MODEL_WEIGHTS.get(s["model"], 1)) for s in stored.get((r["asset"], r["date"]), [])
+            if s["price"] is not None and 0 < s["price"] < float("inf")]
+        assert r["predicted_price"] == pytest.approx(sum(p * w for p, w in prices) / sum(w for _, w in prices))
+        change = r["model_price"] / r["last_close"] - 1
+        assert r["model_action"] == ("Buy" if change > 0.01 else "Sell" if change < -0.01 else "Hold")
