@@ -14,7 +14,8 @@ exactly.  The loss mask covers the assistant's texts and nothing else.
 
 Null texts and roles count as empty, null scores as zero.  A message whose parent
 is missing starts a conversation of its own branches; messages that reply to each
-other in a circle belong to none.  Line breaks in a role become spaces.  Null
+other in a circle belong to none.  Of messages that share their id in a conversation,
+repeated rows included, one counts.  Line breaks in a role become spaces.  Null
 conversation ids form one conversation.
 """
 
@@ -23,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.llm.common import stored
+from bourse.llm.common import let, stored, sums_before
 
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -86,21 +87,17 @@ def unescaped(text: Column) -> Column:
 
 def formatted(turns: Column) -> Column:
     """``text`` of a whole conversation and ``loss``, the spans ``start, end`` a model is trained on."""
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).cast("long").alias("size"),
-                     F.array().cast("array<struct<start:long,end:long>>").alias("loss"))
-
-    def add(done: Column, turn: Column) -> Column:
-        head, body = F.concat(F.lit(START), escaped(turn["role"]), F.lit("\n")), escaped(turn["text"])
-        begin = done["size"] + F.length(head)
-        end = begin + F.length(body)
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
+    def of(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda p: F.length(p["head"]) + F.length(p["body"]) + len(END) + 1)
+        spans = F.zip_with(sums_before(sizes), parts, lambda before, p: F.when(p["learnt"], F.struct(
+            (before + F.length(p["head"])).alias("start"), (before + F.length(p["head"]) + F.length(p["body"])).alias("end"))))
         return F.struct(
-            F.concat(done["parts"], F.array(head, body, F.lit(END + "\n"))).alias("parts"),
-            (end + len(END) + 1).alias("size"),
-            F.when(turn["role"] == "assistant", F.concat(done["loss"], span)).otherwise(done["loss"]).alias("loss"))
+            F.array_join(F.transform(parts, lambda p: F.concat(p["head"], p["body"], F.lit(END + "\n"))), "").alias("text"),
+            F.filter(spans, lambda s: s.isNotNull()).alias("loss"))
 
-    return F.aggregate(turns, start, add, lambda done: F.struct(
-        F.array_join(done["parts"], "").alias("text"), done["loss"].alias("loss")))
+    return let(F.transform(turns, lambda turn: F.struct(
+        F.concat(F.lit(START), escaped(turn["role"]), F.lit("\n")).alias("head"), escaped(turn["text"]).alias("body"),
+        (turn["role"] == "assistant").alias("learnt"))), of)
 
 
 def read_turns(text: Column) -> Column:
@@ -120,6 +117,8 @@ def loss_text(text: Column, loss: Column) -> Column:
 
 def format_conversations(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
     """``conv_id, leaf, rank, text, loss``: the best branches of each conversation, ready for training."""
-    return best_conversations(messages, per_conversation).select(
+    once = messages.groupBy("conv_id", "node").agg(F.min(F.struct("parent", "score", "role", "text")).alias("message")).select(
+        "conv_id", "node", "message.*")
+    return best_conversations(once, per_conversation).select(
         "conv_id", "leaf", "rank", formatted(F.col("turns")).alias("done")).select(
         "conv_id", "leaf", "rank", "done.text", "done.loss")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from weakref import WeakKeyDictionary
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from bourse.session import scratch_root
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-#: Folders that :func:`stored` wrote in this process, by the table read from them.
-_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+#: Folders that :func:`stored` wrote in this process and that are still there.
+_written: list[str] = []
 
 
 def word_count(text: Column) -> Column:
@@ -40,16 +41,56 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = scratch_root(spark, purpose)
     df.write.parquet(path)
-    table = spark.read.schema(df.schema).parquet(path)
-    _written[table] = path
-    return table
+    _written.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    _written.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def discard(table: DataFrame) -> None:
     """Delete the files of a table that :func:`stored` returned and that nothing reads any more."""
-    context = table.sparkSession.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
-    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    files = table.inputFiles()
+    for path in [p for p in _written if any(p.split(":", 1)[-1] + "/" in f for f in files)]:
+        _delete(table.sparkSession, path)
+
+
+@contextmanager
+def last_table_kept(spark: SparkSession) -> Iterator[None]:
+    """Delete all tables that :func:`stored` writes inside the block, but for the last one."""
+    before = len(_written)
+    yield
+    for path in _written[before:-1]:
+        _delete(spark, path)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def sums_before(sizes: Column, block: int = 256) -> Column:
+    """For each number of an array the sum of all before it, as longs.
+
+    A running sum copies what it has at every step, so it runs over blocks, and then
+    over the blocks' totals: long arrays take little more time per number than short ones.
+    """
+    start = F.struct(F.lit(0).cast("long").alias("total"), F.array().cast("array<long>").alias("sums"))
+
+    def step(done: Column, size: Column) -> Column:
+        return F.struct((done["total"] + size).alias("total"), F.concat(done["sums"], F.array(done["total"])).alias("sums"))
+
+    def of(numbers: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor(F.size(numbers) / block).cast("int"))
+        blocks = F.transform(places, lambda b: F.aggregate(F.slice(numbers, b * block + 1, block), start, step))
+        return let(blocks, lambda parts: F.flatten(F.zip_with(
+            parts, F.aggregate(F.transform(parts, lambda p: p["total"]), start, step)["sums"],
+            lambda part, begin: F.transform(part["sums"], lambda s: s + begin))))
+
+    return let(F.transform(sizes, lambda s: s.cast("long")), of)
 
 
 def row_key(doc_id: Column, text: Column) -> Column:

@@ -27,6 +27,8 @@ from bourse.session import ship_package
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 3
+#: Documents are dropped for items of at least so many words.
+LEAST_WORDS = 8
 #: Benchmark text whose pattern tables one task holds at a time, in bytes.
 PART_BYTES = 16_000_000
 
@@ -121,8 +123,13 @@ def benchmark_matches(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     return lambda text: matches(text.cast("binary"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents that hold no window of any benchmark item."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
+                      least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that hold no window of any benchmark item with ``least_words`` or more.
+
+    Shorter items, such as a mere "Yes", occur in documents that never saw the benchmark.
+    """
+    benchmark = benchmark.where(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")) >= least_words)
     return docs.where(benchmark_matches(benchmark, window_words)(docs["text"])["n_hit"] == 0)
 
 

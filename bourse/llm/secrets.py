@@ -1,8 +1,8 @@
 """Find secrets in texts and tell copied examples from live credentials.
 
 Patterns give base spans: assignments to a secret-sounding name, access key ids
-and long hexadecimal strings.  Wider candidates, any long unbroken token that
-mixes letters and digits, are judged by how the whole corpus owns them.  The
+and long hexadecimal strings.  Wider candidates, any long unbroken token with
+a run of mixed letters and digits, are judged by how the whole corpus owns them.  The
 hash of each value is counted over distinct repositories and owners: a value
 that many owners have in many repositories is a widely copied example.  Any other
 looks like a live credential, also when a repost gave it a second owner.  Live wide candidates become spans as well.
@@ -14,10 +14,10 @@ repository counts as one of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bourse.llm.common import stored
+from bourse.llm.common import let, stored, sums_before
 
 #: Pattern, group that holds the secret, and least length of that group.
 PATTERNS = {
@@ -27,6 +27,8 @@ PATTERNS = {
     "token": (r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}", 0, 24),
 }
 BASE = ("assign", "access", "hex")
+#: Letters and digits mixed in one long run, as paths of web addresses and UUIDs don't have them.
+MIXED = r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16}"
 #: A value with more distinct owners and more repositories than these is a copied example.
 LIVE_OWNERS, LIVE_REPOSITORIES = 3, 4
 
@@ -40,20 +42,19 @@ def pattern_spans(text: Column, kind: str) -> Column:
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     place = F.lit(list(PATTERNS).index(kind))
-    steps = F.arrays_zip(matches.alias("match"), values.alias("value"), F.split(text, pattern, -1).alias("gap"))
-    start = F.struct(F.lit(0).cast("long").alias("at"),
-                     F.array().cast("array<struct<start:long,place:int,end:long,value:string>>").alias("spans"))
-
-    def step(done: Column, s: Column) -> Column:
-        begin = done["at"] + F.length(s["gap"])
-        end = begin + F.coalesce(F.length(s["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), place.alias("place"), end.alias("end"), s["value"].alias("value"))
-        kept = F.length(s["value"]) >= least
-        return F.struct(end.alias("at"), F.when(kept, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-                        .alias("spans"))
+    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g).cast("long"))
 
+    def spans(found: Column) -> Column:
+        begins = F.zip_with(sums_before(F.transform(found, lambda s: s["gap"] + F.length(s["match"]))), found,
+                            lambda before, s: F.struct((before + s["gap"]).alias("start"), s.alias("s")))
+        return F.transform(F.filter(begins, lambda b: F.length(b["s"]["value"]) >= least), lambda b: F.struct(
+            b["start"].alias("start"), F.lit(list(PATTERNS).index(kind)).alias("place"),
+            (b["start"] + F.length(b["s"]["match"])).alias("end"), b["s"]["value"].alias("value")))
+
+    # The text after the last match has none of its own.
+    steps = F.filter(F.arrays_zip(matches.alias("match"), values.alias("value"), gaps.alias("gap")), lambda s: s["match"].isNotNull())
     none = F.array().cast("array<struct<start:long,place:int,end:long,value:string>>")
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step)["spans"]).otherwise(none)
+    return F.when(text.rlike(pattern), let(steps, spans)).otherwise(none)
 
 
 def secret_spans(docs: DataFrame, id_cols: tuple[str, ...] = ("doc_id",), text_col: str = "text",
@@ -74,22 +75,27 @@ def secret_spans(docs: DataFrame, id_cols: tuple[str, ...] = ("doc_id",), text_c
         .withColumn("spans", F.transform("spans", lambda s: F.struct(
             s["start"].alias("start"), s["place"].alias("place"), s["end"].alias("end"),
             F.xxhash64(s["value"]).alias("value"),
-            (s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")).alias("mixed")))), "secret-candidates")
+            s["value"].rlike(MIXED).alias("mixed")))), "secret-candidates")
     spans = found.where(F.size("spans") > 0).select("row", "owner", "repository", F.inline("spans"))
     # Distinct owners are found in two steps, so that a value in a third of all
     # documents is one row per owner before it is counted.
-    owners = (spans.groupBy("value", "owner").agg(F.count_distinct("repository").alias("repositories"))
-              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+    # Stored, they are broadcast or meet the spans in a join that can split a hot value.
+    owners = stored(spans.groupBy("value", "owner").agg(F.count_distinct("repository").alias("repositories"))
+              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")),
+                    "secret-owners")
+    wide = len(BASE)
+    order = Window.partitionBy("row").orderBy("start")
+    is_base = F.col("place") < wide
+    clear = (F.coalesce(F.max(F.when(is_base, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1)) <= F.col("start"), F.lit(True))
+             & F.coalesce(F.min(F.when(is_base, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing)) >= F.col("end"), F.lit(True)))
+    live = (F.col("owners") <= live_owners) | (F.col("repositories") <= live_repositories)
     judged = (
-        spans.join(owners, "value")
-        .select("row", F.struct("start", "place", "end", "mixed", "owners", "repositories",
-                                ((F.col("owners") <= live_owners) | (F.col("repositories") <= live_repositories)).alias("live")).alias("span"))
+        spans.join(owners, "value").withColumn("clear", clear)
+        .select("row", F.struct("start", "place", "end", "mixed", "owners", "repositories", live.alias("live"), "clear").alias("span"))
         .groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
     )
-    wide = len(BASE)
     base = F.filter("spans", lambda s: s["place"] < wide)
-    added = F.filter("spans", lambda s: (s["place"] == wide) & s["mixed"] & s["live"] & ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    added = F.filter("spans", lambda s: (s["place"] == wide) & s["mixed"] & s["live"] & s["clear"])
     some = (found.where(F.size("spans") > 0).select(*id_cols, "row").join(judged, "row")
             .withColumn("base", base).select(*id_cols, "base", added.alias("added")))
     kind = some.schema["base"].dataType

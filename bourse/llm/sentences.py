@@ -94,12 +94,13 @@ def repeated_spans(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """``key, spans``: runs that occurred before, for each document that has some."""
     each = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(runs_of(run_words)(F.col("text")))),
                   "sentence-runs")
-    again = each.groupBy("hash").count().where("count > 1").select("hash")
+    # Stored, the repeated runs are broadcast or joined in a way that can split a hot one.
+    again = stored(each.groupBy("hash").count().where("count > 1").select("hash"), "sentence-again")
     hits = stored(each.join(again, "hash").select(
         "hash", "first", "last", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), "text_hash")
         .alias("key")), "sentence-repeats")
     place = F.struct("key", "first")
-    origins = hits.groupBy("hash").agg(F.min(place).alias("origin"))
+    origins = stored(hits.groupBy("hash").agg(F.min(place).alias("origin")), "sentence-origins")
     return hits.join(origins, "hash").where(place != F.col("origin")).groupBy("key").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
-from bourse.llm.chat import best_conversations, format_conversations, loss_text, read_turns
+from bourse.llm.chat import best_conversations, format_conversations, formatted, loss_text, read_turns
 
 SCHEMA = "conv_id long, node long, parent long, role string, text string, score double, path string"
 
@@ -35,3 +37,22 @@ def test_long_threads(spark):
     rows = [(1, i, i - 1 if i else None, "user", f"t{i}", 0.0, "") for i in range(300)]
     turns = best_conversations(spark.createDataFrame(rows, SCHEMA)).first()["turns"]
     assert [t["text"] for t in turns] == [r[4] for r in rows]
+
+
+def test_repeated_messages_count_once(spark):
+    rows = [(1, 1, None, "user", "q", 0.0, ""), (1, 1, None, "user", "q", 0.0, ""), (1, 2, 1, "assistant", "a", 0.0, "")]
+    done = format_conversations(spark.createDataFrame(rows, SCHEMA)).select(read_turns(F.col("text")).alias("turns")).collect()
+    assert [[t["text"] for t in r["turns"]] for r in done] == [["q", "a"]]
+
+
+def test_formatting_takes_time_in_proportion(spark):
+    def seconds(count):
+        turns = F.transform(F.sequence(F.lit(1), F.lit(count)), lambda i: F.struct(F.lit("assistant").alias("role"), i.cast("string").alias("text")))
+        start = time.perf_counter()
+        row = spark.range(1).select(turns.alias("turns")).select(formatted(F.col("turns")).alias("f")).select("f.*").first()
+        last = row["loss"][-1]
+        assert len(row["loss"]) == count and row["text"][last["start"]:last["end"]] == str(count)
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(40_000) < 4 * seconds(20_000) + 1

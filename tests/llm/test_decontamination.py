@@ -41,6 +41,12 @@ def test_matches_equal_a_plain_search(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = docs.select("doc_id", benchmark_matches(benchmark)(F.col("text")).alias("m")).select("doc_id", "m.*").collect()
     assert {r["doc_id"]: tuple(r)[1:] for r in found} == {i: plain(t, items) for i, t in enumerate(texts)}
-    clean = {r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()}
+    clean = {r["doc_id"] for r in drop_contaminated(docs, benchmark, least_words=1).collect()}
     assert clean == {r["doc_id"] for r in found if not r["n_hit"]}
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def test_short_items_drop_nothing(spark):
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "one two three four five six seven eight"), (3, None)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Yes, of course"), (2, "One, two, three, four: five six seven eight")], "doc_id long, text string")
+    assert [r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()] == [1]

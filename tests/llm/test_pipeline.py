@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -52,7 +53,10 @@ def test_each_stage_takes_effect(spark, folder):
 
 
 def test_whole_run(spark, folder):
+    shared = spark.sparkContext.getCheckpointDir().split(":", 1)[-1]
+    before = set(os.listdir(shared))
     mix = corpus_pipeline.run(spark, folder)
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(shared)) - before if not name.startswith(".")] == ["corpus-mix"]
     assert mix.where("text like '%@mail.example.com%'").count() == 0
     assert mix.count() > 0
 
