@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.llm.common import stored
+from bourse.llm.common import discard, last_table_kept, stored
 from bourse.llm.decontamination import drop_contaminated
 from bourse.llm.language import drop_unidentified
 from bourse.llm.mixing import cycled_weights, mix_sources
@@ -52,8 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder, each written before the next reads it."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    """Apply all stages to the documents of a folder, each written before the next reads it.
+
+    What a stage read and wrote for itself is deleted after it, so only the mix stays.
+    """
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"corpus-{name.replace(' ', '-')}")
+        with last_table_kept(spark):
+            docs = stored(stage(spark, docs, folder), f"corpus-{name.replace(' ', '-')}")
+        if before is not None:
+            discard(before)
+        before = docs
     return docs
