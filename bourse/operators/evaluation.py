@@ -20,30 +20,37 @@ RULE_WINDOWS = (5, 10, 20)
 RULE_BANDS = (0.005, 0.01, 0.02, 0.05)
 
 
-def judged_scores(scores: DataFrame, bars: DataFrame) -> DataFrame:
-    """Scores of the models and of their ensemble with the ``actual`` close that followed.
+def with_actual(scores: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add the ``actual`` close that followed each score, and its ``actual_date``.
 
     The actual close is that of the asset's first bar after the scored session
     with a valid close.  Scores and bars of an asset are read backwards in one
     window, where the last close passed is the one that followed.  Scores without
     a valid last close have no actual.
     """
-    voted = E.with_votes(scores).select("asset", "date", "model", "price", F.col("vote").alias("action"), "last_close")
-    final = E.predict_ensemble(scores).select("asset", "date", F.lit(E.ENSEMBLE).alias("model"),
-                                              F.col("predicted_price").alias("price"), "action", "last_close")
     later = (bars.filter(F.col("asset").isNotNull() & F.col("date").isNotNull() & valid_price(F.col("close")))
-             .select("asset", "date", F.col("close").alias("later_close")))
+             .select("asset", "date", F.col("close").alias("later_close"), F.col("date").alias("later_date")))
     backwards = (Window.partitionBy("asset").orderBy(F.desc("date"), F.col("later_close").isNotNull())
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    followed = F.last("later_close", ignorenulls=True).over(backwards)
+    known = F.col("date").isNotNull() & valid_price(F.col("last_close"))
     return (
-        voted.unionByName(final).unionByName(later, allowMissingColumns=True)
-        .withColumn("actual", F.when(F.col("date").isNotNull(), followed))
+        scores.unionByName(later, allowMissingColumns=True)
+        .withColumns({"actual": F.last("later_close", ignorenulls=True).over(backwards),
+                      "actual_date": F.last("later_date", ignorenulls=True).over(backwards)})
         .filter(F.col("later_close").isNull())
-        .withColumn("actual", F.when(valid_price(F.col("last_close")), F.col("actual")))
+        .withColumns({name: F.when(known, F.col(name)) for name in ("actual", "actual_date")})
+        .drop("later_close", "later_date")
     )
 
 
+def judged_scores(scores: DataFrame, bars: DataFrame) -> DataFrame:
+    """Scores of the models and of their ensemble with the ``actual`` close that followed."""
+    voted = E.with_votes(scores).select("asset", "date", "model", "price", F.col("vote").alias("action"), "last_close")
+    final = E.predict_ensemble(scores).select("asset", "date", F.lit(E.ENSEMBLE).alias("model"),
+                                              F.col("predicted_price").alias("price"), "action", "last_close")
+    return with_actual(voted.unionByName(final), bars)
+
+
 def _measures() -> dict[str, Column]:
     """Price errors and direction hits of a group of judged scores."""
     actual, last_close = F.col("actual"), F.col("last_close")

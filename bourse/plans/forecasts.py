@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bourse.functions.signals import (
     HOLD, MODEL_KINDS, decode_action, deviation_grade, deviation_pct, trade_signal,
 )
+from bourse.models.ensemble_weights import tune_ensemble_weights
 from bourse.operators import backtest as BT
 from bourse.operators import ensemble as E
 from bourse.operators import evaluation as V
@@ -472,6 +473,11 @@ def forecast_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return V.forecast_drilldown(_scores(spark, folder), refreshed_bars(spark, folder))
 
 
+def ensemble_weight_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Ensemble weights learned from past forecasts next to the fixed ones, both judged on later dates."""
+    return tune_ensemble_weights(_scores(spark, folder), refreshed_bars(spark, folder))
+
+
 _JUDGED_CTE = f"""
 {_ENSEMBLE_CTE},
 later AS (SELECT asset, date, close FROM ({REFRESHED_BARS_SQL}) AS bars
