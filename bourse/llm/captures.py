@@ -10,8 +10,9 @@ captures is spread over tasks.  Captures are ordered within a URL and a slice of
 time; what a slice passes on, its last full response, is one row, and the slices
 of a URL are ordered by themselves.
 
-A revisit is ``resolved``, ``mismatch`` if a validator that both records have
-differs, or ``missing`` if there is no earlier full response.  At equal times full
+A revisit is ``missing`` if there is no earlier full response.  It is a ``mismatch`` if
+the entity tags of both records differ or, unless both have one, their modification
+dates; otherwise it is ``resolved``, also without validators.  At equal times full
 responses come first, then smaller record ids.  Captures without URL or time never
 resolve.  Header names are compared in lower case; a null header map is empty.
 """
@@ -47,7 +48,7 @@ def _headers(headers: Column) -> Column:
 
 
 def _agree(a: Column, b: Column) -> Column:
-    """False only if a validator that both have differs; weak tags equal strong ones."""
+    """Whether the tags are equal, else the dates; true if there is neither to compare.  Weak tags equal strong ones."""
     tag = [F.regexp_replace(h["etag"], "^W/", "") for h in (a, b)]
     return F.coalesce(tag[0] == tag[1], a["last-modified"] == b["last-modified"], F.lit(True))
 
@@ -59,20 +60,23 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     """
     rows = captures.select("record_id", "url", canonical_url(F.col("url")).alias("page"), F.unix_micros("time").alias("at"),
                            F.coalesce("revisit", F.lit(False)).alias("revisit"), _headers(F.col("headers")).alias("own"))
-    rows = rows.withColumn("slice", F.floor(F.col("at") / (slice_seconds * 1_000_000)))
+    placeable = F.col("page").isNotNull() & F.col("at").isNotNull()
+    # Captures without URL or time have no order, so they are spread.
+    rows = rows.withColumn("slice", F.when(placeable, F.floor(F.col("at") / (slice_seconds * 1_000_000)))
+                           .otherwise(F.xxhash64("record_id")))
     full = F.when(~F.col("revisit") & F.col("at").isNotNull(), F.struct("record_id", F.col("own").alias("headers")))
     order = Window.partitionBy("page", "slice").orderBy("at", "revisit", "record_id")
     placed = rows.withColumn("near", F.last(full, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)))
     passed_on = rows.where(full.isNotNull()).groupBy("page", "slice").agg(
         F.max_by(full, F.struct("at", "record_id")).alias("last"))
     slices = (
-        rows.select("page", "slice").distinct().join(passed_on, ["page", "slice"], "left")
+        rows.where(placeable).select("page", "slice").distinct().join(passed_on, ["page", "slice"], "left")
         .withColumn("far", F.last("last", ignorenulls=True).over(
             Window.partitionBy("page").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)))
         .select("page", "slice", "far").where("far is not null")
     )
     found = placed.where("revisit").join(slices, ["page", "slice"], "left").withColumn(
-        "original", F.when(F.col("at").isNotNull() & F.col("page").isNotNull(), F.coalesce("near", "far")))
+        "original", F.when(placeable, F.coalesce("near", "far")))
     old = F.col("original.headers")
     fixed = F.array(*map(F.lit, FIXED_HEADERS))
     new = F.map_filter("own", lambda name, _: ~F.array_contains(fixed, name))

@@ -5,7 +5,9 @@ included, is hashed to one of a fixed number of embeddings.  Their mean goes
 through a linear softmax.  Embeddings and softmax are trained together by
 stochastic gradient descent on a bounded sample of labelled documents and short
 excerpts of them.  A part of the sample is held back to calibrate the softmax
-temperature and the score below which a prediction is rejected.
+temperature and the score below which a prediction is rejected.  For the latter,
+models are also trained without some of the languages, which shows how texts score
+whose language was not learned.
 
 Texts that are null or have no letter are ``und`` with score zero and always
 rejected.  Without any labelled text every document is ``und``.
@@ -36,6 +38,12 @@ EXCERPT_WORDS = 12
 PRECISION = 0.95
 #: A score must be this many times that of an even guess.
 OVER_GUESS = 1.2
+#: Rejecting unlearned languages may cost this share of the texts in learned ones.
+LOST = 0.002
+#: Languages are left out in at most so many groups, one group at a time.
+GROUPS = 5
+#: A text with fewer subwords says too little to be taken for another language.
+SHORT = 40
 
 
 @cache
@@ -73,16 +81,23 @@ class LanguageModel:
     temperature: float = 1.0
     threshold: float = 0.0
 
+    @property
+    def least_score(self) -> float:
+        """What any accepted text must reach."""
+        return min(OVER_GUESS / max(1, len(self.languages)), 0.5)
+
     def logits(self, features: np.ndarray) -> np.ndarray:
         return features @ self.slot_scores + self.bias
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most likely language and its calibrated probability."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The most likely language, its calibrated probability, and whether to reject it."""
         counts = subwords(text) if text and self.languages else None
         if counts is None:
-            return UNKNOWN, 0.0
-        shares = softmax(self.logits(counts / counts.sum()) / self.temperature)
-        return self.languages[int(shares.argmax())], float(shares.max())
+            return UNKNOWN, 0.0, True
+        size = counts.sum()
+        shares = softmax(self.logits(counts / size) / self.temperature)
+        score = float(shares.max())
+        return self.languages[int(shares.argmax())], score, score < (self.threshold if size >= SHORT else self.least_score)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -109,11 +124,25 @@ def train(texts: list[str], labels: list[str], steps: int = 1500, rate: float =
     if not size:
         return LanguageModel([], np.zeros((SLOTS, 0)), np.zeros(0))
     x, y, held = x[:size], y[:size], held[:size]
+    own = ~held if not held.all() else held
+    model = LanguageModel(languages, *fit(x, y, own, len(languages), steps, rate, batch, seed))
+    if held.any():
+        calibrate(model, x[held], y[held])
+        others = unlearned_scores(x, y, own, held, len(languages), steps // 3, rate, batch, seed)
+        if len(others):
+            learned = softmax(model.logits(x[held]) / model.temperature).max(axis=1)
+            model.threshold = max(model.threshold, float(min(np.quantile(others, 0.9), np.quantile(learned, LOST))))
+    return model
+
+
+def fit(x: np.ndarray, y: np.ndarray, own: np.ndarray, languages: int, steps: int, rate: float, batch: int,
+        seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slot scores and bias of each language, learned from the rows marked in ``own``."""
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.1, (SLOTS, DIMENSIONS)).astype(np.float32)
-    weights = np.zeros((DIMENSIONS, len(languages)), np.float32)
-    bias = np.zeros(len(languages), np.float32)
-    own = np.flatnonzero(~held) if not held.all() else np.arange(len(y))
+    weights = np.zeros((DIMENSIONS, languages), np.float32)
+    bias = np.zeros(languages, np.float32)
+    own = np.flatnonzero(own)
     epochs = -(-steps * batch // len(own))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
@@ -126,10 +155,20 @@ def train(texts: list[str], labels: list[str], steps: int = 1500, rate: float =
             weights -= step * 0.1 * hidden.T @ error
             bias -= step * 0.01 * error.sum(axis=0)
             embeddings -= step * x[chosen].T @ back
-    model = LanguageModel(languages, embeddings @ weights, bias)
-    if held.any():
-        calibrate(model, x[held], y[held])
-    return model
+    return embeddings @ weights, bias
+
+
+def unlearned_scores(x: np.ndarray, y: np.ndarray, own: np.ndarray, held: np.ndarray, languages: int, *how) -> np.ndarray:
+    """Scores of held-back texts by models that did not learn their language; none with under three languages."""
+    scores, groups = [], min(GROUPS, languages)
+    for group in range(groups if languages > 2 else 0):
+        left_out = y % groups == group
+        rest = np.flatnonzero(np.arange(languages) % groups != group)
+        learned = own & ~left_out
+        if learned.any():
+            slots, bias = fit(x, np.searchsorted(rest, y), learned, len(rest), *how)
+            scores.append(softmax(x[held & left_out] @ slots + bias).max(axis=1))
+    return np.concatenate(scores) if scores else np.zeros(0)
 
 
 def calibrate(model: LanguageModel, x: np.ndarray, y: np.ndarray) -> None:
@@ -143,7 +182,7 @@ def calibrate(model: LanguageModel, x: np.ndarray, y: np.ndarray) -> None:
     shares = softmax(logits / model.temperature)
     order = np.argsort(-shares.max(axis=1), kind="stable")
     right = np.cumsum(shares.argmax(axis=1)[order] == y[order]) / np.arange(1, len(y) + 1)
-    model.threshold = min(OVER_GUESS / len(model.languages), 0.5)
+    model.threshold = model.least_score
     precise = np.flatnonzero(right >= PRECISION)
     if len(precise) and precise[-1] + 1 < len(y):
         model.threshold = max(model.threshold, float(shares.max(axis=1)[order][precise[-1]]))
@@ -171,7 +210,7 @@ def language_of(model: LanguageModel, spark: SparkSession) -> Callable[[Column],
         found = [model.predict(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([
             pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
-            pa.array([f[0] == UNKNOWN or f[1] < model.threshold for f in found], pa.bool_())],
+            pa.array([f[2] for f in found], pa.bool_())],
             names=["lang", "score", "rejected"])
 
     return of

@@ -15,6 +15,22 @@ def test_held_out_accuracy(spark, data_root):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_unlearned_languages_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    found = language_predictor(docs)
+    other = [
+        "Il governo ha annunciato ieri una nuova legge che riguarda tutte le scuole del paese",
+        "Rząd ogłosił wczoraj nową ustawę dotyczącą wszystkich szkół w kraju",
+        "Правительство объявило вчера новый закон обо всех школах страны",
+        "政府昨天宣布了一项关于全国所有学校的新法律并将于明年开始实施",
+        "xqzv kjwq zzpt vvkx qqjw pfft zxcv wqkj jjzx",
+    ]
+    rows = spark.createDataFrame([(t,) for t in other], "text string").select(found(F.col("text"))["rejected"]).collect()
+    assert all(r[0] for r in rows)
+    lost = docs.where("text is not null and lang is not null").select(found(F.col("text")).alias("f")).where("f.rejected")
+    assert lost.count() <= 0.005 * docs.count()
+
+
 def test_texts_without_letters_are_unknown(spark, data_root):
     known = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text", "lang").withColumn("score", F.lit(1))
     odd = spark.createDataFrame([(10**6, None, "en", 1), (10**6 + 1, "", None, 1), (10**6 + 2, "12 !?", "fr", 1)], known.schema)
