@@ -188,7 +188,7 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if held:
             yield pa.RecordBatch.from_pylist([index_block(held, documents, terms)], schema)
 
-    return stored(texts.mapInArrow(build, INDEX), "search-index"), documents
+    return stored(texts.mapInArrow(build, INDEX), "search-index", large_rows=True), documents
 
 
 def weighted_queries(index: DataFrame, documents: int, queries: DataFrame) -> DataFrame:
@@ -220,10 +220,12 @@ def search(index: DataFrame, documents: int, queries: DataFrame, count: int = 20
         for batch in batches:
             for place in range(batch.num_rows):
                 row = {name: batch[name][place].as_py() for name in ("doc_ids", "damping", "quarters", "maxima", "cells")}
-                block, known, found = Block(row), batch["terms"][place].values, []
-                for query in batch["queries"][place].as_py():
-                    rows = pa.compute.index_in(pa.array([t["term"] for t in query["terms"]], pa.binary()), known)
-                    paths = [(r, t["weight"]) for r, t in zip(rows.to_pylist(), query["terms"]) if r is not None]
+                block, queries, found = Block(row), batch["queries"][place].as_py(), []
+                # Every lookup hashes all terms of the block, so there is one for all queries.
+                asked = pa.array([t["term"] for query in queries for t in query["terms"]], pa.binary())
+                rows = iter(pa.compute.index_in(asked, batch["terms"][place].values).to_pylist())
+                for query in queries:
+                    paths = [(r, t["weight"]) for t, r in zip(query["terms"], rows) if r is not None]
                     so_far = scores[query["query"]]
                     hits = block.best(paths, count, so_far[-1] if len(so_far) == count else 1)
                     scores[query["query"]] = nlargest(count, so_far + [score for _, score in hits])
