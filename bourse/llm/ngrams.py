@@ -255,7 +255,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text") -> Da
     """
     spark = docs.sparkSession
     ship_package(spark)
-    groups = stored(tokenised(docs, training, text_col), "ngram-tokens")
+    groups = stored(tokenised(docs, training, text_col), "ngram-tokens", large_rows=True)
     trie, counts, total = train(groups)
     model = spark.sparkContext.broadcast(trie)
     kept = groups.schema["kept"].dataType.elementType

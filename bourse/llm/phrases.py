@@ -7,10 +7,10 @@ these are grouped and counted over the whole corpus, and only occurrences of fre
 phrases go on to the next length.  The relations are kept in sorted blocks, so each
 join stays inside its block, and only counts are shuffled.
 
-Counting goes in two steps.  Hashes of phrases are counted first; the hashes of
-frequent ones switch on bits in a map of fixed size, which every task then uses to
-drop occurrences.  A bit can be shared, so the phrases that pass are counted again by
-their words, exactly.
+Counting goes in two steps.  Hashes of phrases, cut to 32 bits to shuffle less, are
+counted first; the hashes of frequent ones switch on bits in a map of fixed size, which
+every task then uses to drop occurrences.  Hashes and bits can be shared, so the phrases
+that pass are counted again by their words, exactly.
 
 A piece ends at ``. , ; : ! ?`` or a line break; words are separated by spaces and tabs,
 with A-Z in lower case.  Everything is counted per language; a null language is ``und``,
@@ -125,11 +125,11 @@ def frequent_hashes(relation: DataFrame, length: int, least_count: int) -> np.nd
     """The map of hashes that phrases of ``length`` with enough occurrences have."""
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            keys, counts = np.unique(joined(row, length)[2], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "count"])
+            keys, counts = np.unique((joined(row, length)[2] >> np.uint64(32)).astype(np.uint32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int32)), pa.array(counts)], names=["key", "count"])
 
-    slot = F.shiftrightunsigned("key", 64 - MAP_BITS)
-    words = (relation.mapInArrow(tally, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    slot = F.shiftrightunsigned("key", 32 - MAP_BITS)
+    words = (relation.mapInArrow(tally, "key int, count long").groupBy("key").agg(F.sum("count").alias("count"))
              .where(F.col("count") >= least_count).select(F.shiftright(slot, 6).alias("word"), (slot % 64).alias("bit"))
              .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, int(bit)))").alias("bits"))).toPandas()
     common = np.zeros(2 ** MAP_BITS // 64, np.int64)
@@ -141,12 +141,13 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
     """``lang, phrase, length, a`` of all phrases with enough occurrences, and ``lang, n`` with the number of words."""
     spark = docs.sparkSession
     ship_package(spark)
-    relation = stored(word_relation(docs), "occurrences")
+    relation = stored(word_relation(docs), "occurrences", large_rows=True)
     totals = stored(relation.groupBy("lang").agg(F.sum("n").alias("n")), "words")
     found = []
     for length in range(1, longest + 1):
         common = spark.sparkContext.broadcast(frequent_hashes(relation, length, least_count))
-        shorter, relation = relation, stored(relation.mapInArrow(_keeping(length, common), RELATION), "occurrences")
+        shorter, relation = relation, stored(
+            relation.mapInArrow(_keeping(length, common), RELATION), "occurrences", large_rows=True)
         discard(shorter)
         counts = relation.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), F.col("counts").alias("a"))))
         found.append(stored(counts.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least_count)
