@@ -5,12 +5,11 @@ spans, which always stand.  They miss data that is written unusually, so broad
 generators also propose overlapping candidates: anything around an at sign or
 its spelled-out forms, and every sequence of digit groups of a likely length.  Boosted
 trees score each candidate by its format, checksum included, and the text around it.
-They are trained on a bounded sample of documents.  Examples of personal
-data are the base spans, and the same values rewritten into forms that no pattern
+They are trained on all documents.  Examples of personal data are the base spans, and the same values rewritten into forms that no pattern
 finds, such as a phone number without its country code or a spelled-out address.
 Counterexamples are ordinary numbers put in the same places, such as years, dates,
-coordinates, decimals, book numbers and order numbers, and the other candidates of
-the sample, unless they have such an unusual form themselves: those may well be
+coordinates, decimals, book numbers and order numbers, and the other candidates,
+unless they have such an unusual form themselves: those may well be
 personal data.  Candidates above a threshold, calibrated for each
 kind on held-back candidates, become spans too, best first, where they overlap no span yet.
 
@@ -33,11 +32,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.llm.common import discard, stored
 from bourse.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-#: About so many documents are sampled for training.
-SAMPLE_DOCUMENTS = 20_000
 TREES, DEPTH = 24, 5
 #: Share of accepted held-back candidates that must be personal data.
 PRECISION = 0.95
@@ -156,7 +154,7 @@ def unusual_forms(kind: int, value: str) -> list[str]:
     """A value of a base span as people also write it, where no pattern finds it."""
     if KINDS[kind] == "email":
         name, _, host = value.partition("@")
-        # Addresses of one sample are often built alike, so shorter ones are made from them as well.
+        # Addresses of one corpus are often built alike, so shorter ones are made from them as well.
         people = [(name, host), (name, ".".join(host.split(".")[-2:])), (name.split(".")[0], ".".join(host.split(".")[-2:]))]
         return [name + at + host.replace(".", dot) for name, host in people for at, dot in (
             (" (at) ", " (dot) "), (" [at] ", " [dot] "), ("(at)", "(dot)"), ("[at]", "[dot]"), (" (at) ", "."),
@@ -271,10 +269,9 @@ def least_precise_score(rated: list[tuple[float, bool, float]]) -> float:
     return threshold
 
 
-def train(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SpanModel:
-    """Fit the trees on the candidates of about ``sample`` documents and calibrate the thresholds."""
-    spark = docs.sparkSession
-    ship_package(spark)
+def train(docs: DataFrame) -> SpanModel:
+    """Fit the trees on the candidates of all documents and calibrate the thresholds."""
+    ship_package(docs.sparkSession)
 
     @F.arrow_udf("array<struct<row:array<double>,label:int,weight:double>>")
     def examples(texts: pa.Array) -> pa.Array:
@@ -282,25 +279,36 @@ def train(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SpanModel:
         return pa.array(rows, pa.list_(pa.struct(
             [("row", pa.list_(pa.float64())), ("label", pa.int32()), ("weight", pa.float64())])))
 
-    draw = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000))
-    some = docs.where(draw < 1_000_000 * min(1.0, sample / max(1, docs.count())))
-    found = (some.select((draw % 4 == 0).alias("held"), F.inline(examples(F.col("text"))))
-             .groupBy("held", "row", "label").agg(F.round(F.sum("weight"), 6).alias("weight")).collect())
+    held = F.pmod(F.xxhash64("text", "doc_id"), F.lit(4)) == 0
+    every = stored(docs.select(held.alias("held"), F.inline(examples(F.col("text"))))
+                   .groupBy("held", "row", "label").agg(F.round(F.sum("weight"), 6).alias("weight")), "personal-examples")
     # Any address form, and whatever looks like a rewritten value, may be personal data: no counterexamples.
-    unusual = {tuple(r["row"][:FORMAT]) for r in found if r["label"] == REWRITTEN}
-    found = [r for r in found if r["label"] != OTHER or r["row"][0] != 0 and tuple(r["row"][:FORMAT]) not in unusual]
-    personal = {BASE, REWRITTEN}
-    fit = sorted((r["row"], float(r["label"] in personal), r["weight"]) for r in found if not r["held"])
-    if len({label for _, label, _ in fit}) < 2:
+    form = F.slice("row", 1, FORMAT).alias("form")
+    unusual = every.where(F.col("label") == REWRITTEN).select(form).distinct()
+    others = every.where((F.col("label") == OTHER) & (F.col("row")[0] != 0)).select("*", form)
+    found = every.where(F.col("label") != OTHER).unionByName(others.join(unusual, "form", "left_anti").drop("form")).select(
+        "held", "row", F.col("label").isin(BASE, REWRITTEN).alias("personal"), "weight")
+    fit = found.where("not held")
+    if fit.agg(F.count_distinct("personal")).first()[0] < 2:
+        discard(every)
         return SpanModel()
-    rows = spark.createDataFrame(fit, "row array<double>, label double, weight double").coalesce(1)
     fitted: GBTClassificationModel = GBTClassifier(
         maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=42, weightCol="weight").fit(
-        rows.select(array_to_vector("row").alias("features"), "label", "weight"))
+        fit.orderBy("row", "personal", "weight").select(
+            array_to_vector("row").alias("features"), F.col("personal").cast("double").alias("label"), "weight"))
     model = SpanModel([(w, _as_tuples(t._java_obj.rootNode())) for w, t in zip(fitted.treeWeights, fitted.trees)])
+
+    @F.arrow_udf("double")
+    def score(rows: pa.Array) -> pa.Array:
+        return pa.array(map(model.score, rows.to_pylist()), pa.float64())
+
+    # Scores in steps of 1/10,000 keep what the thresholds are found in small, however many candidates there are.
+    rated = (found.where("held").select(F.col("row")[0].cast("int").alias("kind"), F.round(score("row"), 4).alias("score"),
+                                        "personal", "weight")
+             .groupBy("kind", "score", "personal").agg(F.sum("weight").alias("weight")).collect())
     for kind in range(len(KINDS)):
-        model.thresholds[kind] = least_precise_score([
-            (model.score(r["row"]), r["label"] in personal, r["weight"]) for r in found if r["held"] and r["row"][0] == kind])
+        model.thresholds[kind] = least_precise_score([(r["score"], r["personal"], r["weight"]) for r in rated if r["kind"] == kind])
+    discard(every)
     return model
 
 

@@ -7,6 +7,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from bourse.llm import pii
 
 # The pattern of each kind as it would be written without care for long texts.
@@ -92,3 +94,11 @@ def test_no_examples_leave_base_spans(spark):
     model = pii.train(docs)
     assert not model.trees and pii.redact("to a@b.example now", model) == "to [email] now"
     assert pii.redact_documents(docs).count() == 0
+
+
+def test_all_documents_are_learned_from(spark):
+    """Made-up contacts among many texts that have none: these change nothing."""
+    rows = [(i, f"Call +49 30 {1234567 + 7919 * i} or write to jo{i}@mail.example.org on 2021-03-{i % 28 + 1:02}") for i in range(200)]
+    few = spark.createDataFrame(rows, "doc_id long, text string")
+    plain = spark.range(1000, 61_000).select(F.col("id").alias("doc_id"), F.lit("nothing here").alias("text"))
+    assert pii.train(few) == pii.train(few.unionByName(plain))
