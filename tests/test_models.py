@@ -7,7 +7,10 @@ import tempfile
 
 import pytest
 
-from bourse.models import policy, pooled
+from bourse.models import policy, pooled, sequence_trees
+from bourse.operators import datasets as D
+from bourse.plans import models
+from bourse.plans.history import usable
 
 
 def test_policy_prefers_rewarded_action(spark):
@@ -214,3 +217,25 @@ def test_trained_forecasts_vote_with_the_stored_models(spark, data_root):
         assert r["predicted_price"] == pytest.approx(sum(p * w for p, w in prices) / sum(w for _, w in prices))
         change = r["model_price"] / r["last_close"] - 1
         assert r["model_action"] == ("Buy" if change > 0.01 else "Sell" if change < -0.01 else "Hold")
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sequence_samples_are_made_without_a_join(spark, data_root):
+    """A join would shuffle every sample with its ten rows."""
+    rows = usable(spark, f"{data_root}/sf0.001")
+    samples = sequence_trees.change_samples(rows)
+    assert "Join" not in plan_of(samples)
+    closes = {(r["asset"], r["date"]): r["close_scaled"] for r in D.minmax_scale(rows).collect()}
+    days = {}
+    for asset, date in sorted(closes):
+        days.setdefault(asset, []).append(date)
+    for r in samples.collect():
+        place = days[r["asset"]].index(r["date"])
+        assert r["before"] == closes[r["asset"], days[r["asset"]][place - 1]]
+
+
+def test_split_rows_are_worked_out_once(spark, data_root):
+    assert "Window" not in plan_of(models._split_rows(usable(spark, f"{data_root}/sf0.001")))
