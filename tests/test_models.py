@@ -239,3 +239,19 @@ def test_sequence_samples_are_made_without_a_join(spark, data_root):
 
 def test_split_rows_are_worked_out_once(spark, data_root):
     assert "Window" not in plan_of(models._split_rows(usable(spark, f"{data_root}/sf0.001")))
+
+
+def steps_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_scaled_without_a_shuffle(spark, data_root):
+    split = models._split_rows(usable(spark, f"{data_root}/sf0.001"))
+    scalers = D.fit_minmax(split).checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with large tables
+    try:
+        steps = steps_of(pooled._with_scalers(split, scalers, pooled.FEATURES))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in steps and "SortMergeJoin" not in steps
