@@ -255,3 +255,16 @@ def test_rows_are_scaled_without_a_shuffle(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in steps and "SortMergeJoin" not in steps
+
+
+def test_training_steps_share_one_shuffle_by_asset(spark, data_root, monkeypatch, tmp_path):
+    steps = []
+
+    def look(rows):
+        steps.append(steps_of(D.build_sequences(D.minmax_scale(rows))))
+        raise ValueError("only the plan is looked at")
+
+    monkeypatch.setattr(pooled, "fit", lambda *_: 1 / 0)
+    monkeypatch.setattr(models.sequence, "fit", look)
+    models.train_and_forecast(spark, f"{data_root}/sf0.001", str(tmp_path))
+    assert "Window" in steps[0] and "Exchange" not in steps[0].split("InMemoryRelation")[0]
