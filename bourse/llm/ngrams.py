@@ -1,47 +1,51 @@
 """Score texts with an n-gram language model kept in an Elias-Fano coded trie.
 
-The model is learned from the corpus itself.  Words, pairs and triples of words are
-counted over all training texts; the trie holds those that make up at least one in
-``KEPT`` of all tokens, so no level can have more entries than that, however large
-the corpus is.  This bound lets every task have the whole trie.  A level stores the
-entries below each context side by side: the last words in ascending order, where
-each context's entries begin, and a probability and a backoff factor in 16 bits each.
-Both ascending sequences are Elias-Fano coded.  A lookup follows the pointers of a
-context and searches the next word among its successors only.
+The model is learned from the corpus itself: every word, every pair and every triple
+of words in the training texts, however rare.  The trie is dealt out by first word, so
+each task has some of its branches and none needs the whole.  Below each word stand
+the words that follow it, below each of these the words that follow both.  A level
+stores them side by side in ascending order, with pointers to where each context's
+entries begin.  Both ascending sequences are Elias-Fano coded.  A lookup follows the
+pointers of a context and searches the next word among its successors only.
+
+Texts are handled in groups.  A group sends its own branches to the tasks that hold
+the same first words, which add up the counts of all groups and send back, in the same
+order, how often each entry occurs and how many successors it has.  A very frequent
+word has branches in many tasks, dealt out by second word.
 
 Probabilities are interpolated with absolute discounts, down to single words with one
-added to each count.  These cover the full vocabulary: texts bring their rare words,
-which are in no context of the trie, to the exact word counts by a join.  A rare word
-is rare by definition, so that join has no hot keys.
-
-Tokens are runs of anything but white space, with A-Z in lower case, and one end token
-per text.  A null text is empty.  Every row is scored by itself, repeated or not; a row
-without id is a training text.  Words are told apart by 64-bit hashes.
+added to each count.  Tokens are runs of anything but white space, with A-Z in lower
+case, and one end token per text.  A null text is empty.  Every row is scored by itself,
+repeated or not; a row without id is a training text.  Words are told apart by 64-bit
+hashes, successors by 48 bits of theirs.  Frequent words travel as short codes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bourse.llm.common import discard, stored
+from bourse.llm.common import stored
 from bourse.session import ship_package
 
-#: Bits of a word's place in the vocabulary; three of them make up one number.
-ID_BITS = 21
-KEPT = 2**ID_BITS - 1
 DISCOUNT = 0.5
-#: Steps of stored probabilities and backoff factors, per power of ten.
-STEPS = 2000
 #: Texts are handled in groups of about so many bytes.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 8_000_000
+#: Tokens whose entries make up one part of the trie, on average.
+PART_TOKENS = 1_000_000
+#: At most so many words have their branches dealt out by second word, in ``SLICES`` slices each.
+SPLIT_WORDS, SLICES = 500, 64
+#: So many frequent words are sent as codes of 16 bits; ``OTHER`` stands for any other word.
+CODED_WORDS = OTHER = 2**16 - 1
+#: A word is frequent in a group if it makes up one in so many tokens.
+FREQUENT = 100_000
 
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _END = b""  # no word is empty
@@ -96,92 +100,169 @@ class Ascending:
         return np.where((low < end) & (self.at(np.minimum(low, last)) == values), low, -1)
 
 
-def _coded(probabilities: np.ndarray) -> np.ndarray:
-    return np.round(-np.log10(probabilities) * STEPS).astype(np.uint16)
-
-
 class Level:
-    """Words that follow the entries of the level above, with their probability and backoff factor."""
+    """The words that follow the entries of the level above in training texts, with their counts."""
 
-    def __init__(self, parents: np.ndarray, words: np.ndarray, above: int, vocabulary: int) -> None:
-        self.vocabulary = vocabulary
-        self.pointers = Ascending(np.searchsorted(parents, np.arange(above + 1)))
-        self.words = Ascending(parents * vocabulary + words)
+    def __init__(self, parents: np.ndarray, words: np.ndarray, counts: np.ndarray, above: int, vocabulary: int) -> None:
+        """Entries can repeat, their counts add up; those without any are left out."""
+        self.vocabulary, some = vocabulary, counts > 0
+        entries, places = np.unique(parents[some] * vocabulary + words[some], return_inverse=True)
+        self.counts = np.bincount(places, counts[some], len(entries)).astype(np.int64)
+        self.pointers = Ascending(np.searchsorted(entries, np.arange(above + 1) * vocabulary))
+        self.words = Ascending(entries)
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Places of words after contexts, -1 where the context or the word after it is not kept."""
-        out, some = np.full(len(words), -1), np.flatnonzero((parents >= 0) & (words >= 0))
-        context, word = parents[some], words[some]
+        """Places of words after contexts, -1 where the context or the word after it never occurs."""
+        out, some = np.full(len(words), -1), np.flatnonzero(parents >= 0)
+        context = parents[some]
         begin, end = (self.pointers.at(context + k).astype(np.int64) for k in (0, 1))
-        out[some] = self.words.find(begin, end, (context * self.vocabulary + word).astype(np.uint64))
+        out[some] = self.words.find(begin, end, (context * self.vocabulary + words[some]).astype(np.uint64))
         return out
 
+    def count(self, places: np.ndarray) -> np.ndarray:
+        """Occurrences of the entries at some places, 0 for -1."""
+        return np.append(self.counts, 0)[places]
+
+    def successors(self, parents: np.ndarray) -> np.ndarray:
+        """How many different words follow contexts, 0 for -1."""
+        sizes = np.diff(self.pointers.at(np.arange(self.pointers.size)).astype(np.int64))
+        return np.append(sizes, 0)[parents]
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    data = pickle.dumps(columns)
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Scalar) -> tuple[np.ndarray, ...]:
+    data = data.as_buffer()
+    return pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes(), "little"), "zstd"))
 
-class Trie:
-    """The model: frequent words, pairs and triples, and the totals that rare words are judged by."""
-
-    def __init__(self, words: pd.DataFrame, pairs: pd.DataFrame, triples: pd.DataFrame, total: int, distinct: int) -> None:
-        """``words`` by ascending hash; keys of pairs and triples join the words' places, ``ID_BITS`` each."""
-        mask, self.room = 2**ID_BITS - 1, total + distinct + 1
-        self.hashes, self.counts = Ascending(words["key"].to_numpy(np.uint64)), words["count"].to_numpy(np.int64)
-        single = (self.counts + 1) / self.room
-        pairs, triples = (t.sort_values("key").astype(np.int64) for t in (pairs, triples))
-        key, count = pairs["key"].to_numpy(), pairs["count"].to_numpy()
-        first, second = key >> ID_BITS, key & mask
-        self.pairs = Level(first, second, len(words), len(words))
-        share = (count - DISCOUNT) / self.counts[first]
-        after_one = 1 - np.bincount(first, share, len(words))
-        double = share + after_one[first] * single[second]
-
-        longer = triples["key"].to_numpy()
-        context, inner = np.searchsorted(key, longer >> ID_BITS), np.searchsorted(key, longer & (1 << 2 * ID_BITS) - 1)
-        self.triples = Level(context, longer & mask, len(key), len(words))
-        share = (triples["count"].to_numpy() - DISCOUNT) / count[context]
-        after_two = 1 - np.bincount(context, share, len(key))
-        self.codes = [_coded(p) for p in (double, share + after_two[context] * double[inner])]
-        self.backoffs = [_coded(p) for p in (after_one, after_two)]
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """Places of words in the vocabulary, -1 for rare ones."""
-        return self.hashes.find(np.zeros(len(hashes), np.int64), np.full(len(hashes), self.hashes.size), hashes)
-
-    def alone(self, words: np.ndarray) -> np.ndarray:
-        """Log10 probability of words by themselves, exactly."""
-        return np.log10((np.append(self.counts, 0) + 1) / self.room)[words]
-
-    def score(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token but the first; of a rare one, only what its context adds.
-
-        ``ends`` marks end tokens, which no context reaches across.
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The 48 bits that tell successors apart, as three numbers each."""
+    return hashes.view(np.uint16).reshape(-1, 4)[:, :3]
+
+
+class Branches:
+    """The n-grams of a group of texts, laid out as in the trie: by part, first word, second word and third."""
+
+    def __init__(self, hashes: np.ndarray, every: np.ndarray, split: np.ndarray, parts: int) -> None:
+        """``every`` has the tokens from the first text's on; ``split`` the hashes of words dealt out by second word."""
+        self.hashes, self.every = hashes, every.astype(np.int64)
+        wide, many = np.isin(hashes, split), len(hashes)
+        sizes = np.where(wide, SLICES + 1, 1)
+        self.first = np.cumsum(sizes) - sizes
+        # A split word has one node for its count, and one for each slice of its successors, here or not.
+        slices = np.arange(sizes.sum()) - np.repeat(self.first, sizes)
+        keys = np.repeat(hashes, sizes) + slices.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        part = keys % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        self.rank = np.empty_like(order)
+        self.rank[order] = np.arange(len(order))
+        self.nodes, self.bounds = keys[order], np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+
+        self.before = np.concatenate([[0], self.every[:-1]])
+        slice_of = (hashes % np.uint64(SLICES)).astype(np.int64) + 1
+        node = self.rank[self.first[self.before] + np.where(wide[self.before], slice_of[self.every], 0)]
+        self.pairs, self.pair = np.unique(node * many + self.every, return_inverse=True)
+        #: Tokens with two others before them in their text.
+        self.third = np.flatnonzero(self.before[1:] != 0) + 1
+        self.context = self.pair[self.third - 1]
+        self.triples, self.triple = np.unique(self.context * many + self.every[self.third], return_inverse=True)
+
+    def messages(self, training: np.ndarray, coded: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """For each part its entries, with their numbers of successors and their counts in ``training`` tokens.
+
+        ``coded`` has the hashes of frequent words in ascending order.
+        """
+        many = len(self.hashes)
+        alone = np.zeros(len(self.nodes), np.uint32)
+        alone[self.rank[self.first]] = np.bincount(self.every[training], minlength=many)
+        counts = [alone, *(np.bincount(at[some], minlength=len(entries)).astype(np.uint32) for at, some, entries in (
+            (self.pair, training, self.pairs), (self.triple, training[self.third], self.triples)))]
+        parents = [self.pairs // many, self.triples // many]
+        below = [np.bincount(p, minlength=len(c)).astype(np.uint32) for p, c in zip(parents, counts)]
+        places = np.searchsorted(coded, self.hashes)
+        codes = np.where(np.append(coded, np.uint64(0))[places] == self.hashes, places, OTHER).astype(np.uint16)
+        words, short = [entries % many for entries in (self.pairs, self.triples)], _short(self.hashes)
+        bounds = [self.bounds]
+        for level in parents:
+            bounds.append(np.searchsorted(level, bounds[-1]))
+        for part in np.flatnonzero(np.diff(self.bounds)).tolist():
+            one, two, three = (slice(b[part], b[part + 1]) for b in bounds)
+            second, third = words[0][two], words[1][three]
+            rest = [short[w[codes[w] == OTHER]] for w in (second, third)]
+            yield part, _packed(self.nodes[one], counts[0][one], below[0][one], codes[second], counts[1][two], below[1][two],
+                                codes[third], counts[2][three], *rest)
+
+    def scores(self, found: list[tuple[np.ndarray, ...]], room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each token is known, and its log10 probability by itself and after those before it.
+
+        ``found`` has the answers to all messages in their order.
         """
-        before, word = words[:-1], words[1:]
-        pair = self.pairs.find(before, word)
-        context = np.concatenate([[-1], np.where(ends[1:-1], -1, pair[:-1])])
-        triple = self.triples.find(context, word)
+        alone, after_one, pairs, after_two, triples = (np.concatenate(c).astype(np.int64) for c in zip(*found))
+        alone, after_one = alone[self.rank[self.first]], np.add.reduceat(after_one[self.rank], self.first)
 
-        def stored_at(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
-            return np.where(places >= 0, np.append(codes, np.uint16(0))[places], 0) / -STEPS
+        def interpolated(count: np.ndarray, above: np.ndarray, successors: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+            share = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * successors * shorter) / np.maximum(above, 1)
+            return np.where(above > 0, share, shorter)
 
-        alone = np.where(word >= 0, self.alone(word), 0)
-        shorter = np.where(pair >= 0, stored_at(self.codes[0], pair), stored_at(self.backoffs[0], before) + alone)
-        return np.where(triple >= 0, stored_at(self.codes[1], triple), stored_at(self.backoffs[1], context) + shorter)
+        single = ((alone + 1) / room)[self.every]
+        whole = interpolated(pairs[self.pair], alone[self.before], after_one[self.before], single)
+        whole[self.third] = interpolated(triples[self.triple], pairs[self.context], after_two[self.context], whole[self.third])
+        return alone[self.every] > 0, np.log10(single), np.log10(whole)
+
+
+def look_up(messages: list[tuple[np.ndarray, ...]], coded: np.ndarray) -> tuple[list[tuple[np.ndarray, ...]], int, int]:
+    """Build a part of the trie from all groups' branches and look each of them up in it.
+
+    Gives counts and numbers of successors for every message, and how many tokens and distinct words the part has.
+    """
+    keys, alone, below_one, seconds, pair_counts, below_two, thirds, triple_counts, *rest = map(np.concatenate, zip(*messages))
+    nodes, node = np.unique(keys, return_inverse=True)
+    alone = np.bincount(node, alone).astype(np.int64)
+    codes = np.concatenate([seconds, thirds])
+    wide = np.zeros((len(codes), 4), np.uint16)
+    wide[codes != OTHER, :3] = _short(coded)[codes[codes != OTHER]]
+    wide[codes == OTHER, :3] = np.concatenate(rest)
+    vocabulary, words = np.unique(wide.view(np.uint64).ravel(), return_inverse=True)
+    seconds, thirds = words[:len(seconds)], words[len(seconds):]
+    del codes, wide, words, rest
+
+    parents = np.repeat(node, below_one)
+    level = Level(parents, seconds, pair_counts, len(nodes), len(vocabulary))
+    pair = level.find(parents, seconds)
+    parents = np.repeat(pair, below_two)
+    last = Level(parents, thirds, triple_counts, len(level.counts), len(vocabulary))
+    found = (alone[node], level.successors(node), level.count(pair), last.successors(pair), last.count(last.find(parents, thirds)))
+    cuts = [np.cumsum([len(m[column]) for m in messages])[:-1] for column in (0, 0, 3, 3, 6)]
+    answers = [np.split(numbers.astype(np.uint32), cut) for numbers, cut in zip(found, cuts)]
+    return list(zip(*answers)), int(alone.sum()), int((alone > 0).sum())
 
 
 def tokenised(docs: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
-    """Tokens of groups of texts, with the texts' other columns as ``kept``, as :func:`tokens` gives them."""
+    """Tokens of groups of texts, with the texts' other columns as ``kept``.
+
+    ``tokens`` packs what :func:`tokens` gives and whether each text is for training;
+    ``frequent`` has the group's frequent words.
+    """
     others = [c for c in docs.columns if c != text_col]
     rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("kept"), F.coalesce(training, F.lit(False)).alias("training"),
                        F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-    schema = T.StructType([T.StructField("kept", T.ArrayType(rows.schema["kept"].dataType)),
-                           T.StructField("training", T.ArrayType(T.BooleanType())),
-                           *(T.StructField(name, T.BinaryType()) for name in ("hashes", "every", "sizes"))])
+    schema = T.StructType([T.StructField("kept", T.ArrayType(rows.schema["kept"].dataType)), *T.StructType.fromDDL(
+        "tokens binary, size long, frequent array<struct<key:long,times:long>>").fields])
 
     def group(some: pa.RecordBatch) -> pa.RecordBatch:
         hashes, every, sizes = tokens([t.as_py() for t in some["text"]])
-        coded = (hashes, every[1:].astype(np.int32), sizes)
-        return pa.RecordBatch.from_arrays(
-            [*(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in (some["kept"], some["training"])),
-             *(pa.array([numbers.tobytes()], pa.binary()) for numbers in coded)], names=schema.names)
+        times = np.bincount(every[1:])
+        most = np.flatnonzero(times * FREQUENT >= len(every))
+        frequent = pa.StructArray.from_arrays([pa.array(hashes[most].view(np.int64)), pa.array(times[most], pa.int64())],
+                                              names=["key", "times"])
+        packed = _packed(hashes, every[1:].astype(np.int32), sizes, some["training"].to_numpy(zero_copy_only=False))
+        kept, frequent = (pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in (some["kept"], frequent))
+        return pa.RecordBatch.from_arrays([kept, pa.array([packed], pa.binary()), pa.array([len(every) - 1]), frequent],
+                                          names=schema.names)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,60 +272,31 @@ def tokenised(docs: DataFrame, training: Column, text_col: str = "text") -> Data
                 if begin < end:
                     yield group(batch.slice(begin, end - begin))
 
-    return rows.mapInArrow(build, schema)
-
-
-def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """Hashes, tokens from the first text's on, sizes, and whether each text is for training, group by group."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            hashes, every, sizes = (np.frombuffer(batch[name][row].as_buffer(), kind)
-                                    for name, kind in (("hashes", np.uint64), ("every", np.int32), ("sizes", np.int64)))
-            yield hashes, every, sizes, batch["training"][row].values.to_numpy(zero_copy_only=False)
+    return rows.mapInArrow(build, schema).withColumn("group", F.monotonically_increasing_id())
 
 
-def _learnt(groups: DataFrame, counted: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``key, count`` over all training texts; ``counted`` gives them for the hashes and tokens of a group."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, every, sizes, training in _read(batches):
-            keys, counts = counted(hashes, np.concatenate([[0], every[np.repeat(training, sizes)]]))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], names=["key", "count"])
-    return (groups.select("training", "hashes", "every", "sizes").mapInArrow(count, "key long, count long")
-            .groupBy("key").agg(F.sum("count").alias("count")))
+def train(groups: DataFrame, split: np.ndarray, coded: np.ndarray, parts: int) -> DataFrame:
+    """Count all n-grams of the training texts, and look up those of every group.
 
+    Gives ``group, part, found``, and in one row of each part its ``total`` of tokens and of ``distinct`` words.
+    """
+    shared = groups.sparkSession.sparkContext.broadcast(coded)
 
-def train(groups: DataFrame) -> tuple[Trie, DataFrame, int]:
-    """The model, the stored counts of all words and the number of tokens in the training texts."""
-    counts = stored(_learnt(groups, lambda hashes, every: (hashes, np.bincount(every[1:], minlength=len(hashes))))
-                    .where(F.col("count") > 0), "ngram-words")
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least = max(2, total // KEPT + 1)
-
-    def frequent(table: DataFrame) -> pd.DataFrame:
-        return table.where(F.col("count") >= least).toPandas().astype(np.int64)
-
-    words = frequent(counts)
-    words = words.assign(key=words["key"].to_numpy().view(np.uint64)).sort_values("key", ignore_index=True)
-    none = pd.DataFrame({"key": [], "count": []}, dtype=np.int64)
-    shared = groups.sparkSession.sparkContext.broadcast
-    single = shared(Trie(words, none, none, total, distinct))
-
-    def pairs_in(hashes: np.ndarray, every: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        place = single.value.places(hashes)[every]
-        both = (place[:-1] >= 0) & (place[1:] >= 0)
-        return np.unique(place[:-1][both] << ID_BITS | place[1:][both], return_counts=True)
-
-    pairs = frequent(_learnt(groups, pairs_in))
-    double = shared(Trie(words, pairs, none, total, distinct))
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, packed in zip(batch["group"].to_pylist(), batch["tokens"]):
+                hashes, every, sizes, training = _unpacked(packed)
+                for part, message in Branches(hashes, every, split, parts).messages(np.repeat(training, sizes), shared.value):
+                    yield pa.RecordBatch.from_pydict({"group": [group], "part": [part], "message": [message]})
 
-    def triples_in(hashes: np.ndarray, every: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        place = double.value.places(hashes)[every]
-        pair = double.value.pairs.find(place[:-1], place[1:]) >= 0
-        # A triple is frequent only if both its pairs are; none reaches across an end.
-        begin = np.flatnonzero(pair[:-1] & pair[1:] & (every[1:-1] != 0))
-        return np.unique(place[begin] << 2 * ID_BITS | place[begin + 1] << ID_BITS | place[begin + 2], return_counts=True)
+    def answer(table: pa.Table) -> pa.Table:
+        found, total, distinct = look_up([_unpacked(m) for m in table["message"]], shared.value)
+        none = [0] * (len(found) - 1)
+        return pa.table({"group": table["group"], "part": table["part"], "found": pa.array([_packed(*f) for f in found], pa.binary()),
+                         "total": [total, *none], "distinct": [distinct, *none]})
 
-    return Trie(words, pairs, frequent(_learnt(groups, triples_in)), total, distinct), counts, total
+    return (groups.select("group", "tokens").mapInArrow(send, "group long, part long, message binary")
+            .groupBy("part").applyInArrow(answer, "group long, part long, found binary, total long, distinct long"))
 
 
 def score_texts(docs: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
@@ -253,42 +305,33 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text") -> Da
     The model learns from the rows where ``training`` holds.  ``base_score`` is the
     score by single words, ``score`` that of the whole model.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     groups = stored(tokenised(docs, training, text_col), "ngram-tokens", large_rows=True)
-    trie, counts, total = train(groups)
-    model = spark.sparkContext.broadcast(trie)
+    size = groups.agg(F.sum("size")).first()[0] or 0
+    frequent = (groups.select(F.inline("frequent")).groupBy("key").agg(F.sum("times").alias("times"))
+                .orderBy(F.desc("times"), "key").limit(CODED_WORDS).toPandas())
+    coded = frequent["key"].to_numpy(np.int64).view(np.uint64)
+    split = coded[:SPLIT_WORDS][frequent["times"][:SPLIT_WORDS] * SPLIT_WORDS >= size]
+    parts = size // PART_TOKENS + 1
+    answers = stored(train(groups, split, np.sort(coded), parts), "ngram-counts")
+    total, distinct = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct"))).first()
     kept = groups.schema["kept"].dataType.elementType
     schema = T.StructType([T.StructField("kept", kept), *T.StructType.fromDDL(
-        "n_tokens long, n_known long, base double, score double, rare array<struct<key:long,times:long>>").fields])
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = (batch["kept"][row].values for row in range(batch.num_rows))
-            for (hashes, every, sizes, _), others in zip(_read([batch]), rows):
-                run = np.concatenate([[0], every])
-                places = model.value.places(hashes)[run]
-                found, first, common = model.value.score(places, run == 0), np.cumsum(sizes) - sizes, places[1:] >= 0
-                alone = np.where(common, model.value.alone(places[1:]), 0)
-                n_known, base, sums = (np.add.reduceat(x, first) for x in (common.astype(np.int64), alone, found))
-                texts = np.repeat(np.arange(len(sizes)), sizes)[~common]
-                pairs, times = np.unique(texts * len(hashes) + every[~common], return_counts=True)
-                cuts = np.searchsorted(pairs, np.arange(len(sizes) + 1) * len(hashes)).astype(np.int32)
-                rare = pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays(
-                    [pa.array(hashes[pairs % len(hashes)].view(np.int64)), pa.array(times, pa.int64())], names=["key", "times"]))
-                yield pa.RecordBatch.from_arrays([others, *map(pa.array, (sizes, n_known, base, sums)), rare], names=schema.names)
-
-    scored = stored(groups.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "ngram-scores")
-    discard(groups)
-    seen = F.coalesce("count", F.lit(0))
-    rare = (scored.select("row", F.inline("rare")).join(counts, "key", "left").groupBy("row")
-            .agg(F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("seen"),
-                 F.sum(F.col("times") * F.log10((seen + 1) / F.lit(trie.room))).alias("weight")))
-    weight = F.coalesce("weight", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        *(F.col("kept")[name].alias(name) for name in kept.names[1:]), "n_tokens",
-        (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + weight).alias("base_score"), (F.col("score") + weight).alias("score"))
+        "n_tokens long, n_known long, base_score double, score double").fields])
+
+    def score(table: pa.Table) -> pa.Table:
+        table = table.sort_by("part")  # the group's own row has part -1
+        hashes, every, sizes, _ = _unpacked(table["tokens"][0])
+        known, alone, whole = Branches(hashes, every, split, parts).scores([_unpacked(f) for f in table["found"][1:]], total + distinct + 1)
+        first = np.cumsum(sizes) - sizes
+        sums = (np.add.reduceat(x, first) for x in (known.astype(np.int64), alone, whole))
+        return pa.table([table["kept"][0].values, *map(pa.array, (sizes, *sums))], names=schema.names)
+
+    rows = groups.select("group", F.lit(-1).cast("long").alias("part"), "kept", "tokens").unionByName(
+        answers.select("group", "part", "found"), allowMissingColumns=True)
+    return rows.groupBy("group").applyInArrow(score, schema).select(
+        *(F.col("kept")[name].alias(name) for name in kept.names[1:]), "n_tokens", "n_known",
+        F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ def tokens(text):
 
 
 class Plain:
-    """The model in dictionaries, without rounding."""
+    """The same model in dictionaries."""
 
     def __init__(self, texts):
         self.one, self.two, self.three = Counter(), Counter(), Counter()
@@ -34,8 +34,6 @@ class Plain:
             self.two.update(zip(run, run[1:]))
             self.three.update(zip(run, run[1:], run[2:]))
         self.total = self.one.total()
-        least = max(2, self.total // ngrams.KEPT + 1)
-        self.two, self.three = ({k: c for k, c in t.items() if c >= least} for t in (self.two, self.three))
         self.left = {}
         for table, above in ((self.two, self.one), (self.three, self.two)):
             for run, c in table.items():
@@ -69,7 +67,7 @@ def check(found, docs, model):
     for got, row in zip(sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in found), want):
         assert got[:4] == row[:4]
         assert got[4] == pytest.approx(row[4], rel=1e-9)
-        assert got[5] == pytest.approx(row[5], abs=2e-3 * row[1])
+        assert got[5] == pytest.approx(row[5], rel=1e-9)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -91,6 +89,15 @@ def test_odd_rows(spark):
     check(found.collect(), docs, Plain([t for _, t in docs]))
 
 
+def test_rare_pairs_and_triples_count_in_any_corpus(spark, monkeypatch):
+    """Made-up texts in many groups and parts: what occurs once is known beside words that fill the corpus."""
+    monkeypatch.setattr(ngrams, "GROUP_BYTES", 2_000)
+    monkeypatch.setattr(ngrams, "PART_TOKENS", 5_000)
+    docs = [(i, f"the w{i} of the w{i % 7} and " + "the same " * (i % 50)) for i in range(600)]
+    rows = spark.createDataFrame(docs, DOCS).repartition(3)
+    check(ngrams.score_texts(rows, F.col("doc_id") % 5 != 0).collect(), docs, Plain([t for i, t in docs if i % 5]))
+
+
 def test_no_training_text(spark):
     rows = spark.createDataFrame([(1, "a b")], DOCS)
     assert ngrams.score_texts(rows.limit(0), F.lit(True)).count() == 0
