@@ -7,10 +7,11 @@ these are grouped and counted over the whole corpus, and only occurrences of fre
 phrases go on to the next length.  The relations are kept in sorted blocks, so each
 join stays inside its block, and only counts are shuffled.
 
-Counting goes in two steps.  Hashes of phrases, cut to 32 bits to shuffle less, are
-counted first; the hashes of frequent ones switch on bits in a map of fixed size, which
-every task then uses to drop occurrences.  Hashes and bits can be shared, so the phrases
-that pass are counted again by their words, exactly.
+Phrases are told apart by 64-bit hashes, whose occurrences are counted over all blocks.
+Each frequent hash goes back to one block that has it, which gives the phrase's words, so
+a phrase is written out once and not by every block.  The frequent hashes also switch on
+bits in a map of fixed size, which every task uses to drop occurrences.  Hashes can share
+a bit; what passes by that is counted at the next length like all else, and not found frequent.
 
 A piece ends at ``. , ; : ! ?`` or a line break; words are separated by spaces and tabs,
 with A-Z in lower case.  Everything is counted per language; a null language is ``und``,
@@ -42,8 +43,10 @@ _BREAK = b"\xff"  # in no UTF-8 text
 _FOLD = bytes(255 if chr(c) in ".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 #: ``codes`` are places in ``words`` by occurrence, -1 between pieces; ``starts`` marks where a frequent phrase begins.
-RELATION = "lang string, n long, words array<binary>, codes binary, starts binary, phrases array<string>, counts array<long>"
-_ARROW = pa.schema([("lang", pa.string()), ("n", pa.int64()), ("words", pa.list_(pa.binary())), ("codes", pa.binary()),
+#: ``phrases`` are those that the block gives the words of, with their ``counts`` in all blocks.
+RELATION = ("block long, lang string, n long, words array<binary>, codes binary, starts binary, "
+            "phrases array<string>, counts array<long>")
+_ARROW = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("n", pa.int64()), ("words", pa.list_(pa.binary())), ("codes", pa.binary()),
                     ("starts", pa.binary()), ("phrases", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
 
 
@@ -54,7 +57,7 @@ def occurrences(lang: str, texts: list[bytes]) -> dict:
         tokens = text.translate(_FOLD).replace(_BREAK, b" \xff ").split()
         codes.append(np.array([ids.setdefault(w, len(ids) - 1) for w in tokens] + [-1], np.int32))
     every = np.concatenate(codes)
-    return {"lang": lang, "n": int((every >= 0).sum()), "words": list(ids)[1:], "codes": every.tobytes(),
+    return {"block": None, "lang": lang, "n": int((every >= 0).sum()), "words": list(ids)[1:], "codes": every.tobytes(),
             "starts": np.packbits(every >= 0).tobytes(), "phrases": [], "counts": []}
 
 
@@ -65,24 +68,26 @@ def joined(row: dict, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # A phrase can be frequent only if it is without its last word, and without its first.
     places = np.flatnonzero(starts if length == 1 else starts[:-1] & starts[1:])
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, row["words"]), np.uint64, len(row["words"]))
-    keys = np.full(len(places), xxhash.xxh64_intdigest(row["lang"]), np.uint64)
+    # Another seed, or the word "en" in "de" would have the hash of "de" in "en".
+    keys = np.full(len(places), xxhash.xxh64_intdigest(row["lang"], seed=1), np.uint64)
     for step in range(length):
         keys = (keys ^ hashes[codes[places + step]]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(29)
     return codes, places, keys
 
 
-def frequent(row: dict, length: int, common: np.ndarray) -> dict:
-    """The relation's occurrences of phrases of ``length`` whose hashes are in the map ``common``."""
+def frequent(row: dict, length: int, common: np.ndarray, owned: np.ndarray, counts: np.ndarray) -> dict:
+    """The relation's occurrences of phrases of ``length`` whose hashes are in the map ``common``.
+
+    It gives the words of the phrases with the hashes ``owned``, beside their ``counts``.
+    """
     codes, places, keys = joined(row, length)
     slots = keys >> np.uint64(65 - (8 * len(common)).bit_length())
-    places = places[common[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 == 1]
-    words = row["words"]
-    groups = codes[places].astype(np.int64)
-    for step in range(1, length):
-        groups = np.unique(groups * len(words) + codes[places + step], return_inverse=True)[1]
-    _, first, counts = np.unique(groups, return_index=True, return_counts=True)
-    phrases = [b" ".join([words[c] for c in codes[p:p + length]]).decode("utf-8", "replace") for p in places[first]]
+    passed = common[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 == 1
+    places, keys, words = places[passed], keys[passed], row["words"]
+    order = np.argsort(keys)
+    first = places[order[np.searchsorted(keys, owned, sorter=order)]]
+    phrases = [b" ".join([words[c] for c in codes[p:p + length]]).decode("utf-8", "replace") for p in first]
     inside = np.zeros(len(codes) + 1, bool)
     for step in range(length):
         inside[places + step] = True
@@ -92,14 +97,14 @@ def frequent(row: dict, length: int, common: np.ndarray) -> dict:
     used, codes = np.unique(np.where(inside[:-1], codes, -1)[kept], return_inverse=True)
     if len(used) and used[0] == -1:
         used, codes = used[1:], codes - 1
-    return {"lang": row["lang"], "n": row["n"], "words": [words[c] for c in used], "codes": codes.astype(np.int32).tobytes(),
+    return {"block": row["block"], "lang": row["lang"], "n": row["n"], "words": [words[c] for c in used], "codes": codes.astype(np.int32).tobytes(),
             "starts": np.packbits(starts[kept]).tobytes(), "phrases": phrases, "counts": counts}
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for place in range(batch.num_rows):
-            yield {name: batch[name][place].as_py() for name in ("lang", "n", "words", "codes", "starts")}
+            yield {name: batch[name][place].as_py() for name in ("block", "lang", "n", "words", "codes", "starts")}
 
 
 def word_relation(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -121,16 +126,22 @@ def word_relation(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                        F.col(text_col).cast("binary").alias("text")).where("text is not null").mapInArrow(build, RELATION)
 
 
-def frequent_hashes(relation: DataFrame, length: int, least_count: int) -> np.ndarray:
-    """The map of hashes that phrases of ``length`` with enough occurrences have."""
+def frequent_hashes(relation: DataFrame, length: int, least_count: int) -> DataFrame:
+    """``key, count, block``: hashes of phrases of ``length`` with enough occurrences, and a block that has each."""
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            keys, counts = np.unique((joined(row, length)[2] >> np.uint64(32)).astype(np.uint32), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int32)), pa.array(counts)], names=["key", "count"])
+            keys, counts = np.unique(joined(row, length)[2], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts), pa.array(np.full(len(keys), row["block"]))],
+                                             names=["key", "count", "block"])
+
+    return (relation.mapInArrow(tally, "key long, count long, block long").groupBy("key")
+            .agg(F.sum("count").alias("count"), F.min("block").alias("block")).where(F.col("count") >= least_count))
 
-    slot = F.shiftrightunsigned("key", 32 - MAP_BITS)
-    words = (relation.mapInArrow(tally, "key int, count long").groupBy("key").agg(F.sum("count").alias("count"))
-             .where(F.col("count") >= least_count).select(F.shiftright(slot, 6).alias("word"), (slot % 64).alias("bit"))
+
+def hash_map(hashes: DataFrame) -> np.ndarray:
+    """The map with the bits of some hashes."""
+    slot = F.shiftrightunsigned("key", 64 - MAP_BITS)
+    words = (hashes.select(F.shiftright(slot, 6).alias("word"), (slot % 64).alias("bit"))
              .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, int(bit)))").alias("bits"))).toPandas()
     common = np.zeros(2 ** MAP_BITS // 64, np.int64)
     common[words["word"]] = words["bits"]
@@ -141,16 +152,18 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
     """``lang, phrase, length, a`` of all phrases with enough occurrences, and ``lang, n`` with the number of words."""
     spark = docs.sparkSession
     ship_package(spark)
-    relation = stored(word_relation(docs), "occurrences", large_rows=True)
+    relation = stored(word_relation(docs).withColumn("block", F.monotonically_increasing_id()), "occurrences", large_rows=True)
     totals = stored(relation.groupBy("lang").agg(F.sum("n").alias("n")), "words")
     found = []
     for length in range(1, longest + 1):
-        common = spark.sparkContext.broadcast(frequent_hashes(relation, length, least_count))
+        hashes = stored(frequent_hashes(relation, length, least_count), "phrase-hashes")
+        common = spark.sparkContext.broadcast(hash_map(hashes))
+        owned = hashes.groupBy("block").agg(F.collect_list(F.struct("key", "count")).alias("owned"))
         shorter, relation = relation, stored(
-            relation.mapInArrow(_keeping(length, common), RELATION), "occurrences", large_rows=True)
+            relation.join(owned, "block", "left").mapInArrow(_keeping(length, common), RELATION), "occurrences", large_rows=True)
         discard(shorter)
         counts = relation.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), F.col("counts").alias("a"))))
-        found.append(stored(counts.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least_count)
+        found.append(stored(counts.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
                             .select("lang", "phrase", F.lit(length).alias("length"), "a"), "phrases"))
     discard(relation)
     return reduce(DataFrame.unionByName, found), totals
@@ -158,8 +171,10 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
 
 def _keeping(length: int, common) -> Callable:
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            yield pa.RecordBatch.from_pylist([frequent(row, length, common.value)], _ARROW)
+        for batch in batches:
+            for row, owned in zip(_rows([batch]), batch["owned"]):
+                keys, counts = (owned.values.field(k).to_numpy() if owned.is_valid else np.zeros(0, np.int64) for k in (0, 1))
+                yield pa.RecordBatch.from_pylist([frequent(row, length, common.value, keys.view(np.uint64), counts)], _ARROW)
     return keep
 
 

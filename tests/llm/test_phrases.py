@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from bourse.llm import phrases
+from bourse.llm.common import stored
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -58,6 +59,18 @@ def test_odd_rows(spark, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(rows, least_count=2).collect())) == counted_in_memory(docs, least=2)
 
 
+def test_each_phrase_is_written_out_by_one_block(spark, monkeypatch):
+    """Made-up texts, each a block of its own: more blocks don't mean more rows to count."""
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(phrases, "discard", lambda table: None)
+    written = []
+    monkeypatch.setattr(phrases, "stored", lambda df, *a, **k: written.append(stored(df, *a, **k)) or written[-1])
+    phrases.frequent_phrases(spark.createDataFrame([(i, "red fox", "en") for i in range(30)], DOCS), longest=2, least_count=2)
+    blocks = [t for t in written if "codes" in t.columns]
+    assert [t.count() for t in blocks] == [30] * 3
+    assert [sorted(r.col for r in t.selectExpr("explode(phrases)").collect()) for t in blocks] == [[], ["fox", "red"], ["red fox"]]
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], DOCS)).count() == 0
 
