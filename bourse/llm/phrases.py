@@ -158,7 +158,8 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
     for length in range(1, longest + 1):
         hashes = stored(frequent_hashes(relation, length, least_count), "phrase-hashes")
         common = spark.sparkContext.broadcast(hash_map(hashes))
-        owned = hashes.groupBy("block").agg(F.collect_list(F.struct("key", "count")).alias("owned"))
+        # Stored, so that its size is known and blocks are only shuffled if it is too large to broadcast.
+        owned = stored(hashes.groupBy("block").agg(F.collect_list(F.struct("key", "count")).alias("owned")), "phrase-owners")
         shorter, relation = relation, stored(
             relation.join(owned, "block", "left").mapInArrow(_keeping(length, common), RELATION), "occurrences", large_rows=True)
         discard(shorter)
