@@ -152,16 +152,16 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
     """``lang, phrase, length, a`` of all phrases with enough occurrences, and ``lang, n`` with the number of words."""
     spark = docs.sparkSession
     ship_package(spark)
-    relation = stored(word_relation(docs).withColumn("block", F.monotonically_increasing_id()), "occurrences", large_rows=True)
+    relation = stored(word_relation(docs).withColumn("block", F.monotonically_increasing_id()), "occurrences", large_rows=True, bucket_by="block")
     totals = stored(relation.groupBy("lang").agg(F.sum("n").alias("n")), "words")
     found = []
     for length in range(1, longest + 1):
         hashes = stored(frequent_hashes(relation, length, least_count), "phrase-hashes")
         common = spark.sparkContext.broadcast(hash_map(hashes))
-        # Stored, so that its size is known and blocks are only shuffled if it is too large to broadcast.
-        owned = stored(hashes.groupBy("block").agg(F.collect_list(F.struct("key", "count")).alias("owned")), "phrase-owners")
-        shorter, relation = relation, stored(
-            relation.join(owned, "block", "left").mapInArrow(_keeping(length, common), RELATION), "occurrences", large_rows=True)
+        owned = hashes.groupBy("block").agg(F.collect_list(F.struct("key", "count")).alias("owned"))
+        # Only the hashes are shuffled; with a hash join, the blocks need no sorting either.
+        shorter, relation = relation, stored(relation.join(owned.hint("shuffle_hash"), "block", "left").mapInArrow(
+            _keeping(length, common), RELATION), "occurrences", large_rows=True, bucket_by="block")
         discard(shorter)
         counts = relation.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), F.col("counts").alias("a"))))
         found.append(stored(counts.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))

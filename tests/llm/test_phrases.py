@@ -71,6 +71,19 @@ def test_each_phrase_is_written_out_by_one_block(spark, monkeypatch):
     assert [sorted(r.col for r in t.selectExpr("explode(phrases)").collect()) for t in blocks] == [[], ["fox", "red"], ["red fox"]]
 
 
+def test_blocks_are_not_shuffled(spark, monkeypatch, capsys):
+    """Blocks are read in place even where their phrases are too many to broadcast; the texts are made up."""
+    monkeypatch.setattr(phrases, "stored", lambda df, *a, **k: "codes" in df.columns and df.explain() or stored(df, *a, **k))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        phrases.frequent_phrases(spark.createDataFrame([(i, "red fox", "en") for i in range(30)], DOCS), longest=2, least_count=2)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "Join" in plan]
+    assert [plan.count("Exchange") for plan in joins] == [1, 1]  # of the phrases
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], DOCS)).count() == 0
 
